@@ -1,0 +1,32 @@
+"""Small numeric and lookup expressions."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, without the rounding of a detour through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def item_at(items: Iterable, index: Column | str) -> Column:
+    """The constant at a zero-based index. Grouping by index and naming afterwards keeps keys narrow."""
+    return F.get(F.array(*map(F.lit, items)), index)
+
+
+def value_for(mapping: Mapping, key: Column) -> Column:
+    """The constant that a small mapping holds for a key; null for other keys."""
+    if not mapping:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), key)
+
+
+def random_key(purpose: str, seed: int) -> Column:
+    """A pseudo-random sort key that depends on ``row_id`` alone, not on row order or partitioning.
+
+    xxHash64 maps one 64-bit number to another one to one, so distinct rows never tie. ``purpose``
+    keeps splits, samples and bootstraps independent of each other under one seed.
+    """
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("row_id").cast("long"))
