@@ -19,6 +19,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -1,26 +1,38 @@
 """Small numeric and lookup expressions."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
+def quotient(dividend: Column, divisor: Column) -> Column:
     """Whole-number division, without the rounding of a detour through doubles."""
-    return F.call_function("div", dividend, F.lit(divisor))
+    return F.call_function("div", dividend, divisor)
 
 
-def item_at(items: Iterable, index: Column | str) -> Column:
-    """The constant at a zero-based index. Grouping by index and naming afterwards keeps keys narrow."""
-    return F.get(F.array(*map(F.lit, items)), index)
+def constant(items: Iterable, data_type: str) -> Column:
+    """An array literal. ``lit`` would make several calls to the JVM for each item."""
+    return F.from_json(F.lit(json.dumps(list(items))), data_type)
 
 
-def value_for(mapping: Mapping, key: Column) -> Column:
-    """The constant that a small mapping holds for a key; null for other keys."""
-    if not mapping:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), key)
+def number_array(numbers: Sequence[int | float | None]) -> Column:
+    """A constant array of longs, or of doubles if any number is a float."""
+    return constant(numbers, "array<double>" if any(isinstance(number, float) for number in numbers) else "array<long>")
+
+
+def item_at(texts: Iterable[str], index: Column | str) -> Column:
+    """The text at a zero-based index. Grouping by index and naming afterwards keeps keys narrow."""
+    return F.get(constant(texts, "array<string>"), index)
+
+
+def index_in(texts: Iterable[str], text: Column) -> Column:
+    """The zero-based index of a text among a few constants; null for any other text."""
+    index = F.when(text.isNull(), F.lit(None).cast("int"))
+    for number, known in enumerate(texts):
+        index = index.when(text == known, number)
+    return index
 
 
 def random_key(purpose: str, seed: int) -> Column:

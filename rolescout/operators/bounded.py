@@ -29,14 +29,20 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(_to_arrow(list(rows), struct), struct)
 
 
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """``local_table`` as the lookup side of a join: broadcast unless it has too many bytes for that."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = _to_arrow(list(rows), struct)
+    lookup = spark.createDataFrame(table, struct)
+    return F.broadcast(lookup) if table.nbytes <= MAX_BROADCAST_BYTES else lookup
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute the lookup side of a join now: broadcast if it is small, checkpointed for a shuffle if not."""
     head = lookup.take(MAX_SMALL_ROWS + 1)
-    if len(head) <= MAX_SMALL_ROWS:
-        table = _to_arrow(head, lookup.schema)
-        if table.nbytes <= MAX_BROADCAST_BYTES:
-            return F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema))
-    return checkpointed(lookup)
+    if len(head) > MAX_SMALL_ROWS:
+        return checkpointed(lookup)
+    return lookup_table(lookup.sparkSession, head, lookup.schema)
 
 
 def _to_arrow(rows: Sequence[Sequence], schema: StructType) -> pa.Table:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.functions import game_stats
-from rolescout.operators.bounded import collect_bounded
+from rolescout.operators.bounded import collect_bounded, local_table
 from rolescout.operators.joins import join_totals
-from rolescout.operators.quantiles import approx_column_quantiles, column_quantiles
+from rolescout.operators.quantiles import column_quantiles
 from rolescout.schema import CAPPED, DRAGON_KILLS, FEATURES, OBJECTIVES, PLAYER_ROW_COLUMNS, RATES, ROLES, STATS
 
 CAP_QUANTILE = 0.99
@@ -46,26 +46,23 @@ def rated_rows(players: DataFrame) -> DataFrame:
     return with_rates(valid_labels(players))
 
 
-def outlier_caps(players: DataFrame, columns: Sequence[str] = CAPPED, quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Each column's exact upper quantile as ``stat``, ``value_count`` and ``cap``, all roles pooled."""
-    return column_quantiles(rated_rows(players), columns, quantile).withColumnRenamed("quantile", "cap")
-
-
-def approx_outlier_caps(
-    players: DataFrame, columns: Sequence[str] = CAPPED, quantile: float = CAP_QUANTILE, rank_error: float = 0.001
+def outlier_caps(
+    players: DataFrame, columns: Sequence[str] = CAPPED, quantile: float = CAP_QUANTILE, rank_error: float = 0.0
 ) -> DataFrame:
-    """``outlier_caps`` from one pass of fixed-size sketches."""
-    quantiles = approx_column_quantiles(rated_rows(players), columns, quantile, rank_error)
-    return quantiles.withColumnRenamed("quantile", "cap")
+    """Each column's upper quantile as ``stat``, ``value_count`` and ``cap``, all roles pooled. Exact by default."""
+    quantiles = column_quantiles(rated_rows(players), columns, quantile, rank_error)
+    rows = [(name, *found) for name, found in quantiles.items()]
+    return local_table(players.sparkSession, rows, "stat string, value_count long, cap double")
 
 
 def cap_values(caps: DataFrame) -> Caps:
-    """A table of caps as constants, which any batch or stream can apply without a join."""
+    """A stored table of caps as constants, which any batch or stream can apply without a join."""
     return {row.stat: row.cap for row in collect_bounded(caps, "capped columns", 1000)}
 
 
-def learn_caps(players: DataFrame, columns: Sequence[str] = CAPPED) -> Caps:
-    return cap_values(outlier_caps(players, columns))
+def learn_caps(players: DataFrame, columns: Sequence[str] = CAPPED, quantile: float = CAP_QUANTILE) -> Caps:
+    """The exact caps as constants."""
+    return {name: found.value for name, found in column_quantiles(rated_rows(players), columns, quantile).items()}
 
 
 def with_caps(rows: DataFrame, caps: Caps) -> DataFrame:
@@ -109,12 +106,12 @@ def with_objective_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in objectives))
 
 
-def capped_rows(players: DataFrame, caps: Caps) -> DataFrame:
-    """Complete rows with all that needs no events. Rates use the raw stats, and KDA the capped ones."""
-    return with_caps(with_rates(complete_rows(players)), caps).withColumn("kda", game_stats.kda())
+def with_derived_stats(rows: DataFrame, caps: Caps) -> DataFrame:
+    """Rates, caps and KDA, in this order: rates come from the raw stats, and KDA from the capped ones."""
+    return with_caps(with_rates(rows), caps).withColumn("kda", game_stats.kda())
 
 
 def build_features(players: DataFrame, dragon_counts: DataFrame, caps: Caps) -> DataFrame:
     """The feature table of a batch or a stream of player rows."""
-    rows = with_objective_counts(capped_rows(players, caps), dragon_counts)
-    return rows.select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda")
+    rows = with_objective_counts(complete_rows(players), dragon_counts)
+    return with_derived_stats(rows, caps).select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda")

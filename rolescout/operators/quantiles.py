@@ -1,110 +1,139 @@
-"""Exact order statistics of groups of any size, without sorting or shuffling their rows.
+"""Exact order statistics of columns of any length, without sorting or shuffling their rows.
 
-Values are counted in ordered cells; the cell that holds a wanted rank is cut into finer cells by the
-next pass, until it holds a single value. Only cell counts are shuffled, so neither a hot group nor a
-hot value weighs on one task. Two passes settle millions of values and about four a trillion.
+Values are counted in ordered cells, and the cell that holds a wanted rank is cut into finer cells by
+the next pass, until the rank is a cell's first or last value. Only the counts of a bounded number of
+cells are shuffled and collected, so no hot value weighs on one task. Two passes settle millions of
+values and about four a trillion.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolescout.functions.arithmetic import quotient
-from rolescout.operators.bounded import broadcast_if_small, collect_bounded, local_table
+from rolescout.functions.arithmetic import constant, number_array
 
+# A series has at most 2 * 710 * 256 first cells over the whole range of doubles, and in practice a thousand.
 _CELLS_PER_LOG_UNIT = 256
 _CELLS_PER_BRACKET = 8192
 
-QUANTILE_SCHEMA = "stat string, value_count long, quantile double"
+type Number = int | float
 
 
-def order_statistics(
-    values: DataFrame, by: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
-    """The values at given ranks of each group's non-null ``value`` column, of type long or double.
+class OrderStatistics(NamedTuple):
+    """A series' number of values, and its value at each wanted rank; ``None`` for a rank outside it."""
 
-    ``ranks`` turns a group's size into the wanted ranks, counted from 1; it may also read the ``by``
-    columns, which must not be null. The result has the ``by`` columns, ``size``, ``ordinal`` (the
-    index of the rank in that list) and ``value``. A rank outside its group gives no row.
-    """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    present = values.select(*by, value).where(value.isNotNull())
-    target = [*by, "size", "ordinal", "rank"]
+    size: int
+    values: list[Number | None]
 
-    # The first cells are logarithmic, so they need no known range and outliers cannot stretch them.
-    magnitude = F.signum(value) * F.ceil(F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_LOG_UNIT)
-    cells = _count_cells(present, by, magnitude).withColumn("size", F.sum("held").over(Window.partitionBy(*by)))
-    cells = cells.withColumn("ranks", F.array(*ranks(F.col("size"))))
-    cells = cells.select("*", F.posexplode("ranks").alias("ordinal", "rank"))
-    brackets = broadcast_if_small(_cell_of_rank(cells, by))
 
-    while not brackets.where(low < high).isEmpty():
-        inside = present.join(brackets.where(low < high), list(by)).where(value.between(low, high))
-        cells = _count_cells(inside, target, F.floor((value - low) / (high - low) * _CELLS_PER_BRACKET))
-        brackets = broadcast_if_small(_cell_of_rank(cells, by).unionByName(brackets.where(low == high)))
-    return brackets.select(*by, "size", "ordinal", low.alias("value"))
+class Quantile(NamedTuple):
+    value_count: int
+    value: float | None
 
 
-def _count_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
-    cells = values.groupBy(*by, cell.alias("cell")).agg(
-        F.count("*").alias("held"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    return cells.withColumn("below", F.sum("held").over(Window.partitionBy(*by).orderBy("cell")) - F.col("held"))
-
-
-def _cell_of_rank(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep each rank's cell, with the rank now counted inside it. A cell's first and last value are known."""
-    rank, held, low, high = F.col("rank") - F.col("below"), F.col("held"), F.col("low"), F.col("high")
-    return cells.where(rank.between(1, held)).select(
-        *by,
-        "size",
-        "ordinal",
-        rank.alias("rank"),
-        F.when(rank == held, high).otherwise(low).alias("low"),
-        F.when(rank == 1, low).otherwise(high).alias("high"),
-    )
+class _Bracket(NamedTuple):
+    """The wanted value is number ``rank`` among those from ``low`` to ``high``."""
+
+    low: Number
+    high: Number
+    rank: int
 
 
-def column_quantiles(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Each column's exact, linearly interpolated quantile over its non-null values: one row per column."""
-    exact_share = Fraction(share).limit_denominator(1_000_000)
+class _Cells(NamedTuple):
+    held: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    def neighbours(size: Column) -> list[Column]:
-        lower = quotient((size - 1) * exact_share.numerator, exact_share.denominator) + 1
-        return [lower, F.least(lower + 1, size)]
+    def bracket(self, rank: int, slack: int) -> _Bracket:
+        """The rank's cell, closed on its first or last value if that is within ``slack`` ranks."""
+        reached = self.held.cumsum()
+        cell = np.searchsorted(reached, rank)
+        low, high, held = self.low[cell].item(), self.high[cell].item(), int(self.held[cell])
+        inner = rank - int(reached[cell]) + held
+        if inner - 1 <= slack:
+            return _Bracket(low, low, inner)
+        return _Bracket(high if held - inner <= slack else low, high, inner)
+
+
+def order_statistics(
+    values: DataFrame,
+    num_series: int,
+    ranks: Callable[[list[int]], Sequence[Sequence[int]]],
+    rank_error: float = 0.0,
+) -> list[OrderStatistics]:
+    """The values at chosen ranks of a few series, from rows of ``series`` (numbered from 0) and ``value``.
+
+    Values are longs or doubles, and nulls do not count. ``ranks`` turns the sizes of all series into each
+    one's wanted ranks, from 1. A ``rank_error`` lets a rank be off by that share, which saves passes.
+    """
+    value = F.col("value")
+    present = values.where("series IS NOT NULL AND value IS NOT NULL")
+    # The first cells are logarithmic, so they need no known range and outliers cannot stretch them.
+    magnitude = F.signum(value) * F.ceil(F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_LOG_UNIT)
+    first_cells = _count_cells(present, "series", num_series, magnitude)
+
+    sizes = [int(cells.held.sum()) for cells in first_cells]
+    wanted, slacks = ranks(sizes), [math.floor(rank_error * size) for size in sizes]
+    brackets = {
+        (series, rank): cells.bracket(rank, slacks[series])
+        for series, cells in enumerate(first_cells)
+        for rank in wanted[series]
+        if 1 <= rank <= sizes[series]
+    }
+    while spans := sorted({(series, low, high) for (series, _), (low, high, _) in brackets.items() if low < high}):
+        finer = dict(zip(spans, _cut_spans(present, num_series, spans), strict=True))
+        for (series, rank), (low, high, inner) in brackets.items():
+            if low < high:
+                brackets[series, rank] = finer[series, low, high].bracket(inner, slacks[series])
+
+    found = {target: bracket.low for target, bracket in brackets.items()}
+    return [OrderStatistics(size, [found.get((n, rank)) for rank in wanted[n]]) for n, size in enumerate(sizes)]
+
+
+def _cut_spans(values: DataFrame, num_series: int, spans: Sequence[tuple[int, Number, Number]]) -> list[_Cells]:
+    owners, lows, highs = zip(*spans, strict=True)
+    by_series = [[span for span, owner in enumerate(owners) if owner == series] for series in range(num_series)]
+    value, low, high = F.col("value"), F.get(number_array(lows), "span"), F.get(number_array(highs), "span")
+    candidates = values.withColumn("span", F.explode_outer(F.get(constant(by_series, "array<array<int>>"), "series")))
+    cell = F.floor((value - low) / (high - low) * _CELLS_PER_BRACKET)
+    return _count_cells(candidates.where(value.between(low, high)), "span", len(spans), cell)
+
+
+def _count_cells(values: DataFrame, group: str, num_groups: int, cell: Column) -> list[_Cells]:
+    counts = (
+        values.groupBy(group, cell)
+        .agg(F.count("*").alias("held"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .sort_by([(group, "ascending"), ("low", "ascending")])
+    )
+    starts = np.searchsorted(np.asarray(counts[group]), np.arange(1, num_groups))
+    return list(map(_Cells, *(np.split(np.asarray(counts[name]), starts) for name in _Cells._fields)))
 
-    values = F.array(*(F.col(name).cast("double") for name in columns))
-    statistics = order_statistics(rows.select(F.posexplode(values).alias("column", "value")), ["column"], neighbours)
-    found = {(row.column, row.ordinal): row for row in collect_bounded(statistics, "quantiles", 2 * len(columns))}
 
-    def interpolated(column: int) -> tuple[int, float | None]:
-        if (column, 0) not in found:
-            return 0, None
-        lower, upper = found[column, 0], found[column, 1]
-        return lower.size, lower.value + (upper.value - lower.value) * float(exact_share * (lower.size - 1) % 1)
+def stacked(rows: DataFrame, series: Iterable[Column]) -> DataFrame:
+    """Several expressions of one type as the input of ``order_statistics``."""
+    return rows.select(F.posexplode(F.array(*series)).alias("series", "value"))
 
-    quantiles = [(name, *interpolated(column)) for column, name in enumerate(columns)]
-    return local_table(rows.sparkSession, quantiles, QUANTILE_SCHEMA)
 
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], share: float, rank_error: float = 0.0
+) -> dict[str, Quantile]:
+    """Each column's quantile over its non-null values, interpolated linearly between two neighbours."""
 
-def approx_column_quantiles(rows: DataFrame, columns: Sequence[str], share: float, rank_error: float) -> DataFrame:
-    """Like ``column_quantiles`` in a single pass, with each result's rank off by at most ``rank_error``."""
-    # The sketch keeps a margin, since merging many sketches loosens its nominal error.
-    accuracy = int(4 / rank_error)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("stat"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), share, accuracy).alias("quantile"),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    def position(size: int) -> Fraction:
+        return Fraction(str(share)) * (size - 1) + 1
 
+    def neighbours(sizes: list[int]) -> list[tuple[int, int]]:
+        return [(math.floor(position(size)), math.ceil(position(size))) for size in sizes]
 
-def group_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of ``value`` in groups too large for the built-in aggregate's buffer."""
-    middle = order_statistics(values, by, lambda size: [quotient(size + 1, 2), quotient(size, 2) + 1])
-    return middle.groupBy(*by).agg(F.avg("value").alias("median"))
+    values = stacked(rows, (F.col(name).cast("double") for name in columns))
+    statistics = order_statistics(values, len(columns), neighbours, rank_error)
+    return {
+        name: Quantile(size, lower + (upper - lower) * float(position(size) % 1) if size else None)
+        for name, (size, (lower, upper)) in zip(columns, statistics, strict=True)
+    }

@@ -1,42 +1,39 @@
-"""Ranks inside groups that are too large for one task.
+"""Positions in an ordering, for groups that are too large for one task."""
 
-A window partitioned by role would sort a fifth of the table in each of five tasks. These operators
-cut the ordering into ranges, count each range, and add the counts of earlier ranges as an offset.
-"""
-
-import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolescout.cluster import checkpointed, shuffle_width
-from rolescout.operators.bounded import broadcast_if_small, collect_bounded, local_table
+from rolescout.cluster import checkpointed
+from rolescout.operators.bounded import collect_bounded, lookup_table
 
-_MAX_APPROXIMATED_GROUPS = 100
+_MAX_RANGES = 1_000_000
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1 in a total order, overall or within each of a few groups."""
+    """Number the rows from 1 in a total order, overall or within each of a few non-null groups.
+
+    A window would sort each group in one task. Here all tasks sort one range each, and the sizes of the
+    earlier ranges are added as an offset.
+    """
     # The checkpoint pins the sampled range bounds and the serial numbers against recomputation.
     numbered = checkpointed(
         rows.orderBy(*by, *order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = numbered.groupBy("_range", *by).agg(F.min("_serial").alias("_offset"), F.count("*").alias("_size"))
+    ranges = numbered.groupBy("_range", *by).agg(F.min("_serial").alias("_offset"), F.count("*"))
 
     seen: Counter[tuple] = Counter()
     offsets = []
-    for index, *group, first, size in sorted(collect_bounded(ranges, "sorted ranges", 10**6), key=lambda r: r[0]):
-        offsets.append((index, *group, seen[tuple(group)] + 1 - first, size))
+    for index, *group, first_serial, size in sorted(collect_bounded(ranges, "sorted ranges", _MAX_RANGES)):
+        offsets.append((index, *group, seen[tuple(group)] + 1 - first_serial))
         seen[tuple(group)] += size
 
-    return numbered.join(F.broadcast(local_table(rows.sparkSession, offsets, ranges.schema)), ["_range", *by]).select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
-    )
+    shifted = numbered.join(lookup_table(rows.sparkSession, offsets, ranges.schema[:-1]), ["_range", *by])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(name))
 
 
 def top_per_group(rows: DataFrame, name: str, order: Sequence[Column], by: Sequence[str], count: int) -> DataFrame:
@@ -44,75 +41,5 @@ def top_per_group(rows: DataFrame, name: str, order: Sequence[Column], by: Seque
 
     Spark applies the limit on the map side too, so a hot group shuffles ``count`` rows per task.
     """
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(
-        F.col(name) <= count
-    )
-
-
-def tied_percentiles(tallies: DataFrame, name: str, value: str, by: str) -> DataFrame:
-    """Each value's mean rank as a share of its group, from one row per value with its ``num_rows``."""
-    group = Window.partitionBy(by)
-    mean_rank = F.sum("num_rows").over(group.orderBy(value)) - (F.col("num_rows") - 1) / 2
-    return tallies.dropna(subset=[by, value]).select(by, value, (mean_rank / F.sum("num_rows").over(group)).alias(name))
-
-
-def with_discrete_percentile(rows: DataFrame, name: str, value: str, by: str) -> DataFrame:
-    """``with_percentile`` for a column of few distinct values, such as the label. No row is shuffled."""
-    tallies = rows.groupBy(by, value).agg(F.count("*").alias("num_rows"))
-    percentiles = broadcast_if_small(tied_percentiles(tallies, name, value, by))
-    return rows.join(percentiles, [by, value], "left").select(*rows.columns, name)
-
-
-def with_percentile(rows: DataFrame, name: str, value: str, by: str) -> DataFrame:
-    """Add each row's exact ascending rank in its group, ties averaged, divided by the group's size.
-
-    Rows with a null group or value stay, with a null percentile. ``rows`` needs a ``row_id`` and is
-    read three times, so it should be stored.
-    """
-    tasks = shuffle_width(rows.sparkSession)
-    ranged = _with_range(rows, value, _cut_points(rows, value, [], 2 * tasks))
-
-    group, tied = Window.partitionBy(by), F.col("_tied")
-    ranges = (
-        ranged.dropna(subset=[by, value])
-        .groupBy(by, "_range")
-        .agg(F.count("*").alias("_held"), (F.min(value) == F.max(value)).alias("_tied"))
-        .withColumn("_below", F.sum("_held").over(group.orderBy("_range")) - F.col("_held"))
-        .withColumn("_size", F.sum("_held").over(group))
-    )
-
-    # A frequent value has a range to itself and needs no sorting, so its rows may go to any task.
-    salt = F.when(~tied, 0).otherwise(F.pmod(F.xxhash64("row_id"), F.lit(tasks)))
-    in_range = Window.partitionBy(by, "_range", "_salt").orderBy(value)
-    rank_in_range = F.when(tied, (F.col("_held") + 1) / 2).otherwise(
-        (F.rank().over(in_range) + F.count("*").over(in_range)) / 2
-    )
-    return (
-        ranged.join(broadcast_if_small(ranges), [by, "_range"], "left")
-        .withColumn("_salt", salt)
-        .select(*rows.columns, ((F.col("_below") + rank_in_range) / F.col("_size")).alias(name))
-    )
-
-
-def with_approx_percentile(rows: DataFrame, name: str, value: str, by: str, error: float) -> DataFrame:
-    """``with_percentile`` within ``error``, for a few groups, without shuffling or sorting any row.
-
-    All rows of a narrow range of values share the range's middle rank, so the estimate never
-    decreases as the value grows, and equal values get equal estimates.
-    """
-    ranged = _with_range(rows, value, _cut_points(rows, value, [by], math.ceil(1 / error)))
-    return with_discrete_percentile(ranged, name, "_range", by).drop("_range")
-
-
-def _cut_points(rows: DataFrame, value: str, by: Sequence[str], parts: int) -> set[float]:
-    """Values that cut every group into about equal parts. A value that outweighs a part is among them."""
-    shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(parts + 1))})")
-    sketch = F.percentile_approx(F.col(value).cast("double"), shares, 10 * parts).alias("cuts")
-    groups = collect_bounded(rows.dropna(subset=[*by, value]).groupBy(*by).agg(sketch), "groups", _MAX_APPROXIMATED_GROUPS)
-    return {cut for group in groups for cut in group.cuts or ()}
-
-
-def _with_range(rows: DataFrame, value: str, cuts: set[float]) -> DataFrame:
-    """Number the ranges between the cut points in ``_range``. Each cut point is a range of its own."""
-    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    return Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep").transform(rows)
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col(name) <= count)

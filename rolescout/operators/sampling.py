@@ -1,85 +1,87 @@
 """Splits, folds and samples of exact size that depend on neither row order nor partitioning.
 
-Each finds the few sort keys at which its parts begin and returns a plain expression that compares a
-row's key with them. No row is shuffled, and a lost task recomputes the same answer. The rows given
-must belong to a few known roles.
+Each finds the few sort keys at which its parts end and returns a plain expression that compares a
+row's key with them. No row is shuffled, and a lost task recomputes the same answer.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolescout.functions.arithmetic import quotient, random_key, value_for
-from rolescout.operators.bounded import broadcast_if_small, collect_bounded
-from rolescout.operators.quantiles import order_statistics
-from rolescout.schema import SEED
+from rolescout.functions.arithmetic import index_in, number_array, random_key
+from rolescout.operators.quantiles import OrderStatistics, order_statistics, stacked
+from rolescout.schema import ROLES, SEED
 
 TEST_SHARE = 0.2
 NUM_FOLDS = 3
 SAMPLE_SIZE = 1000
 BACKGROUND_SIZE = 50
 
-_STRATUM = ["role", "win"]
 
-
-def held_out_flag(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> Column:
+def held_out_flag(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED, roles: Sequence[str] = ROLES) -> Column:
     """True for a pseudo-random ``share`` of each role's rows, rounded up, that keeps its ratio of wins."""
-    exact_share = Fraction(share).limit_denominator(1_000_000)
 
-    def quota(size: Column) -> list[Column]:
-        losses, wins = (F.max(F.when(F.col("win") == win, size).otherwise(0)).over(Window.partitionBy("role")) for win in (0, 1))
-        total = wins + losses
-        held_out = quotient(total * exact_share.numerator + exact_share.denominator - 1, exact_share.denominator)
-        held_out_wins = quotient(2 * held_out.cast("decimal(18)") * wins.cast("decimal(18)") + total, 2 * total)
-        return [F.when(F.col("win") == 1, held_out_wins).otherwise(held_out - held_out_wins)]
+    def quotas(sizes: list[int]) -> list[list[int]]:
+        per_stratum = []
+        for losses, wins in batched(sizes, 2):
+            held_out = math.ceil(Fraction(str(share)) * (losses + wins))
+            held_out_wins = round(Fraction(held_out * wins, max(losses + wins, 1)))
+            per_stratum += [[held_out - held_out_wins], [held_out_wins]]
+        return per_stratum
 
-    key = random_key("split", seed)
-    last_keys = collect_bounded(order_statistics(rows.withColumn("value", key), _STRATUM, quota), "strata")
-    return F.coalesce(key <= _of_stratum({(row.role, row.win): row.value for row in last_keys}), F.lit(False))
+    key, stratum = random_key("split", seed), _stratum(roles)
+    last_keys = order_statistics(_keys(rows, stratum, key), 2 * len(roles), quotas)
+    return F.coalesce(key <= _bound(last_keys, 0, stratum), F.lit(False))
 
 
-def fold_number(rows: DataFrame, folds: int = NUM_FOLDS) -> Column:
+def fold_number(rows: DataFrame, folds: int = NUM_FOLDS, roles: Sequence[str] = ROLES) -> Column:
     """Each row's fold from 0: consecutive blocks by ``row_id`` within role and outcome, larger ones first."""
 
-    def first_ranks(size: Column) -> list[Column]:
-        return [fold * quotient(size, folds) + F.least(size % folds, F.lit(fold)) + 1 for fold in range(1, folds)]
+    def last_ranks(sizes: list[int]) -> list[list[int]]:
+        return [[fold * (size // folds) + min(size % folds, fold) for fold in range(1, folds)] for size in sizes]
 
-    starts = collect_bounded(order_statistics(rows.withColumn("value", F.col("row_id")), _STRATUM, first_ranks), "strata")
-    number = F.lit(0)
-    for fold in range(1, folds):
-        first_id = _of_stratum({(row.role, row.win): row.value for row in starts if row.ordinal == fold - 1})
-        number = F.when(F.col("row_id") >= first_id, fold).otherwise(number)
-    return number
+    row_id, stratum = F.col("row_id"), _stratum(roles)
+    last_ids = order_statistics(_keys(rows, stratum, row_id), 2 * len(roles), last_ranks)
+    return sum((row_id > _bound(last_ids, fold, stratum)).cast("int") for fold in range(folds - 1))
 
 
 def leading_rows(rows: DataFrame, pools: Sequence[Column], sizes: Sequence[int]) -> list[list[Column]]:
     """For each pool of rows and each size, a flag for the pool's first ``size`` rows by ``row_id``."""
-    members = rows.select(F.col("row_id").alias("value"), F.posexplode(F.array(*pools)).alias("pool", "is_member"))
-    statistics = order_statistics(
-        members.where("is_member"), ["pool"], lambda pool_size: [F.least(pool_size, F.lit(size)) for size in sizes]
+    row_id = F.col("row_id")
+    last_ids = order_statistics(
+        stacked(rows, (F.when(pool, row_id) for pool in pools)),
+        len(pools),
+        lambda available: [[min(size, limit) for size in sizes] for limit in available],
     )
-    last_ids = {(row.pool, row.ordinal): row.value for row in collect_bounded(statistics, "pools and sizes")}
     return [
-        [F.coalesce(pool & (F.col("row_id") <= F.lit(last_ids.get((number, step)))), F.lit(False)) for step in range(len(sizes))]
-        for number, pool in enumerate(pools)
+        [F.lit(False) if last is None else pool & (row_id <= last) for last in found.values]
+        for pool, found in zip(pools, last_ids, strict=True)
     ]
 
 
-def sample_per_role(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def sample_per_role(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, roles: Sequence[str] = ROLES) -> DataFrame:
     """``size`` rows of each role, or all, drawn without replacement and numbered from 1 in ``draw``."""
-    key = random_key("sample", seed)
-    last_keys = order_statistics(rows.withColumn("value", key), ["role"], lambda total: [F.least(total, F.lit(size))])
-    limits = broadcast_if_small(last_keys.select("role", F.col("value").alias("_last_key")))
-    drawn = rows.join(limits, "role").where(key <= F.col("_last_key"))
-    return drawn.select(*rows.columns, F.row_number().over(Window.partitionBy("role").orderBy(key)).alias("draw"))
-
-
-def _of_stratum(values: Mapping[tuple[str, int], int]) -> Column:
-    """The value for a row's role and outcome; null if there is none."""
-    of_losses, of_wins = (
-        value_for({role: value for (role, win), value in values.items() if win == outcome}, F.col("role")).cast("long")
-        for outcome in (0, 1)
+    key, role = random_key("sample", seed), index_in(roles, F.col("role"))
+    last_keys = order_statistics(
+        _keys(rows, role, key), len(roles), lambda available: [[min(size, limit)] for limit in available]
     )
-    return F.when(F.col("win") == 1, of_wins).otherwise(of_losses)
+    drawn = rows.where(key <= _bound(last_keys, 0, role))
+    return drawn.withColumn("draw", F.row_number().over(Window.partitionBy("role").orderBy(key)))
+
+
+def _stratum(roles: Sequence[str]) -> Column:
+    """A number for each role's losses and the next for its wins."""
+    return 2 * index_in(roles, F.col("role")) + F.col("win")
+
+
+def _keys(rows: DataFrame, group: Column, key: Column) -> DataFrame:
+    return rows.select(group.alias("series"), key.alias("value"))
+
+
+def _bound(statistics: Sequence[OrderStatistics], index: int, group: Column) -> Column:
+    """The key found at one of the wanted ranks of the row's group; null if there is none."""
+    return F.get(number_array([found.values[index] for found in statistics]), group)

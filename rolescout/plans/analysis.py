@@ -62,6 +62,11 @@ def full_analysis(
     return reduce(DataFrame.unionByName, counts)
 
 
+def quick_full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``full_analysis`` with five boosted candidates and the whole grids of the other families."""
+    return full_analysis(spark, data_dir, output_dir, grids.QUICK_SEARCH)
+
+
 def _check_same_run(store: ResultStore, data_dir: str, space: Mapping[str, grids.Candidates]) -> None:
     """Refuse to resume from tables that were made from another input or with other candidates."""
     source = FileSystem(store.spark, data_dir).absolute(data_dir)
@@ -134,3 +139,6 @@ def _rank(store: ResultStore) -> None:
         store,
         {"top_players": partial(ranking.top_players, board), "top_players_by_role": partial(ranking.top_players_by_role, board)},
     )
+
+
+JOBS = (full_analysis, quick_full_analysis)

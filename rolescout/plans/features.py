@@ -68,8 +68,8 @@ def outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 99th percentiles from a single pass, each within 0.001 in rank."""
-    return features.approx_outlier_caps(read_table(spark, data_dir, PLAYER_GAMES))
+    """The 99th percentiles within 0.001 in rank, which usually takes a single pass at any size."""
+    return features.outlier_caps(read_table(spark, data_dir, PLAYER_GAMES), rank_error=0.001)
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +96,15 @@ def objective_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     players = read_table(spark, data_dir, PLAYER_GAMES).select("row_id", "game_id", "player_id")
     counts = features.objective_counts(read_table(spark, data_dir, GAME_EVENTS), list(OBJECTIVES))
     return features.with_objective_counts(players, counts)
+
+
+JOBS = (
+    feature_table,
+    per_minute_rates,
+    outlier_caps,
+    approx_outlier_caps,
+    outlier_flags,
+    cap_outliers,
+    dragon_kill_counts,
+    objective_contributions,
+)

@@ -66,3 +66,6 @@ def _standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column
     )
     rows = in_roles(features).withColumn("is_train", is_train)
     return encoding.standardize(rows, encoding.feature_scaling(rows.where("is_train"))), is_train
+
+
+JOBS = (stratified_split, stratified_folds, sample_per_role, standardize_features, one_hot_champions, encode_features)

@@ -33,3 +33,6 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three tables agree on each game, which shows what their joins would lose or multiply."""
     return quality.game_integrity(*read_match_tables(spark, data_dir))
+
+
+JOBS = (table_profile, table_previews, dropped_rows, missing_counts, game_integrity_audit)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rolescout.cluster import checkpointed, concurrently, staged
 from rolescout.models import RoleModels
-from rolescout.operators import features, ranking, ranks, scoring
+from rolescout.operators import features, percentiles, ranking, scoring
 from rolescout.plans.features import derive_features, read_complete_rows, store_features
 from rolescout.plans.ingestion import delivered_files, report_deliveries
 from rolescout.plans.scoring import features_and_models
-from rolescout.schema import DRAGON_KILLS, GAME_EVENTS, GAME_METADATA, PLAYER_GAMES
+from rolescout.schema import DRAGON_KILLS, GAME_EVENTS, GAME_METADATA, MIN_GAMES, PLAYER_GAMES
 from rolescout.sources import deliveries
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table, require_numeric
@@ -35,29 +35,29 @@ def store_leaderboard(store: ResultStore, name: str, board: DataFrame) -> DataFr
 def model_percentiles(rows: DataFrame, models: RoleModels, keep: Sequence[str] = ()) -> DataFrame:
     """Every feature row's win probability and the exact percentile of that within its role."""
     scored = staged(scoring.with_probability(rows, models, ["row_id", "role", *keep]))
-    return ranks.with_percentile(scored, ranking.SCORE, "probability", "role")
+    return percentiles.with_percentile(scored, ranking.SCORE, "probability", "role")
 
 
 def performance_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's score: the percentile of its outcome within its role, ties sharing their mean rank."""
     rows = read_complete_rows(spark, data_dir).select("row_id", "role", "win")
-    return ranks.with_discrete_percentile(rows, ranking.SCORE, "win", "role")
+    return percentiles.with_discrete_percentile(rows, ranking.SCORE, "win", "role")
 
 
 def player_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_games: int = ranking.MIN_GAMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_games: int = MIN_GAMES
 ) -> DataFrame:
     """Rank every player with enough games by the mean percentile of their outcomes, and store the ranking."""
     board = ranking.leaderboard(_outcome_summary(spark, data_dir, min_games))
     return store_leaderboard(ResultStore(spark, output_dir), "player_leaderboard", board)
 
 
-def top_players(spark: SparkSession, data_dir: str, min_games: int = ranking.MIN_GAMES) -> DataFrame:
+def top_players(spark: SparkSession, data_dir: str, min_games: int = MIN_GAMES) -> DataFrame:
     """The first ten places of the leaderboard."""
     return ranking.top_players(_outcome_summary(spark, data_dir, min_games))
 
 
-def top_players_by_role(spark: SparkSession, data_dir: str, min_games: int = ranking.MIN_GAMES) -> DataFrame:
+def top_players_by_role(spark: SparkSession, data_dir: str, min_games: int = MIN_GAMES) -> DataFrame:
     """The five best players of each of the five roles, by the role that they play most."""
     return ranking.top_players_by_role(_outcome_summary(spark, data_dir, min_games))
 
@@ -73,11 +73,11 @@ def export_leaderboard_by_role(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def leaderboard_by_given_score(
-    spark: SparkSession, data_dir: str, score: str = "kda", min_games: int = ranking.MIN_GAMES
+    spark: SparkSession, data_dir: str, score: str = "kda", min_games: int = MIN_GAMES
 ) -> DataFrame:
     """Rank players by any numeric column of the feature table or the player rows, used as it is."""
     players = read_table(spark, data_dir, PLAYER_GAMES)
-    rows = features.capped_rows(players, features.learn_caps(players))
+    rows = features.with_derived_stats(features.complete_rows(players), features.learn_caps(players))
     if score == DRAGON_KILLS:
         rows = features.with_objective_counts(rows, features.objective_counts(read_table(spark, data_dir, GAME_EVENTS)))
     require_numeric(rows, score)
@@ -110,7 +110,7 @@ def model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None =
 def approx_model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """``model_percentile`` within 0.005, without shuffling or sorting the scored rows."""
     scored = staged(scoring.with_probability(*features_and_models(spark, data_dir, model_dir), ["row_id", "role"]))
-    return ranks.with_approx_percentile(scored, ranking.SCORE, "probability", "role", APPROX_PERCENTILE_ERROR)
+    return percentiles.with_approx_percentile(scored, ranking.SCORE, "probability", "role", APPROX_PERCENTILE_ERROR)
 
 
 def model_leaderboard(
@@ -136,7 +136,7 @@ def top_players_by_league(spark: SparkSession, data_dir: str, model_dir: str | N
     return ranking.top_players_by_league(scored, read_table(spark, data_dir, GAME_METADATA))
 
 
-def _outcome_summary(spark: SparkSession, data_dir: str, min_games: int = ranking.MIN_GAMES) -> DataFrame:
+def _outcome_summary(spark: SparkSession, data_dir: str, min_games: int = MIN_GAMES) -> DataFrame:
     return ranking.summarise_players(read_complete_rows(spark, data_dir), min_games)
 
 
@@ -144,3 +144,19 @@ def _model_board(spark: SparkSession, data_dir: str, model_dir: str | None) -> D
     scored = staged(model_percentiles(*features_and_models(spark, data_dir, model_dir), GAME_COLUMNS))
     summary = ranking.summarise_scores(scored, ranking.SCORE, extras=[F.avg("probability").alias("mean_probability")])
     return ranking.leaderboard(summary).select(*ranking.BOARD_COLUMNS, "mean_probability")
+
+
+JOBS = (
+    performance_percentile,
+    player_leaderboard,
+    top_players,
+    top_players_by_role,
+    export_leaderboard_by_role,
+    leaderboard_by_given_score,
+    leaderboard_from_files,
+    model_percentile,
+    approx_model_percentile,
+    model_leaderboard,
+    ranking_comparison,
+    top_players_by_league,
+)

@@ -92,3 +92,14 @@ def metrics_by_league(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def _predictions(spark: SparkSession, data_dir: str, model_dir: str | None, keep: Sequence[str]) -> DataFrame:
     return scoring.predict(*features_and_models(spark, data_dir, model_dir), keep)
+
+
+JOBS = (
+    win_probability,
+    model_metrics,
+    best_model_per_role,
+    confusion_matrix,
+    error_profile,
+    worst_errors,
+    metrics_by_league,
+)

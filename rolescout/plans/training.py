@@ -89,6 +89,11 @@ def grid_search_boosted(
     return _grid_search(spark, data_dir, output_dir, Boosted.family, candidates)
 
 
+def quick_grid_search_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``grid_search_boosted`` over five of its 54 candidates, which vary one setting at a time."""
+    return grid_search_boosted(spark, data_dir, output_dir, grids.QUICK_SEARCH[Boosted.family])
+
+
 def grid_search_perceptron(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Iterable[int] | None = None
 ) -> DataFrame:
@@ -108,6 +113,11 @@ def train_role_models(
     return store_best_models(ResultStore(spark, output_dir), _training_rows(spark, data_dir), space, choose_by)
 
 
+def quick_train_role_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``train_role_models`` with five boosted candidates and the whole grids of the other families."""
+    return train_role_models(spark, data_dir, output_dir, grids.QUICK_SEARCH)
+
+
 def store_best_models(
     store: ResultStore, source: RoleRows, space: Mapping[str, grids.Candidates], choose_by: str = "f1"
 ) -> DataFrame:
@@ -177,3 +187,23 @@ def _grid_search(
     store = ResultStore(spark, output_dir)
     save_models(store, models, [family])
     return store.write(f"grid_search_{family}", results)
+
+
+JOBS = (
+    fit_logistic,
+    fit_sparse_logistic,
+    fit_forest,
+    fit_boosted,
+    fit_perceptron,
+    grid_search_logistic,
+    grid_search_forest,
+    grid_search_boosted,
+    quick_grid_search_boosted,
+    grid_search_perceptron,
+    train_role_models,
+    quick_train_role_models,
+    generalization_gap,
+    learning_curves,
+    key_factors_by_role,
+    recruitment_ranking,
+)

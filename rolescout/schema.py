@@ -16,6 +16,9 @@ from pyspark.sql.types import (
 
 SEED = 42
 
+# Fewer games than this say too little about a player.
+MIN_GAMES = 10
+
 # The positions of a team. Each gets a model of its own.
 ROLES = ("Top", "Jungle", "Mid", "Bot", "Support")
 

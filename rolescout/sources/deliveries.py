@@ -184,6 +184,8 @@ def _field_texts(chunks: DataFrame, table: Table, names: Sequence[str]) -> DataF
         # The chunks of one large file go to many tasks.
         .repartition("file_path", "first_position")
         .select("file_path", "folder", "first_position", "indexes", F.posexplode("records").alias("offset", "record"))
-        .withColumns({"position": F.col("first_position") + F.col("offset"), "fields": split_fields(F.col("record"))})
+        .withColumn("position", F.col("first_position") + F.col("offset"))
+        # As a generator's output the split runs once; as a plain column, each filter on a field would repeat it.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
         .withColumns({name: field_text(F.get("fields", F.col("indexes")[index])) for index, name in enumerate(names)})
     )

@@ -1,35 +1,42 @@
-"""Opening a table as a stream, and running a stream until it has caught up."""
+"""Opening an input table as a stream."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rolescout.filesystem import FileSystem
 from rolescout.schema import Table
 from rolescout.sources.results import ResultStore
+from rolescout.sources.tables import read_table, table_path
 
-REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
+# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
 
-def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """The required columns of the Parquet files that appear in a folder."""
+
+def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The required columns of the Parquet files that appear in a folder, in their declared types."""
     schema = StructType([table.schema[name] for name in table.required])
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, table: Table, store: ResultStore, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill from a stored table: its rows, unchanged, as a stream of several batches.
+def open_feed(store: ResultStore, data_dir: str, table: Table) -> DataFrame:
+    """All rows of a table as a stream. A table that is a folder of files is watched where it lies.
 
-    A file source cannot cut one file into batches, so the rows are copied once into an inbox under the
-    output folder. Files added to that inbox later are picked up by the next run.
+    A file source can neither watch nor cut up a single file, so such a table's rows are first copied,
+    unchanged, into a few files under the output folder.
     """
-    files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-    needed, inbox = rows.select(*table.required), f"inbox/{table.name}"
-    store.ensure(inbox, lambda: needed.repartition(batches * files_per_batch))
-    return watch_folder(store.spark, store.path(inbox), table, files_per_batch)
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    spark = store.spark
+    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table.name)
+    if not FileSystem(spark, folder).is_folder(folder):
+        inbox = f"inbox/{table.name}"
+        store.ensure(inbox, lambda: rows.select(*table.required).repartition(BACKLOG_BATCHES * _files_per_part(rows)))
+        folder = store.path(inbox)
+    backlog = sum(not name.startswith(("_", ".")) for name in FileSystem(spark, folder).children(folder))
+    return watch_folder(spark, folder, table, min(max(backlog // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH))
+
+
+def _files_per_part(scan: DataFrame) -> int:
+    return max(math.ceil(scan.rdd.getNumPartitions() / BACKLOG_BATCHES), 1)

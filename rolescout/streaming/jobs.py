@@ -1,45 +1,45 @@
-"""Backfills: each job streams the tables of a folder through a live view and returns the view's table.
+"""Each job streams what a data folder holds through a live view, stops, and returns the view's table.
 
-Run again on the same ``output_dir``, a job resumes from its checkpoint.
+Run again on the same ``output_dir``, a job resumes from its checkpoint and takes in only new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolescout.operators import features, leagues
-from rolescout.plans.ingestion import delivered_files
 from rolescout.plans.scoring import REPORT_FAMILY
-from rolescout.schema import GAME_EVENTS, GAME_METADATA, MATCH_FILES, PLAYER_GAMES, Table
+from rolescout.schema import GAME_EVENTS, GAME_METADATA, MATCH_FILES, PLAYER_GAMES
 from rolescout.sources.model_tables import load_models
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table
-from rolescout.streaming import feeds, views
+from rolescout.streaming import views
 from rolescout.streaming.delivery_log import DeliveryLog
+from rolescout.streaming.feeds import open_feed
 
 
 def stream_dragon_kills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each player's dragon count per game up to date as events arrive."""
     store = ResultStore(spark, output_dir)
-    return _caught_up(views.dragon_kills(_feed(store, data_dir, GAME_EVENTS), store))
+    return views.dragon_kills(open_feed(store, data_dir, GAME_EVENTS), store).catch_up()
 
 
 def stream_dragon_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the dragon feature of every player row right while rows and events arrive independently."""
     store = ResultStore(spark, output_dir)
-    players, events = _feed(store, data_dir, PLAYER_GAMES), _feed(store, data_dir, GAME_EVENTS)
-    return _caught_up(views.dragon_feature(players, events, store))
+    players, events = open_feed(store, data_dir, PLAYER_GAMES), open_feed(store, data_dir, GAME_EVENTS)
+    return views.dragon_feature(players, events, store).catch_up()
 
 
 def stream_outcomes_by_league(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep won and lost games per league up to date as player rows arrive. The metadata is fixed."""
     store = ResultStore(spark, output_dir)
     listings = store.ensure("league_listings", lambda: leagues.league_listings(read_table(spark, data_dir, GAME_METADATA)))
-    return _caught_up(views.outcomes_by_league(_feed(store, data_dir, PLAYER_GAMES), listings, store))
+    return views.outcomes_by_league(open_feed(store, data_dir, PLAYER_GAMES), listings, store).catch_up()
 
 
 def stream_player_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the player leaderboard current as games arrive, without rereading the history."""
     store = ResultStore(spark, output_dir)
-    return _caught_up(views.player_leaderboard(_feed(store, data_dir, PLAYER_GAMES), store))
+    return views.player_leaderboard(open_feed(store, data_dir, PLAYER_GAMES), store).catch_up()
 
 
 def stream_win_probability(
@@ -50,20 +50,21 @@ def stream_win_probability(
     caps = store.ensure("outlier_caps", lambda: features.outlier_caps(read_table(spark, data_dir, PLAYER_GAMES)))
     counts = store.ensure("fixed_dragon_counts", lambda: features.objective_counts(read_table(spark, data_dir, GAME_EVENTS)))
     models = load_models(spark, model_dir or data_dir, REPORT_FAMILY)
-    players = _feed(store, data_dir, PLAYER_GAMES)
-    return _caught_up(views.win_probability(players, counts, features.cap_values(caps), models, store))
+    players = open_feed(store, data_dir, PLAYER_GAMES)
+    return views.win_probability(players, counts, features.cap_values(caps), models, store).catch_up()
 
 
 def stream_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered files as they arrive, publishing a folder's records once it is complete."""
     store = ResultStore(spark, output_dir)
-    return _caught_up(DeliveryLog(store).follow(feeds.replay(delivered_files(spark, data_dir), MATCH_FILES, store)))
+    return DeliveryLog(store).follow(open_feed(store, data_dir, MATCH_FILES)).catch_up()
 
 
-def _feed(store: ResultStore, data_dir: str, table: Table) -> DataFrame:
-    return feeds.replay(read_table(store.spark, data_dir, table), table, store)
-
-
-def _caught_up(view: views.LiveView) -> DataFrame:
-    feeds.catch_up(view.writer)
-    return view.read()
+JOBS = (
+    stream_dragon_kills,
+    stream_dragon_feature,
+    stream_outcomes_by_league,
+    stream_player_leaderboard,
+    stream_win_probability,
+    stream_match_files,
+)

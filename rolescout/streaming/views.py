@@ -25,6 +25,11 @@ class LiveView(NamedTuple):
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived, batch by batch, then stop and return the table."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.read()
+
 
 def checkpointed_writer(stream: DataFrame, store: ResultStore, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/{name}"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rolescout.cluster import concurrently, shared_folder, ship_package
 from rolescout.errors import TooLargeError
-from rolescout.functions.arithmetic import random_key, value_for
+from rolescout.functions.arithmetic import index_in, number_array, random_key
 from rolescout.models.encoder import Encoder, Slots, feature_matrix
 from rolescout.operators.bounded import collect_bounded
 from rolescout.operators.encoding import feature_scaling
@@ -163,9 +163,9 @@ def _blocks(source: RoleRows, subsets: Mapping[str, Column]) -> RDD[Block]:
     busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_ROWS_PER_TASK)
     partitions = max(math.ceil(total / _MAX_ROWS_PER_TASK), busy_cores, 2)
 
-    key, role = random_key("training", SEED), F.col("role")
-    starts = dict(zip(source.sizes, accumulate(source.sizes.values(), initial=0), strict=False))
-    position = value_for(starts, role) + (key / 2.0**64 + 0.5) * value_for(source.sizes, role)
+    key, role, sizes = random_key("training", SEED), index_in(source.sizes, F.col("role")), list(source.sizes.values())
+    start = F.get(number_array(list(accumulate(sizes, initial=0))), role)
+    position = start + (key / 2.0**64 + 0.5) * F.get(number_array(sizes), role)
     partition = F.least(F.floor(position * partitions / max(total, 1)), F.lit(partitions - 1)).cast("int")
     flags = F.struct(*(F.coalesce(flag, F.lit(False)).alias(name) for name, flag in subsets.items()))
 

@@ -4,10 +4,12 @@ This is the one place that works on RDDs. A fit makes hundreds of short passes o
 arrays, where planning a DataFrame query each time would cost more than the pass itself.
 """
 
+import gc
 import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import Any, Self
 
 from pyspark import RDD, Broadcast, SparkContext, StorageLevel
@@ -30,6 +32,12 @@ def _broadcast(context: SparkContext, message: Any) -> Broadcast[bytes]:
     return context.broadcast(payload)
 
 
+@cache
+def _freeze_imports() -> None:
+    """Spark collects all garbage after each Python task. Walking the imported modules would outlast a pass."""
+    gc.freeze()
+
+
 def _merged(pairs: Iterable[tuple[int, Any]], merge: Callable) -> dict[int, Any]:
     totals = {}
     for key, summary in pairs:
@@ -55,6 +63,7 @@ def summarise(
     shared = _broadcast(items.context, requests)
 
     def measure_all(partition: Iterable) -> Iterable[tuple[int, Any]]:
+        _freeze_imports()
         received = pickle.loads(shared.value)
         return (pair for item in partition for pair in measure(item, received))
 
