@@ -16,6 +16,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-log_odds))
 
 
+def rectify(units: np.ndarray) -> np.ndarray:
+    """Raise negative values to 0, in place. numpy does this several times faster against a row than a scalar."""
+    return np.maximum(units, np.zeros(units.shape[-1], units.dtype), out=units)
+
+
 def log_loss(log_odds: np.ndarray, wins: np.ndarray) -> float:
     """The summed log loss of some rows."""
     return float(np.logaddexp(0, np.where(wins, -log_odds, log_odds)).sum(dtype=np.float64))

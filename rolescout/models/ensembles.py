@@ -9,12 +9,14 @@ import pyarrow as pa
 
 from rolescout.models.base import WinModel, sigmoid
 from rolescout.models.encoder import Encoder, Slots
-from rolescout.models.tree_shapley import PathSweep, PatternTables
+from rolescout.models.tree_shapley import PathSweep
+from rolescout.models.tree_tables import PatternTables, in_small_pieces
 from rolescout.models.trees import NODES_COLUMN, Trees
 
 _NODES_PER_SWEEP = 1_000
+_ROWS_WORTH_TABLES = 1_000
 # A larger model is stored as several rows of the same role, each with some of its trees.
-_NODES_PER_STORED_ROW = 50_000
+NODES_PER_STORED_ROW = 50_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,6 +27,11 @@ class TreeEnsemble(WinModel):
     def _tables(self) -> PatternTables | None:
         return PatternTables(self.trees) if PatternTables.suit(self.trees) else None
 
+    @cached_property
+    def _piece_tables(self) -> PatternTables | None:
+        pieces = in_small_pieces(self.trees)
+        return PatternTables(pieces) if pieces and PatternTables.suit(pieces) else None
+
     def _leaf_total(self, slots: Slots) -> np.ndarray:
         """Leaves are added in tree order, so rows that reach the same leaves tie exactly."""
         if self._tables:
@@ -34,7 +41,8 @@ class TreeEnsemble(WinModel):
 
     def _attribution_total(self, slots: Slots) -> np.ndarray:
         total = np.zeros((len(slots), slots.num_slots))
-        for explainer in [self._tables] if self._tables else map(PathSweep, self.trees.parts(_NODES_PER_SWEEP)):
+        tables = self._tables or (self._piece_tables if len(slots) >= _ROWS_WORTH_TABLES else None)
+        for explainer in [tables] if tables else map(PathSweep, self.trees.parts(_NODES_PER_SWEEP)):
             total[:, explainer.trees.used_slots] += explainer.attributions(slots)
         return total
 
@@ -43,7 +51,7 @@ class TreeEnsemble(WinModel):
         return len(self.trees.tree)
 
     def to_columns(self) -> dict[str, pa.Array]:
-        return {"nodes": pa.concat_arrays([part.to_arrow() for part in self.trees.parts(_NODES_PER_STORED_ROW)])}
+        return {"nodes": pa.concat_arrays([part.to_arrow() for part in self.trees.parts(NODES_PER_STORED_ROW)])}
 
 
 @dataclass(frozen=True, eq=False)

@@ -27,12 +27,18 @@ class LogisticModel(WinModel):
     def probability(self, slots: Slots) -> np.ndarray:
         return sigmoid(self.output(slots))
 
+    @property
+    def _background(self) -> np.ndarray:
+        if self.average_row is None:
+            raise ValueError("A logistic model needs an average row to be explained against")
+        return self.average_row
+
     @property
     def base_value(self) -> float:
-        return self.intercept + float(self.weights @ self.average_row)
+        return self.intercept + float(self.weights @ self._background)
 
     def attributions(self, slots: Slots) -> np.ndarray:
-        return self.weights * (slots.dense() - self.average_row)
+        return self.weights * (slots.dense() - self._background)
 
     @property
     def num_parameters(self) -> int:

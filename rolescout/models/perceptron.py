@@ -7,16 +7,9 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from rolescout.models.base import WinModel, sigmoid, weighted_inputs, weighted_slots
+from rolescout.models.base import WinModel, rectify, sigmoid, weighted_inputs, weighted_slots
 from rolescout.models.encoder import NUM_FEATURES, Encoder, Slots
-from rolescout.schema import SEED
-
-# A row differs from a background row in its features and in two indicators at most. These are the steps
-# that turn one into the other: each feature, setting the row's champion and clearing the background's.
-_SET_CHAMPION, _CLEAR_CHAMPION = NUM_FEATURES, NUM_FEATURES + 1
-_STEPS = NUM_FEATURES + 2
-
-_VALUES_PER_CHUNK = 100_000
+from rolescout.models.network_shapley import PermutationWalks
 
 
 class Layer(NamedTuple):
@@ -41,7 +34,7 @@ class PerceptronModel(WinModel):
     def output(self, slots: Slots) -> np.ndarray:
         units = weighted_slots(slots, self.layers[0].weights) + self.layers[0].biases
         for weights, biases in self.layers[1:]:
-            units = weighted_inputs(np.maximum(units, 0), weights) + biases
+            units = weighted_inputs(rectify(units), weights) + biases
         return sigmoid(units[:, 0])
 
     def probability(self, slots: Slots) -> np.ndarray:
@@ -57,60 +50,11 @@ class PerceptronModel(WinModel):
         return float(self.output(self._background_slots).mean())
 
     def attributions(self, slots: Slots) -> np.ndarray:
-        """Estimated from walks that turn each background row into the row, one slot at a time.
-
-        Every background row is walked in one fixed random order and in its reverse (Mitchell et al.,
-        2022). A slot is credited with the mean change in probability at its step, so the credits add up
-        exactly, and a row's result does not depend on the other rows.
-        """
-        starts = self._background_slots[np.tile(np.arange(len(self.background)), 2)]
-        orders = np.random.default_rng(SEED).permuted(np.tile(np.arange(_STEPS), (len(self.background), 1)), axis=1)
-        turn_of_step = np.concatenate([orders, _STEPS - 1 - orders])
-
-        result = np.empty((len(slots), slots.num_slots))
-        for champion in np.unique(slots.champion):
-            rows = np.flatnonzero(slots.champion == champion)
-            result[rows] = self._walk(slots[rows], champion, starts, turn_of_step)
-        return result
-
-    def _walk(self, slots: Slots, champion: int, starts: Slots, turn_of_step: np.ndarray) -> np.ndarray:
-        """Attribute rows of one champion. Between steps, the first layer is linear in the row's features."""
-        weights, biases = self.layers[0]
-        feature_weights = weights[:, :NUM_FEATURES]
-        champion_weights = np.pad(weights[:, NUM_FEATURES:], ((0, 0), (0, 1))).T
-
-        taken = turn_of_step[:, None, :] < np.arange(1, _STEPS)[:, None]
-        taken[starts.champion == champion, :, NUM_FEATURES:] = False
-        offsets = (
-            biases
-            + (~taken[..., :NUM_FEATURES] * starts.numeric[:, None]) @ feature_weights.T
-            + taken[..., _SET_CHAMPION, None] * champion_weights[champion]
-            + ~taken[..., _CLEAR_CHAMPION, None] * champion_weights[starts.champion, None]
-        )
-        first_layers = np.concatenate([taken[:, :, None, :NUM_FEATURES] * feature_weights, offsets[..., None]], axis=3)
-
-        # A champion step that changes nothing is credited to the slot before the first indicator: with 0.
-        credited = np.tile(np.arange(_STEPS), (len(starts), 1))
-        credited[:, _SET_CHAMPION] = NUM_FEATURES + champion
-        credited[:, _CLEAR_CHAMPION] = NUM_FEATURES + starts.champion
-        slot_of_turn = np.take_along_axis(credited, turn_of_step.argsort(axis=1), axis=1)
-        averaging = (slot_of_turn.reshape(-1, 1) == np.arange(slots.num_slots)) / len(starts)
-
-        start_outputs, parts = self.output(starts), []
-        for chunk in slots.chunks(max(_VALUES_PER_CHUNK // (_STEPS * len(biases)), 16)):
-            inputs = np.vstack([chunk.numeric.T, np.ones(len(chunk))])
-            visited = np.empty((len(starts), _STEPS + 1, len(chunk)))
-            visited[:, 0], visited[:, -1] = start_outputs[:, None], self.output(chunk)
-            visited[:, 1:-1] = sigmoid(np.array([self._log_odds(first @ inputs) for first in first_layers]))
-            parts.append(np.diff(visited, axis=1).reshape(-1, len(chunk)).T @ averaging)
-        return np.concatenate(parts)
-
-    def _log_odds(self, units: np.ndarray) -> np.ndarray:
-        """Steps by rows, from the first layer's values as steps by units by rows."""
-        for weights, biases in self.layers[1:]:
-            units = weights @ np.maximum(units, 0, out=units)
-            units += biases[:, None]
-        return units[:, 0]
+        return self._walks.attributions(slots, self.output(slots))
+
+    @cached_property
+    def _walks(self) -> PermutationWalks:
+        return PermutationWalks(self.layers, self._background_slots, self.output(self._background_slots))
 
     @property
     def num_parameters(self) -> int:

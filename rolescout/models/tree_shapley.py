@@ -105,64 +105,3 @@ class PathSweep:
             goes_right = chunk.columns(trees.used_slots)[trees.column] > trees.threshold[:, None]
             parts.append(self.split_credits(goes_right).T @ membership)
         return np.concatenate(parts)
-
-
-class PatternTables:
-    """Scores and explains small trees by lookup: a tree's decisions for a row fit in one byte."""
-
-    MAX_SPLITS = 8
-
-    def __init__(self, trees: Trees):
-        self.trees = trees
-        self._splits = np.flatnonzero(trees.is_split)
-        self._owner = np.searchsorted(trees.roots, self._splits, side="right") - 1
-        bit = np.arange(len(self._splits)) - np.searchsorted(self._owner, self._owner)
-        num_bits = bit.max() + 1
-
-        self._columns = np.zeros((num_bits, len(trees)), np.intp)
-        self._columns[bit, self._owner] = trees.column[self._splits]
-        self._thresholds = np.full((num_bits, len(trees), 1), np.inf)
-        self._thresholds[bit, self._owner, 0] = trees.threshold[self._splits]
-
-        patterns = np.arange(1 << num_bits)
-        self._goes_right = np.zeros((len(trees.tree), len(patterns)), bool)
-        self._goes_right[self._splits] = patterns >> bit[:, None] & 1
-        nodes = np.repeat(trees.roots[:, None], len(patterns), axis=1)
-        while (moves := trees.is_split[nodes]).any():
-            children = np.where(self._goes_right[nodes, patterns], trees.right[nodes], trees.left[nodes])
-            nodes = np.where(moves, children, nodes)
-        self._values = trees.value[nodes]
-        self._credits: np.ndarray | None = None
-
-    @classmethod
-    def suit(cls, trees: Trees) -> bool:
-        return trees.is_split.any() and np.add.reduceat(trees.is_split, trees.roots).max() <= cls.MAX_SPLITS
-
-    def _patterns(self, slots: Slots) -> np.ndarray:
-        values = slots.columns(self.trees.used_slots)
-        patterns = np.zeros((len(self.trees), len(slots)), np.uint8)
-        for columns, thresholds in zip(self._columns[::-1], self._thresholds[::-1], strict=True):
-            patterns += patterns
-            patterns += values[columns] > thresholds
-        return patterns
-
-    def _look_up(self, tables: np.ndarray, slots: Slots) -> np.ndarray:
-        parts = []
-        for chunk in slots.chunks(self.trees.rows_per_chunk):
-            total = np.zeros((len(chunk), *tables.shape[2:]))
-            for table, patterns in zip(tables, self._patterns(chunk), strict=True):
-                total += table.take(patterns, axis=0)
-            parts.append(total)
-        return np.concatenate(parts)
-
-    def totals(self, slots: Slots) -> np.ndarray:
-        """The sum of the leaves that each row reaches."""
-        return self._look_up(self._values, slots)
-
-    def attributions(self, slots: Slots) -> np.ndarray:
-        """The trees' summed Shapley values, as rows by ``used_slots``."""
-        if self._credits is None:
-            by_split = PathSweep(self.trees).split_credits(self._goes_right)[self._splits]
-            self._credits = np.zeros((*self._values.shape, len(self.trees.used_slots)))
-            np.add.at(self._credits, (self._owner, slice(None), self.trees.column[self._splits]), by_split)
-        return self._look_up(self._credits, slots)

@@ -99,7 +99,8 @@ def _probed_cuts(rows: DataFrame, value: str) -> set[float]:
 
 def _with_range(rows: DataFrame, value: str, cuts: Collection[float]) -> DataFrame:
     """Number the ranges between the cuts in ``_range``. Each cut's own value is a range by itself."""
-    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    # To the bucketizer -0.0 is below 0.0. As the only zero among the splits, it keeps both in one range.
+    splits = sorted({-math.inf, -0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
     return Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep").transform(rows)
 
 

@@ -40,6 +40,9 @@ MAIN_RESULTS = (
     "top_players_by_role",
 )
 
+# Stored once the input is loaded and checked.
+_SETTINGS = "run_settings"
+
 
 def full_analysis(
     spark: SparkSession,
@@ -54,8 +57,9 @@ def full_analysis(
     A second run on the same folders builds only the tables that the first did not finish.
     """
     store, space = ResultStore(spark, output_dir), grids.search_space(candidates)
-    _check_same_run(store, data_dir, space)
+    settings = _run_settings(store, data_dir, space)
     tables = _match_tables(store, data_dir)
+    store.ensure(_SETTINGS, lambda: settings)
     concurrently(spark, [partial(_explore, store, tables), partial(_model_and_rank, store, tables, space)])
 
     counts = [store.read(name).select(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name in MAIN_RESULTS]
@@ -67,20 +71,20 @@ def quick_full_analysis(spark: SparkSession, data_dir: str, output_dir: str | No
     return full_analysis(spark, data_dir, output_dir, grids.QUICK_SEARCH)
 
 
-def _check_same_run(store: ResultStore, data_dir: str, space: Mapping[str, grids.Candidates]) -> None:
-    """Refuse to resume from tables that were made from another input or with other candidates."""
+def _run_settings(store: ResultStore, data_dir: str, space: Mapping[str, grids.Candidates]) -> DataFrame:
+    """What this run is made from. Tables made from another input or other candidates are not resumed."""
     source = FileSystem(store.spark, data_dir).absolute(data_dir)
     wanted = json.dumps({"input": source, "candidates": {family: list(numbered) for family, numbered in space.items()}})
-    recorded = store.ensure("run_settings", lambda: local_table(store.spark, [(wanted,)], "settings string")).first()
-    if recorded.settings != wanted:
-        raise InvalidInputError(f"{store.root} holds a run with other settings: {recorded.settings}")
+    if store.has(_SETTINGS) and (recorded := store.read(_SETTINGS).first().settings) != wanted:
+        raise InvalidInputError(f"{store.root} holds a run with other settings: {recorded}")
+    return local_table(store.spark, [(wanted,)], "settings string")
 
 
 def _match_tables(store: ResultStore, data_dir: str) -> MatchTables:
     spark = store.spark
     if any(table_path(spark, data_dir, table.name) for table in MATCH_TABLES):
         return read_match_tables(spark, data_dir)
-    if not all(store.has(table.name) for table in MATCH_TABLES):
+    if not store.has(_SETTINGS):
         chunks = deliveries.unpack_once(ingestion.delivered_files(spark, data_dir))
         sources = ingestion.report_deliveries(chunks, store)
         _check_deliveries(chunks, sources, data_dir)

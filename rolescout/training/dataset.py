@@ -30,8 +30,8 @@ MAX_CHAMPIONS = 4096
 
 # Rows of a block are numbered in 16 bits.
 ROWS_PER_BLOCK = 1 << 15
-_MIN_ROWS_PER_TASK = 500
-_MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 500
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 class RoleRows(NamedTuple):
@@ -160,8 +160,8 @@ def _blocks(source: RoleRows, subsets: Mapping[str, Column]) -> RDD[Block]:
     A large role simply gets more partitions, and a partition reports on the models of few roles.
     """
     spark, total = source.rows.sparkSession, sum(source.sizes.values())
-    busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_ROWS_PER_TASK)
-    partitions = max(math.ceil(total / _MAX_ROWS_PER_TASK), busy_cores, 2)
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_ROWS_PER_TASK)
+    partitions = max(math.ceil(total / MAX_ROWS_PER_TASK), busy_cores, 2)
 
     key, role, sizes = random_key("training", SEED), index_in(source.sizes, F.col("role")), list(source.sizes.values())
     start = F.get(number_array(list(accumulate(sizes, initial=0))), role)

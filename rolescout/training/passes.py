@@ -21,8 +21,8 @@ MAX_MESSAGE_BYTES = 512 << 20
 # Summaries are merged without a shuffle only while all of them together are known to be this small.
 MAX_COLLECTED_BYTES = 48 << 20
 
-_SINGLE_SHUFFLE_PARTITIONS = 64
-_UPDATES_PER_CHECKPOINT = 10
+SINGLE_SHUFFLE_PARTITIONS = 64
+UPDATES_PER_CHECKPOINT = 10
 
 
 def _broadcast(context: SparkContext, message: Any) -> Broadcast[bytes]:
@@ -76,7 +76,7 @@ def summarise(
         if summary_bytes <= MAX_COLLECTED_BYTES:
             totals = _merged(summaries.mapPartitions(lambda pairs: _merged(pairs, merge).items()).collect(), merge)
             return {key: conclude(total, requests[key]) for key, total in totals.items()}
-        if partitions > _SINGLE_SHUFFLE_PARTITIONS:
+        if partitions > SINGLE_SHUFFLE_PARTITIONS:
             fan_in = math.isqrt(partitions)
             summaries = (
                 summaries.mapPartitionsWithIndex(lambda index, pairs: (((key, index // fan_in), part) for key, part in pairs))
@@ -113,7 +113,7 @@ class RowState:
             self._previous.unpersist()
         self._previous = self.items
         self.items = self.items.mapPartitions(change_all).persist(StorageLevel.MEMORY_AND_DISK)
-        if len(self._messages) % _UPDATES_PER_CHECKPOINT == 0:
+        if len(self._messages) % UPDATES_PER_CHECKPOINT == 0:
             self.items.checkpoint()
 
     def __enter__(self) -> Self:
