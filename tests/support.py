@@ -1,16 +1,20 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rolescout.schema import FAMILIES, MATCH_TABLES, STATS, Table
+from rolescout.models import Slots, WinModel
+from rolescout.schema import FAMILIES, FEATURES, MATCH_TABLES, STATS, Table
 
 MODEL_TABLES = [f"{family}_models" for family in FAMILIES]
 
@@ -42,6 +46,18 @@ def write_tables(folder: Path, base: str | None = None, **tables: pa.Table) -> s
     return str(folder)
 
 
+def zipped(members: Mapping[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method) as archive:
+        for name, member in members.items():
+            archive.writestr(name, member)
+    return content.getvalue()
+
+
+def encoded(model: WinModel, rows: pd.DataFrame) -> Slots:
+    return model.encoder.encode(rows[list(FEATURES)].to_numpy(float), pa.array(rows["champion_name"], pa.string()))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET enable_progress_bar = false")
