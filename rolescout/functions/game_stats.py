@@ -1,8 +1,6 @@
 """Expressions over one player's row of one game."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,4 +31,4 @@ def kda() -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

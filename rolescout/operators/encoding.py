@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.operators.bounded import broadcast_if_small
@@ -15,12 +15,14 @@ _CONSTANT_BELOW = 1e-12
 
 def feature_scaling(training_rows: DataFrame, by: Sequence[str] = ("role",)) -> DataFrame:
     """Per group, the features' ``means`` and ``scales``: population deviations, or 1 for a constant feature."""
-    means, scales = [], []
-    for name in FEATURES:
-        mean, deviation = F.avg(name), F.stddev_pop(name)
-        means.append(mean)
-        scales.append(F.when(deviation > _CONSTANT_BELOW * F.abs(mean), deviation).otherwise(1.0))
-    return training_rows.groupBy(*by).agg(F.array(*means).alias("means"), F.array(*scales).alias("scales"))
+
+    def scale(mean: Column, deviation: Column) -> Column:
+        return F.when(deviation > _CONSTANT_BELOW * F.abs(mean), deviation).otherwise(1.0)
+
+    moments = training_rows.groupBy(*by).agg(
+        F.array(*map(F.avg, FEATURES)).alias("means"), F.array(*map(F.stddev_pop, FEATURES)).alias("deviations")
+    )
+    return moments.select(*by, "means", F.zip_with("means", "deviations", scale).alias("scales"))
 
 
 def standardize(rows: DataFrame, scaling: DataFrame) -> DataFrame:

@@ -102,6 +102,8 @@ class TrainingSet:
         self.roles = list(source.sizes)
         shared_folder(self.spark)
         self.blocks: RDD[Block] = _blocks(source, {**fitted, **(scored or {})}).persist(StorageLevel.MEMORY_AND_DISK)
+        # A lost block is then read back and not shuffled again, and no task carries the query plan.
+        self.blocks.checkpoint()
         self.profiles, _ = concurrently(self.spark, [partial(_profiles, source.rows, fitted), self.blocks.count])
 
     def __enter__(self) -> Self:

@@ -8,6 +8,7 @@ import gc
 import math
 import operator
 import pickle
+import sys
 from collections.abc import Callable, Iterable
 from functools import cache
 from typing import Any, Self
@@ -33,8 +34,11 @@ def _broadcast(context: SparkContext, message: Any) -> Broadcast[bytes]:
 
 
 @cache
-def _freeze_imports() -> None:
-    """Spark collects all garbage after each Python task. Walking the imported modules would outlast a pass."""
+def _freeze_imports(num_modules: int) -> None:
+    """Spark collects all garbage after each Python task, and walking the imported modules would outlast a pass.
+
+    This exempts them, once for each new number of modules.
+    """
     gc.freeze()
 
 
@@ -63,7 +67,7 @@ def summarise(
     shared = _broadcast(items.context, requests)
 
     def measure_all(partition: Iterable) -> Iterable[tuple[int, Any]]:
-        _freeze_imports()
+        _freeze_imports(len(sys.modules))
         received = pickle.loads(shared.value)
         return (pair for item in partition for pair in measure(item, received))
 
