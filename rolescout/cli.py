@@ -25,7 +25,19 @@ from rolescout.plans import (
 from rolescout.sources.results import ResultStore
 from rolescout.streaming import jobs as streams
 
-_MODULES = (analysis, ingestion, quality, exploration, features, preparation, training, scoring, explanation, ranking, streams)
+_MODULES = (
+    analysis,
+    ingestion,
+    quality,
+    exploration,
+    features,
+    preparation,
+    training,
+    scoring,
+    explanation,
+    ranking,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 

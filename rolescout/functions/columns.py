@@ -1,4 +1,4 @@
-"""Small numeric and lookup expressions."""
+"""Small general-purpose expressions."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -12,6 +12,11 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given field names. An array of them, inlined, turns columns into rows."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def constant(items: Iterable, data_type: str) -> Column:
     """An array literal. ``lit`` would make several calls to the JVM for each item."""
     return F.from_json(F.lit(json.dumps(list(items))), data_type)

@@ -14,15 +14,19 @@ _WHOLE_NUMBER = r"\A *+-?[0-9]++(?:\.0++)? *+\z"
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as an array, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The texts of a record's fields as an array. Only records with quotes take the slower way."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def field_text(field: Column) -> Column:
-    """A field's text without its quoting; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""', '"'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def field_text(fields: Column, index: Column) -> Column:
+    """One field's text; null if it is empty, or if the record has no field at that index."""
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def whole_number(text: Column, data_type: DataType) -> Column:

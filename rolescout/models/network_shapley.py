@@ -5,6 +5,7 @@ change in probability at its step. The credits therefore add up exactly. The ord
 row's result depends neither on the run nor on the other rows.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,6 +27,8 @@ _ROWS_PER_CHUNK = 64
 
 
 class PermutationWalks:
+    """The walks of one network from its background rows, the ``starts``."""
+
     def __init__(self, layers: Sequence[tuple[np.ndarray, np.ndarray]], starts: Slots, start_outputs: np.ndarray):
         (weights, biases), *later = layers
         self._starts, self._start_outputs = starts, start_outputs
@@ -50,7 +53,7 @@ class PermutationWalks:
 
     def attributions(self, slots: Slots, outputs: np.ndarray) -> np.ndarray:
         """Rows by slots, given the model's output for each row."""
-        padded = np.arange(-(-len(slots) // _ROWS_PER_CHUNK) * _ROWS_PER_CHUNK) % len(slots)
+        padded = np.arange(math.ceil(len(slots) / _ROWS_PER_CHUNK) * _ROWS_PER_CHUNK) % len(slots)
         parts = [self._walk(slots[rows], outputs[rows]) for rows in padded.reshape(-1, _ROWS_PER_CHUNK)]
         return np.concatenate(parts)[: len(slots)]
 
@@ -63,7 +66,8 @@ class PermutationWalks:
         visited[:, -1] = outputs
 
         # Without a champion a step changes nothing, and its credit of 0 lands on the last feature.
-        credits, walks, rows = np.zeros((slots.num_slots, len(slots))), np.arange(num_walks)[:, None], np.arange(len(slots))
+        credits = np.zeros((slots.num_slots, len(slots)))
+        walks, rows = np.arange(num_walks)[:, None], np.arange(len(slots))
         for start, champion in enumerate(self._starts.champion):
             inputs[:, NUM_FEATURES + 1] = slots.champion == champion
             units = (self._first[start] @ inputs).reshape(len(inputs), -1)

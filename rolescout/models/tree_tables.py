@@ -20,6 +20,8 @@ _NODES_PER_SWEEP = 300
 
 
 class PatternTables:
+    """The tables of some trees that ``suit`` them. Each kind of table is built when first needed."""
+
     def __init__(self, trees: Trees):
         self.trees = trees
         self._splits = np.flatnonzero(trees.is_split)
@@ -39,8 +41,9 @@ class PatternTables:
     @staticmethod
     def suit(trees: Trees) -> bool:
         """Whether every tree is small enough, and all tables together are too."""
-        table_values = len(trees) * len(trees.used_slots) << MAX_SPLITS
-        return 0 < table_values <= _MAX_TABLE_VALUES and np.add.reduceat(trees.is_split, trees.roots).max() <= MAX_SPLITS
+        table_values = len(trees) * len(trees.used_slots) * 2**MAX_SPLITS
+        splits_per_tree = np.add.reduceat(trees.is_split, trees.roots)
+        return 0 < table_values <= _MAX_TABLE_VALUES and splits_per_tree.max() <= MAX_SPLITS
 
     def totals(self, slots: Slots) -> np.ndarray:
         """The sum of the leaves that each row reaches."""
@@ -63,7 +66,8 @@ class PatternTables:
     def _credits(self) -> np.ndarray:
         parts = self.trees.parts(_NODES_PER_SWEEP)
         decisions = np.split(self._goes_right, np.cumsum([len(part.tree) for part in parts[:-1]]))
-        by_node = np.concatenate([PathSweep(part).split_credits(own) for part, own in zip(parts, decisions, strict=True)])
+        swept = [PathSweep(part).split_credits(own) for part, own in zip(parts, decisions, strict=True)]
+        by_node = np.concatenate(swept)
         credits = np.zeros((len(self.trees), by_node.shape[1], len(self.trees.used_slots)))
         for owner, node in zip(self._owner, self._splits, strict=True):
             credits[owner, :, self.trees.column[node]] += by_node[node]

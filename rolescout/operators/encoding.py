@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolescout.functions.columns import record
 from rolescout.operators.bounded import broadcast_if_small
 from rolescout.operators.ranks import with_position
 from rolescout.schema import CHAMPION_SLOT_PREFIX, FEATURES, NULL_CHAMPION_LABEL
@@ -51,7 +52,6 @@ def one_hot(rows: DataFrame, categories: DataFrame) -> DataFrame:
 def named_slots(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rows from ``standardize`` and ``one_hot`` as ``slot``, ``feature``, ``slot_value``, less unset indicators."""
     champion = F.concat(F.lit(CHAMPION_SLOT_PREFIX), F.coalesce("champion_name", F.lit(NULL_CHAMPION_LABEL)))
-    slots = [(F.lit(slot), F.lit(name), F.col(name)) for slot, name in enumerate(FEATURES)]
-    slots.append((F.col("category_index") + len(FEATURES), champion, F.lit(1.0)))
-    structs = [F.struct(slot.alias("slot"), name.alias("feature"), value.alias("slot_value")) for slot, name, value in slots]
-    return encoded.select(*keep, F.inline(F.array(*structs))).where(F.col("slot").isNotNull())
+    slots = [record(slot=F.lit(n), feature=F.lit(name), slot_value=F.col(name)) for n, name in enumerate(FEATURES)]
+    slots.append(record(slot=F.col("category_index") + len(FEATURES), feature=champion, slot_value=F.lit(1.0)))
+    return encoded.select(*keep, F.inline(F.array(*slots))).where(F.col("slot").isNotNull())

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.functions import metrics
+from rolescout.functions.columns import index_in, record
 from rolescout.operators.leagues import with_leagues
 from rolescout.operators.ranks import top_per_group
 from rolescout.schema import FAMILIES, FEATURES
@@ -30,20 +31,22 @@ def evaluate_by_league(scored: DataFrame, metadata: DataFrame) -> DataFrame:
     return with_metrics(with_leagues(per_game, metadata).groupBy("league_name").agg(*totals))
 
 
-def is_best_of_role(score: str, tie_break: Column) -> Column:
-    """True in the row with each role's highest score. A role has one row per family or candidate."""
-    return F.row_number().over(Window.partitionBy("role").orderBy(F.desc(score), tie_break)) == 1
+def best_per_role(results: DataFrame) -> DataFrame:
+    """The row of each role's family with the highest ``f1``. Ties go to the earlier, simpler family."""
+    order = [F.desc("f1"), index_in(FAMILIES, F.col("family"))]
+    return top_per_group(results, "place", order, ["role"], 1).drop("place")
 
 
-def with_best_family(results: DataFrame, score: str = "f1") -> DataFrame:
-    """Mark each role's best family in ``is_best``. Ties go to the simpler family."""
-    return results.withColumn("is_best", is_best_of_role(score, F.array_position(F.lit(list(FAMILIES)), F.col("family"))))
+def families_side_by_side(results: DataFrame) -> DataFrame:
+    """One row per role, with each family's accuracy and F1 as columns."""
+    scores = [F.max(name).alias(name) for name in ("accuracy", "f1")]
+    return results.groupBy("role").pivot("family", list(FAMILIES)).agg(*scores)
 
 
 def confusion_cells(counts: DataFrame) -> DataFrame:
     """Four rows for each role and family, one per actual and predicted outcome, empty cells included."""
     cells = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), "family", F.col(name).alias("row_count"))
+        record(actual=F.lit(actual), predicted=F.lit(predicted), family=F.col("family"), row_count=F.col(name))
         for name, (actual, predicted) in metrics.CONFUSION_CELLS.items()
     ]
     return counts.select("role", F.inline(F.array(*cells)))

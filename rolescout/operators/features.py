@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.functions import game_stats
+from rolescout.functions.columns import record
 from rolescout.operators.bounded import collect_bounded, local_table
 from rolescout.operators.joins import join_totals
 from rolescout.operators.quantiles import column_quantiles
-from rolescout.schema import CAPPED, DRAGON_KILLS, FEATURES, OBJECTIVES, PLAYER_ROW_COLUMNS, RATES, ROLES, STATS
+from rolescout.schema import CAPPED, DRAGON_KILLS, FEATURES, OBJECTIVES, PLAYER_ROW_COLUMNS, RATES, ROLES, SCORE, STATS
 
 CAP_QUANTILE = 0.99
 
@@ -77,11 +78,7 @@ def with_caps(rows: DataFrame, caps: Caps) -> DataFrame:
 def values_above_caps(rows: DataFrame, caps: Caps, keep: Sequence[str]) -> DataFrame:
     """One row per value that capping would change: the kept columns, ``stat``, ``raw_value``, ``cap``."""
     values = [
-        F.struct(
-            F.lit(name).alias("stat"),
-            F.col(name).cast("double").alias("raw_value"),
-            F.lit(cap).cast("double").alias("cap"),
-        )
+        record(stat=F.lit(name), raw_value=F.col(name).cast("double"), cap=F.lit(cap).cast("double"))
         for name, cap in caps.items()
     ]
     has_outlier = F.greatest(F.lit(False), *(value["raw_value"] > value["cap"] for value in values))
@@ -112,6 +109,7 @@ def with_derived_stats(rows: DataFrame, caps: Caps) -> DataFrame:
 
 
 def build_features(players: DataFrame, dragon_counts: DataFrame, caps: Caps) -> DataFrame:
-    """The feature table of a batch or a stream of player rows."""
+    """The feature table of a batch or a stream of player rows. A score that the rows bring stays with them."""
     rows = with_objective_counts(complete_rows(players), dragon_counts)
-    return with_derived_stats(rows, caps).select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda")
+    given_score = [SCORE] if SCORE in players.columns else []
+    return with_derived_stats(rows, caps).select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda", *given_score)

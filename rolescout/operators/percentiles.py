@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolescout.cluster import shuffle_width
-from rolescout.functions.arithmetic import number_array
+from rolescout.functions.columns import number_array
 from rolescout.functions.game_stats import all_present
 from rolescout.operators.bounded import broadcast_if_small, collect_bounded
 from rolescout.schema import SEED

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolescout.functions.arithmetic import constant, number_array
+from rolescout.functions.columns import constant, number_array
 
 # A series has at most 2 * 710 * 256 first cells over the whole range of doubles, and in practice a thousand.
 _CELLS_PER_LOG_UNIT = 256

@@ -12,7 +12,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolescout.functions.arithmetic import index_in, number_array, random_key
+from rolescout.functions.columns import index_in, number_array, random_key
 from rolescout.operators.quantiles import OrderStatistics, order_statistics, stacked
 from rolescout.schema import ROLES, SEED
 
@@ -63,7 +63,9 @@ def leading_rows(rows: DataFrame, pools: Sequence[Column], sizes: Sequence[int])
     ]
 
 
-def sample_per_role(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, roles: Sequence[str] = ROLES) -> DataFrame:
+def sample_per_role(
+    rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, roles: Sequence[str] = ROLES
+) -> DataFrame:
     """``size`` rows of each role, or all, drawn without replacement and numbered from 1 in ``draw``."""
     key, role = random_key("sample", seed), index_in(roles, F.col("role"))
     last_keys = order_statistics(

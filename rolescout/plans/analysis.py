@@ -62,7 +62,8 @@ def full_analysis(
     store.ensure(_SETTINGS, lambda: settings)
     concurrently(spark, [partial(_explore, store, tables), partial(_model_and_rank, store, tables, space)])
 
-    counts = [store.read(name).select(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name in MAIN_RESULTS]
+    row_count = F.count("*").alias("row_count")
+    counts = [store.read(name).select(F.lit(name).alias("output_name"), row_count) for name in MAIN_RESULTS]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -96,7 +97,7 @@ def _check_deliveries(chunks: DataFrame, sources: DataFrame, data_dir: str) -> N
     if sources.where("loaded").isEmpty():
         example = deliveries.incomplete_folders(sources).first()
         lacking = example.missing_files if example else ", ".join(table.file_name for table in MATCH_TABLES)
-        raise MissingInputError(f"{data_dir} holds neither the match tables nor a complete delivery; missing: {lacking}")
+        raise MissingInputError(f"{data_dir} holds no match tables and no complete delivery; missing: {lacking}")
     for table in MATCH_TABLES:
         if absent := deliveries.absent_columns(deliveries.loaded_chunks(chunks, sources), table):
             raise InvalidInputError(f"{table.file_name} lacks required columns: {', '.join(absent)}")
@@ -120,7 +121,8 @@ def _model_and_rank(store: ResultStore, tables: MatchTables, space: Mapping[str,
     if not store.has(FEATURE_TABLE):
         caps = features.cap_values(store.ensure("outlier_caps", partial(features.outlier_caps, tables.player_games)))
         store_features(store, derive_features(tables.player_games, tables.game_events, caps))
-    concurrently(store.spark, [partial(_train_and_explain, store, space), partial(_draw_curves, store), partial(_rank, store)])
+    stages = [partial(_train_and_explain, store, space), partial(_draw_curves, store), partial(_rank, store)]
+    concurrently(store.spark, stages)
 
 
 def _train_and_explain(store: ResultStore, space: Mapping[str, grids.Candidates]) -> None:
@@ -138,11 +140,10 @@ def _draw_curves(store: ResultStore) -> None:
 
 
 def _rank(store: ResultStore) -> None:
-    board = store.ensure("player_leaderboard", lambda: ranking.leaderboard(ranking.summarise_players(stored_features(store))))
-    _ensure_all(
-        store,
-        {"top_players": partial(ranking.top_players, board), "top_players_by_role": partial(ranking.top_players_by_role, board)},
-    )
+    rows = stored_features(store)
+    board = store.ensure("player_leaderboard", lambda: ranking.leaderboard(ranking.summarise_players(rows)))
+    store.ensure("top_players", partial(ranking.top_players, board))
+    store.ensure("top_players_by_role", partial(ranking.top_players_by_role, board))
 
 
 JOBS = (full_analysis, quick_full_analysis)

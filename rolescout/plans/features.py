@@ -75,8 +75,8 @@ def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that capping would change, with its game and player, for someone to look into."""
     players = read_table(spark, data_dir, PLAYER_GAMES)
-    context = ["game_id", "player_name", "role"]
-    flagged = features.values_above_caps(features.rated_rows(players), features.learn_caps(players), ["row_id", *context])
+    caps, context = features.learn_caps(players), ["game_id", "player_name", "role"]
+    flagged = features.values_above_caps(features.rated_rows(players), caps, ["row_id", *context])
     return flagged.select("row_id", "stat", *context, "raw_value", "cap")
 
 

@@ -51,7 +51,9 @@ FROM ({stat_values(RATED_ROWS, CAPPED)}) JOIN ({OUTLIER_CAPS}) USING (stat) WHER
 """
 
 _CAPPED_ROWS = f"""
-WITH caps AS MATERIALIZED (SELECT {each("max(cap) FILTER (stat = '{name}') AS {name}_cap", CAPPED)} FROM ({OUTLIER_CAPS}))
+WITH caps AS MATERIALIZED (
+    SELECT {each("max(cap) FILTER (stat = '{name}') AS {name}_cap", CAPPED)} FROM ({OUTLIER_CAPS})
+)
 SELECT rated.* REPLACE ({each("if({name} > {name}_cap, {name}_cap, {name}) AS {name}", CAPPED)})
 FROM ({RATED_ROWS}) AS rated, caps
 """

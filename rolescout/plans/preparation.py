@@ -29,7 +29,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "role", "win", sampling.fold_number(rows).alias("fold"))
 
 
-def sample_per_role(spark: SparkSession, data_dir: str, size: int = sampling.SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def sample_per_role(
+    spark: SparkSession, data_dir: str, size: int = sampling.SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
     """A repeatable sample of each role. Its first 50 draws can serve as the background of explanations."""
     drawn = sampling.sample_per_role(_role_rows(spark, data_dir).select("role", "row_id"), size, seed)
     return drawn.select("role", "draw", "row_id", (F.col("draw") <= sampling.BACKGROUND_SIZE).alias("is_background"))

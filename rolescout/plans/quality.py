@@ -11,7 +11,8 @@ from rolescout.sources.tables import read_match_tables, read_table
 def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size and the columns of each match table. Also stores the first three rows of each."""
     tables = read_match_tables(spark, data_dir)._asdict()
-    ResultStore(spark, output_dir).write_all({f"{name}_preview": quality.preview(rows) for name, rows in tables.items()})
+    previews = {f"{name}_preview": quality.preview(rows) for name, rows in tables.items()}
+    ResultStore(spark, output_dir).write_all(previews)
     return quality.table_profile(tables)
 
 

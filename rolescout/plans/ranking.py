@@ -1,6 +1,7 @@
 """Jobs that rank players, by their outcomes, by a model's view of their games or by a given score."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rolescout.operators import features, percentiles, ranking, scoring
 from rolescout.plans.features import derive_features, read_complete_rows, store_features
 from rolescout.plans.ingestion import delivered_files, report_deliveries
 from rolescout.plans.scoring import features_and_models
-from rolescout.schema import DRAGON_KILLS, GAME_EVENTS, GAME_METADATA, MIN_GAMES, PLAYER_GAMES
+from rolescout.schema import DRAGON_KILLS, GAME_EVENTS, GAME_METADATA, MIN_GAMES, PLAYER_GAMES, SCORE
 from rolescout.sources import deliveries
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table, require_numeric
@@ -35,20 +36,20 @@ def store_leaderboard(store: ResultStore, name: str, board: DataFrame) -> DataFr
 def model_percentiles(rows: DataFrame, models: RoleModels, keep: Sequence[str] = ()) -> DataFrame:
     """Every feature row's win probability and the exact percentile of that within its role."""
     scored = staged(scoring.with_probability(rows, models, ["row_id", "role", *keep]))
-    return percentiles.with_percentile(scored, ranking.SCORE, "probability", "role")
+    return percentiles.with_percentile(scored, SCORE, "probability", "role")
 
 
 def performance_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's score: the percentile of its outcome within its role, ties sharing their mean rank."""
     rows = read_complete_rows(spark, data_dir).select("row_id", "role", "win")
-    return percentiles.with_discrete_percentile(rows, ranking.SCORE, "win", "role")
+    return percentiles.with_discrete_percentile(rows, SCORE, "win", "role")
 
 
 def player_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_games: int = MIN_GAMES
 ) -> DataFrame:
     """Rank every player with enough games by the mean percentile of their outcomes, and store the ranking."""
-    board = ranking.leaderboard(_outcome_summary(spark, data_dir, min_games))
+    board = _outcome_board(spark, data_dir, min_games)
     return store_leaderboard(ResultStore(spark, output_dir), "player_leaderboard", board)
 
 
@@ -64,7 +65,7 @@ def top_players_by_role(spark: SparkSession, data_dir: str, min_games: int = MIN
 
 def export_leaderboard_by_role(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the leaderboard as CSV files, one folder per role, and return what they read back as."""
-    board = ranking.leaderboard(_outcome_summary(spark, data_dir))
+    board = _outcome_board(spark, data_dir)
     exported = ResultStore(spark, output_dir).write_csv(
         "leaderboard_by_role", ranking.in_primary_roles(board), partition_by=["primary_role"]
     )
@@ -110,7 +111,7 @@ def model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None =
 def approx_model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """``model_percentile`` within 0.005, without shuffling or sorting the scored rows."""
     scored = staged(scoring.with_probability(*features_and_models(spark, data_dir, model_dir), ["row_id", "role"]))
-    return percentiles.with_approx_percentile(scored, ranking.SCORE, "probability", "role", APPROX_PERCENTILE_ERROR)
+    return percentiles.with_approx_percentile(scored, SCORE, "probability", "role", APPROX_PERCENTILE_ERROR)
 
 
 def model_leaderboard(
@@ -123,11 +124,8 @@ def model_leaderboard(
 
 def ranking_comparison(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The outcome ranking beside the model ranking, to find strong players on losing teams."""
-    boards = concurrently(
-        spark,
-        [lambda: ranking.leaderboard(_outcome_summary(spark, data_dir)), lambda: _model_board(spark, data_dir, model_dir)],
-    )
-    return ranking.compare_leaderboards(*boards)
+    boards = [partial(_outcome_board, spark, data_dir), partial(_model_board, spark, data_dir, model_dir)]
+    return ranking.compare_leaderboards(*concurrently(spark, boards))
 
 
 def top_players_by_league(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -140,9 +138,13 @@ def _outcome_summary(spark: SparkSession, data_dir: str, min_games: int = MIN_GA
     return ranking.summarise_players(read_complete_rows(spark, data_dir), min_games)
 
 
+def _outcome_board(spark: SparkSession, data_dir: str, min_games: int = MIN_GAMES) -> DataFrame:
+    return ranking.leaderboard(_outcome_summary(spark, data_dir, min_games))
+
+
 def _model_board(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     scored = staged(model_percentiles(*features_and_models(spark, data_dir, model_dir), GAME_COLUMNS))
-    summary = ranking.summarise_scores(scored, ranking.SCORE, extras=[F.avg("probability").alias("mean_probability")])
+    summary = ranking.summarise_scores(scored, SCORE, extras=[F.avg("probability").alias("mean_probability")])
     return ranking.leaderboard(summary).select(*ranking.BOARD_COLUMNS, "mean_probability")
 
 

@@ -30,7 +30,8 @@ def _leaderboard(rows: str, score: str, extras: str = "") -> str:
 _OUTCOME_SCORES = f"SELECT *, {_percentile('win')} FROM ({FEATURE_TABLE})"
 
 _MODEL_SCORES = f"""
-SELECT *, {_percentile("probability")} FROM ({FEATURE_TABLE}) LEFT JOIN ({BOOSTED_PREDICTIONS}) USING (row_id, role, win)
+SELECT *, {_percentile("probability")}
+FROM ({FEATURE_TABLE}) LEFT JOIN ({BOOSTED_PREDICTIONS}) USING (row_id, role, win)
 """
 
 PERFORMANCE_PERCENTILE = f"SELECT row_id, role, win, performance_percentile FROM ({_OUTCOME_SCORES})"

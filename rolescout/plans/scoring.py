@@ -43,7 +43,7 @@ def family_metrics(features: DataFrame, families: Mapping[str, RoleModels]) -> D
 
 
 def best_families(features: DataFrame, families: Mapping[str, RoleModels]) -> DataFrame:
-    return evaluation.with_best_family(family_metrics(features, families)).where("is_best")
+    return evaluation.best_per_role(family_metrics(features, families))
 
 
 def win_probability(
@@ -61,6 +61,11 @@ def model_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return results.select("role", "family", "num_rows", "accuracy", "f1")
 
 
+def metrics_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``model_metrics`` as a table to read: one row per role, with the four families side by side."""
+    return evaluation.families_side_by_side(family_metrics(*features_and_families(spark, data_dir, model_dir)))
+
+
 def best_model_per_role(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The stored family with the highest F1 in each role."""
     return best_families(*features_and_families(spark, data_dir, model_dir)).select("role", "family", "accuracy", "f1")
@@ -97,6 +102,7 @@ def _predictions(spark: SparkSession, data_dir: str, model_dir: str | None, keep
 JOBS = (
     win_probability,
     model_metrics,
+    metrics_report,
     best_model_per_role,
     confusion_matrix,
     error_profile,

@@ -29,6 +29,10 @@ def _reached_leaves(family: str) -> str:
     """
 
 
+def _sigmoid(log_odds: str) -> str:
+    return f"1 / (1 + exp(-({log_odds})))"
+
+
 def _predictions(family: str, probability: str, rows: str) -> str:
     return f"""
     SELECT row_id, '{family}' AS family, role, win, {probability} AS probability, (probability > 0.5)::INT AS prediction
@@ -49,16 +53,16 @@ WITH RECURSIVE activations AS (
 SELECT row_id, role, win, arg_max(units, layer) AS units FROM activations GROUP BY ALL
 """
 
-BOOSTED_PREDICTIONS = _predictions("boosted", "1 / (1 + exp(-(intercept + leaf_sum)))", _reached_leaves("boosted"))
+BOOSTED_PREDICTIONS = _predictions("boosted", _sigmoid("intercept + leaf_sum"), _reached_leaves("boosted"))
 
 BOOSTED_PROBABILITIES = f"SELECT row_id, role, probability, prediction FROM ({BOOSTED_PREDICTIONS})"
 
 WIN_PROBABILITY = " UNION ALL ".join(
     [
-        _predictions("logistic", "1 / (1 + exp(-intercept - list_dot_product(weights, slots)))", encoded_rows("logistic")),
+        _predictions("logistic", _sigmoid("intercept + list_dot_product(weights, slots)"), encoded_rows("logistic")),
         _predictions("forest", "leaf_mean", _reached_leaves("forest")),
         BOOSTED_PREDICTIONS,
-        _predictions("perceptron", "1 / (1 + exp(-units[1]))", _LAST_UNITS),
+        _predictions("perceptron", _sigmoid("units[1]"), _LAST_UNITS),
     ]
 )
 
@@ -69,9 +73,16 @@ coalesce(2 * sum(win * prediction) / nullif(sum(win + prediction), 0), 0) AS f1
 
 MODEL_METRICS = f"SELECT role, family, {_METRICS} FROM ({WIN_PROBABILITY}) GROUP BY role, family"
 
+_FAMILY_COLUMNS = """
+max(accuracy) FILTER (family = '{name}') AS {name}_accuracy, max(f1) FILTER (family = '{name}') AS {name}_f1
+"""
+
+METRICS_REPORT = f"SELECT role, {each(_FAMILY_COLUMNS, FAMILIES)} FROM ({MODEL_METRICS}) GROUP BY role"
+
 BEST_MODEL_PER_ROLE = f"""
 SELECT role, family, accuracy, f1 FROM ({MODEL_METRICS})
-QUALIFY row_number() OVER (PARTITION BY role ORDER BY f1 DESC, list_position([{each("'{name}'", FAMILIES)}], family)) = 1
+WINDOW best_first AS (PARTITION BY role ORDER BY f1 DESC, list_position([{each("'{name}'", FAMILIES)}], family))
+QUALIFY row_number() OVER best_first = 1
 """
 
 CONFUSION_MATRIX = f"""

@@ -15,7 +15,7 @@ from rolescout.operators.features import in_roles
 from rolescout.plans.features import read_features
 from rolescout.plans.preparation import outside_last_fold
 from rolescout.plans.ranking import GAME_COLUMNS, model_percentiles, store_leaderboard
-from rolescout.schema import FEATURES, ROLES
+from rolescout.schema import FEATURES, ROLES, SCORE
 from rolescout.sources.model_tables import save_models
 from rolescout.sources.results import ResultStore
 from rolescout.training import grids, studies
@@ -133,7 +133,9 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.generalization_gaps(_training_rows(spark, data_dir), grids.DEFAULT_LEARNERS)
 
 
-def learning_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None, role: str = CURVE_ROLE) -> DataFrame:
+def learning_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, role: str = CURVE_ROLE
+) -> DataFrame:
     """Training and validation F1 of each family as one role's training set grows."""
     return store_learning_curves(ResultStore(spark, output_dir), _training_rows(spark, data_dir, [role]))
 
@@ -159,7 +161,7 @@ def recruitment_ranking(spark: SparkSession, data_dir: str, output_dir: str | No
     store = ResultStore(spark, output_dir)
     features = staged(read_features(spark, data_dir))
     scored = model_percentiles(features, _boosted_models(store, trainable_rows(features)), GAME_COLUMNS)
-    summary = ranking.summarise_means(scored, {"mean_probability": "probability", "mean_score": ranking.SCORE})
+    summary = ranking.summarise_means(scored, {"mean_probability": "probability", "mean_score": SCORE})
     return store_leaderboard(store, "recruitment_ranking", ranking.leaderboard(summary))
 
 

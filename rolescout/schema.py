@@ -16,6 +16,9 @@ from pyspark.sql.types import (
 
 SEED = 42
 
+# The per-game score that rankings average. Player rows may bring their own under this name.
+SCORE = "performance_percentile"
+
 # Fewer games than this say too little about a player.
 MIN_GAMES = 10
 

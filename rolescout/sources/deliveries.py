@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rolescout.cluster import ship_package, staged
 from rolescout.errors import MissingInputError
 from rolescout.filesystem import FileSystem
+from rolescout.functions.columns import record
 from rolescout.functions.csv_text import field_text, split_fields, typed_value
 from rolescout.operators.bounded import local_table
 from rolescout.operators.joins import join_totals
@@ -69,19 +70,17 @@ def choose_sources(chunks: DataFrame) -> DataFrame:
 
     def copy(name: str, place: str) -> Column:
         matches = (F.col("file_name") == name) & (F.col("found_in") == place)
-        return F.when(
-            F.bool_or(matches),
-            F.struct(
-                F.lit(place).alias("found_in"),
-                F.coalesce(F.sum(F.when(matches, F.col("num_records"))), F.lit(0)).alias("row_count"),
-                F.coalesce(F.max(F.when(matches, F.col("num_columns"))), F.lit(0)).alias("column_count"),
-            ),
+        size = record(
+            found_in=F.lit(place),
+            row_count=F.zeroifnull(F.sum(F.when(matches, F.col("num_records")))),
+            column_count=F.zeroifnull(F.max(F.when(matches, F.col("num_columns")))),
         )
+        return F.when(F.bool_or(matches), size)
 
     loose = {name: copy(name, "loose") for name in NEEDED_FILES}
     all_loose = F.least(*(found.isNotNull() for found in loose.values()))
     chosen = [
-        F.struct(F.lit(name).alias("file_name"), F.coalesce(F.when(~all_loose, copy(name, "archive")), found).alias("copy"))
+        record(file_name=F.lit(name), copy=F.coalesce(F.when(~all_loose, copy(name, "archive")), found))
         for name, found in loose.items()
     ]
     loaded = F.col("loaded")
@@ -104,7 +103,8 @@ def choose_sources(chunks: DataFrame) -> DataFrame:
 def incomplete_folders(sources: DataFrame) -> DataFrame:
     """The folders that load nothing, each with the at most three files that it lacks."""
     missing = sources.where(F.col("found_in") == "missing")
-    return missing.groupBy("folder").agg(F.array_join(F.sort_array(F.collect_set("file_name")), ", ").alias("missing_files"))
+    names = F.array_join(F.sort_array(F.collect_set("file_name")), ", ")
+    return missing.groupBy("folder").agg(names.alias("missing_files"))
 
 
 def unreadable_archives(chunks: DataFrame, table: Table) -> DataFrame:
@@ -148,13 +148,13 @@ def value_audit(chunks: DataFrame, tables: Iterable[Table] = MATCH_TABLES) -> Da
             bound, filled = F.count_if(F.col("indexes")[index] >= 0), F.count(name)
             valid = F.count(typed_value(F.col(name), table.schema[name]))
             counts.append(
-                F.struct(
-                    F.lit(table.file_name).alias("file_name"),
-                    F.lit(name).alias("column_name"),
-                    (F.count("*") - bound).alias("absent_count"),
-                    (bound - filled).alias("empty_count"),
-                    (filled - valid).alias("unreadable_count"),
-                    valid.alias("valid_count"),
+                record(
+                    file_name=F.lit(table.file_name),
+                    column_name=F.lit(name),
+                    absent_count=F.count("*") - bound,
+                    empty_count=bound - filled,
+                    unreadable_count=filled - valid,
+                    valid_count=valid,
                 )
             )
         texts = _field_texts(chunks, table, table.required_in_file)
@@ -165,21 +165,17 @@ def value_audit(chunks: DataFrame, tables: Iterable[Table] = MATCH_TABLES) -> Da
 
 def absent_columns(chunks: DataFrame, table: Table) -> list[str]:
     """The required columns that none of a table's files has in its header."""
-    headers = chunks.where(F.col("file_name") == table.file_name).select(_header_names().alias("names"))
+    headers = chunks.where(F.col("file_name") == table.file_name).select(split_fields(F.col("header")).alias("names"))
     found = headers.agg(*(F.bool_or(F.array_contains("names", name)) for name in table.required_in_file)).first()
     return [name for name, is_found in zip(table.required_in_file, found, strict=True) if not is_found]
 
 
-def _header_names() -> Column:
-    return F.transform(split_fields(F.col("header")), field_text)
-
-
 def _field_texts(chunks: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
     """One row per record with the text of the named columns, and their ``indexes`` in it (-1 if absent)."""
     indexes = F.array(*((F.array_position("header_names", name) - 1).cast("int") for name in names))
     return (
         chunks.where((F.col("file_name") == table.file_name) & (F.col("num_records") > 0))
-        .withColumn("header_names", _header_names())
+        .withColumn("header_names", split_fields(F.col("header")))
         .withColumn("indexes", indexes)
         # The chunks of one large file go to many tasks.
         .repartition("file_path", "first_position")
@@ -187,5 +183,5 @@ def _field_texts(chunks: DataFrame, table: Table, names: Sequence[str]) -> DataF
         .withColumn("position", F.col("first_position") + F.col("offset"))
         # As a generator's output the split runs once; as a plain column, each filter on a field would repeat it.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
-        .withColumns({name: field_text(F.get("fields", F.col("indexes")[index])) for index, name in enumerate(names)})
+        .withColumns({name: field_text(F.col("fields"), F.col("indexes")[index]) for index, name in enumerate(names)})
     )

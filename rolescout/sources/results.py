@@ -16,7 +16,7 @@ from rolescout.filesystem import FileSystem
 _SCHEMA_FILE = "_schema.json"
 _SUPERSEDED_FOLDER = "_superseded"
 
-# Options under which any text survives a round trip through CSV.
+# Options under which any text is read back from CSV as it was written.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -44,6 +44,10 @@ class ResultStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def folder(self, name: str) -> "ResultStore":
+        """A store of its own in a subfolder."""
+        return ResultStore(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
         """Whether the table was written to its end."""
         return self._files.exists(f"{self.path(name)}/{_SCHEMA_FILE}")

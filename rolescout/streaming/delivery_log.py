@@ -26,8 +26,8 @@ class DeliveryLog:
 
     def __init__(self, store: ResultStore):
         self._store = store
-        self._chunks = ResultStore(store.spark, store.path("unpacked"))
-        self._records = {table.name: ResultStore(store.spark, store.path(f"records/{table.name}")) for table in MATCH_TABLES}
+        self._chunks = store.folder("unpacked")
+        self._records = {table.name: store.folder(f"records/{table.name}") for table in MATCH_TABLES}
         self._manifest = KeyedTable(store.spark, store.path("manifest"), _MANIFEST_SCHEMA, ["folder", "file_name"])
 
     def follow(self, files: DataFrame) -> LiveView:
@@ -45,8 +45,8 @@ class DeliveryLog:
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         part, loaded_by = f"{batch_id:012d}", F.lit(batch_id).cast("long")
-        arrived = self._chunks.write(part, deliveries.unpack(files))
-        chunks = join_totals(self._chunks.read(*self._chunks.names()), arrived.select("folder").distinct(), ["folder"], "left_semi")
+        touched = self._chunks.write(part, deliveries.unpack(files)).select("folder").distinct()
+        chunks = join_totals(self._chunks.read(*self._chunks.names()), touched, ["folder"], "left_semi")
 
         complete = checkpointed(deliveries.choose_sources(chunks).where("loaded"))
         published = self._manifest.read(before=batch_id, matching=complete.select("folder"))

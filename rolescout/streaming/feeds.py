@@ -16,7 +16,9 @@ MAX_FILES_PER_BATCH = 10_000
 BACKLOG_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The required columns of the Parquet files that appear in a folder, in their declared types."""
     schema = StructType([table.schema[name] for name in table.required])
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -32,7 +32,8 @@ def stream_dragon_feature(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_outcomes_by_league(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep won and lost games per league up to date as player rows arrive. The metadata is fixed."""
     store = ResultStore(spark, output_dir)
-    listings = store.ensure("league_listings", lambda: leagues.league_listings(read_table(spark, data_dir, GAME_METADATA)))
+    metadata = read_table(spark, data_dir, GAME_METADATA)
+    listings = store.ensure("league_listings", lambda: leagues.league_listings(metadata))
     return views.outcomes_by_league(open_feed(store, data_dir, PLAYER_GAMES), listings, store).catch_up()
 
 
@@ -47,8 +48,9 @@ def stream_win_probability(
 ) -> DataFrame:
     """Score player rows as they arrive. Caps and dragon counts are stored first, so a restart keeps them."""
     store = ResultStore(spark, output_dir)
-    caps = store.ensure("outlier_caps", lambda: features.outlier_caps(read_table(spark, data_dir, PLAYER_GAMES)))
-    counts = store.ensure("fixed_dragon_counts", lambda: features.objective_counts(read_table(spark, data_dir, GAME_EVENTS)))
+    history, events = read_table(spark, data_dir, PLAYER_GAMES), read_table(spark, data_dir, GAME_EVENTS)
+    caps = store.ensure("outlier_caps", lambda: features.outlier_caps(history))
+    counts = store.ensure("fixed_dragon_counts", lambda: features.objective_counts(events))
     models = load_models(spark, model_dir or data_dir, REPORT_FAMILY)
     players = open_feed(store, data_dir, PLAYER_GAMES)
     return views.win_probability(players, counts, features.cap_values(caps), models, store).catch_up()

@@ -51,7 +51,8 @@ class KeyedTable:
         if matching is not None:
             rows = join_totals(rows, matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
-            rows = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*self._schema.names), _VERSION).alias("row")).select("row.*")
+            latest = [F.max_by(name, _VERSION).alias(name) for name in self._schema.names if name not in self._keys]
+            rows = rows.groupBy(*self._keys).agg(*latest)
         return rows.select(*self._schema.names)
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> DataFrame:

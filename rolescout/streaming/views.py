@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rolescout.models import RoleModels
 from rolescout.operators import features, leagues, ranking, scoring
-from rolescout.schema import DRAGON_KILLS, OBJECTIVES
+from rolescout.schema import DRAGON_KILLS, MIN_GAMES, OBJECTIVES
 from rolescout.sources.results import ResultStore
 from rolescout.streaming.keyed_table import KeyedTable
 
@@ -55,7 +55,7 @@ def _upserted(totals: DataFrame, store: ResultStore, name: str, keys: list[str])
     return LiveView(checkpointed_writer(totals, store, name).outputMode("update").foreachBatch(merge), table.read)
 
 
-def player_leaderboard(players: DataFrame, store: ResultStore, min_games: int = ranking.MIN_GAMES) -> LiveView:
+def player_leaderboard(players: DataFrame, store: ResultStore, min_games: int = MIN_GAMES) -> LiveView:
     """The outcome leaderboard, republished after each batch from standings and never from past rows.
 
     A new game shifts the percentiles of its whole role, so every player's score may change.
@@ -99,7 +99,8 @@ def dragon_feature(players: DataFrame, events: DataFrame, store: ResultStore) ->
         new_rows = batch.where(F.col("row_id").isNotNull()).select(*row_columns)
         rows = new_rows.union(feature.read(before=batch_id, matching=changed).select(*row_columns))
         needed = new_rows.select(*changed.columns).union(changed).toDF(*kill_keys)
-        feature.upsert(features.with_objective_counts(rows, counts.read(before=batch_id + 1, matching=needed)), batch_id)
+        current = counts.read(before=batch_id + 1, matching=needed)
+        feature.upsert(features.with_objective_counts(rows, current), batch_id)
 
     return LiveView(checkpointed_writer(arrivals, store, "dragon_feature").foreachBatch(merge), feature.read)
 

@@ -6,7 +6,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rolescout.cluster import concurrently, shared_folder, ship_package
 from rolescout.errors import TooLargeError
-from rolescout.functions.arithmetic import index_in, number_array, random_key
+from rolescout.functions.columns import index_in, number_array, random_key
 from rolescout.models.encoder import Encoder, Slots, feature_matrix
 from rolescout.operators.bounded import collect_bounded
 from rolescout.operators.encoding import feature_scaling
@@ -74,7 +75,8 @@ class Block:
 
     def examples(self, subset: str, encoder: Encoder) -> Examples:
         rows = np.flatnonzero(self.subsets[subset])
-        return Examples(encoder.encode(self.features[rows], self.champions.take(rows)), self.wins[rows], self.keys[rows])
+        slots = encoder.encode(self.features[rows], self.champions.take(rows))
+        return Examples(slots, self.wins[rows], self.keys[rows])
 
 
 class Cohort(NamedTuple):
@@ -132,7 +134,8 @@ class TrainingSet:
 def _profiles(rows: DataFrame, subsets: Mapping[str, Column]) -> dict[Cohort, CohortProfile]:
     names = F.array(*(F.when(flag, name) for name, flag in subsets.items()))
     members = rows.withColumn("subset", F.explode(names)).where(F.col("subset").isNotNull())
-    picks = members.groupBy(*Cohort._fields, "champion_name").agg(F.count("*").alias("size"), F.sum("win").alias("wins"))
+    totals = F.count("*").alias("size"), F.sum("win").alias("wins")
+    picks = members.groupBy(*Cohort._fields, "champion_name").agg(*totals)
     scalings, pick_rows = concurrently(
         rows.sparkSession,
         [
@@ -182,17 +185,20 @@ def _blocks(source: RoleRows, subsets: Mapping[str, Column]) -> RDD[Block]:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces: list[pa.RecordBatch] = []
-    for batch in batches:
-        for role, rows in rows_by_role(batch, batch["role"].unique().to_pylist()):
-            for start in range(0, len(rows), ROWS_PER_BLOCK):
-                piece = batch.take(rows[start : start + ROWS_PER_BLOCK])
-                if pieces and (pieces[0]["role"][0].as_py() != role or sum(map(len, [*pieces, piece])) > ROWS_PER_BLOCK):
-                    yield _packed_block(pa.concat_batches(pieces))
-                    pieces = []
-                pieces.append(piece)
-    if pieces:
-        yield _packed_block(pa.concat_batches(pieces))
+    """Regroup a partition's batches, which are sorted by role, into blocks."""
+    pieces = (
+        (role, batch.take(rows))
+        for batch in batches
+        for role, rows in rows_by_role(batch, batch["role"].unique().to_pylist())
+    )
+    for _, of_role in groupby(pieces, key=itemgetter(0)):
+        waiting = None
+        for _, piece in of_role:
+            waiting = piece if waiting is None else pa.concat_batches([waiting, piece])
+            while waiting.num_rows > ROWS_PER_BLOCK:
+                yield _packed_block(waiting.take(np.arange(ROWS_PER_BLOCK)))
+                waiting = waiting.slice(ROWS_PER_BLOCK)
+        yield _packed_block(waiting)
 
 
 def _packed_block(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,0 +1,49 @@
+"""Trying any MLlib classifier on the same folds and slots as the four built-in families."""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
+
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rolescout.cluster import concurrently, staged
+from rolescout.operators import encoding, evaluation, sampling
+from rolescout.operators.bounded import local_table
+from rolescout.operators.features import in_roles
+from rolescout.schema import FEATURES
+from rolescout.training.dataset import RoleRows
+
+
+def feature_vectors(rows: DataFrame, training_rows: DataFrame) -> DataFrame:
+    """Add ``label`` and the vector ``features``, encoded per role by what its training rows hold."""
+    scaled = encoding.standardize(rows, encoding.feature_scaling(training_rows))
+    encoded = encoding.one_hot(scaled, encoding.champion_categories(training_rows))
+    categories = F.sequence(F.lit(0), F.col("num_categories") - 1)
+    indicators = F.transform(categories, lambda index: index.eqNullSafe(F.col("category_index")).cast("double"))
+    vector = array_to_vector(F.concat(F.array(*FEATURES), indicators))
+    return encoded.withColumns({"label": F.col("win").cast("double"), "features": vector})
+
+
+def cross_validate(source: RoleRows, candidates: Sequence[Estimator]) -> DataFrame:
+    """One row per ``role``, ``candidate`` and ``fold``: the ``f1`` of wins after fitting on the other folds.
+
+    Each of these is a distributed fit of its own, so this suits a few candidates and not a large grid.
+    """
+    spark = source.rows.sparkSession
+    rows = source.rows.withColumn("fold", sampling.fold_number(source.rows))
+
+    def score(vectors: DataFrame, fold: int, role: str, number: int) -> tuple:
+        own = in_roles(vectors, [role])
+        model = candidates[number].copy().fit(own.where(F.col("fold") != fold))
+        return role, number, fold, evaluation.evaluate(model.transform(own.where(F.col("fold") == fold)), []).first().f1
+
+    scores = []
+    for fold in range(sampling.NUM_FOLDS):
+        encoded = feature_vectors(rows, rows.where(F.col("fold") != fold))
+        vectors = staged(encoded.select("role", "fold", "win", "label", "features"), partition_by=["role"])
+        pairs = product(source.sizes, range(len(candidates)))
+        scores += concurrently(spark, [partial(score, vectors, fold, role, number) for role, number in pairs])
+    return local_table(spark, scores, "role string, candidate int, fold int, f1 double")

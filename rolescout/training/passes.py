@@ -49,6 +49,18 @@ def _merged(pairs: Iterable[tuple[int, Any]], merge: Callable) -> dict[int, Any]
     return totals
 
 
+def _merged_in_groups(summaries: RDD, merge: Callable, num_keys: int) -> RDD:
+    """Merge among neighbouring partitions first, so that no task receives a summary from every partition."""
+    partitions = summaries.getNumPartitions()
+    fan_in = math.isqrt(partitions)
+
+    def salted(index: int, pairs: Iterable[tuple[int, Any]]) -> Iterable:
+        return (((key, index // fan_in), summary) for key, summary in pairs)
+
+    merged = summaries.mapPartitionsWithIndex(salted).reduceByKey(merge, min(partitions, num_keys * fan_in))
+    return merged.map(lambda pair: (pair[0][0], pair[1]))
+
+
 def summarise(
     items: RDD,
     requests: dict[int, Any],
@@ -81,12 +93,7 @@ def summarise(
             totals = _merged(summaries.mapPartitions(lambda pairs: _merged(pairs, merge).items()).collect(), merge)
             return {key: conclude(total, requests[key]) for key, total in totals.items()}
         if partitions > SINGLE_SHUFFLE_PARTITIONS:
-            fan_in = math.isqrt(partitions)
-            summaries = (
-                summaries.mapPartitionsWithIndex(lambda index, pairs: (((key, index // fan_in), part) for key, part in pairs))
-                .reduceByKey(merge, min(partitions, len(requests) * fan_in))
-                .map(lambda pair: (pair[0][0], pair[1]))
-            )
+            summaries = _merged_in_groups(summaries, merge, len(requests))
         return summaries.reduceByKey(merge, min(partitions, len(requests))).mapPartitions(conclude_all).collectAsMap()
     finally:
         shared.destroy()

@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
@@ -64,11 +65,10 @@ def grid_search(source: RoleRows, candidates: Candidates) -> Study:
         best = {role: _best_candidate(scores, role, candidates) for role in data.roles}
         models = fit_and_assess(data, {Fit(Cohort(role, _TRAIN), best[role]): () for role in best}).models
 
-    rows = [
-        (role, number, *learner.settings().values(), *scores[role, learner], fmean(scores[role, learner]), learner == best[role])
-        for role in best
-        for number, learner in candidates.items()
-    ]
+    rows = []
+    for role, (number, learner) in product(best, candidates.items()):
+        by_fold = scores[role, learner]
+        rows.append((role, number, *learner.settings().values(), *by_fold, fmean(by_fold), learner == best[role]))
     columns = {
         "role": "string",
         "candidate": "int",
@@ -92,7 +92,7 @@ def compare_families(source: RoleRows, space: Mapping[str, Candidates], choose_b
     with _folded(source, sampling.held_out_flag(source.rows)) as data:
         scores = _fold_scores(data, [learner for candidates in space.values() for learner in candidates.values()])
         finalists = {
-            role: [Fit(Cohort(role, _TRAIN), _best_candidate(scores, role, candidates)) for candidates in space.values()]
+            role: [Fit(Cohort(role, _TRAIN), _best_candidate(scores, role, family)) for family in space.values()]
             for role in data.roles
         }
         confusions, models = fit_and_assess(data, {fit: [_TEST] for fits in finalists.values() for fit in fits})
@@ -103,11 +103,11 @@ def compare_families(source: RoleRows, space: Mapping[str, Candidates], choose_b
         winner = max(marks.items(), key=lambda entry: entry[1][choose_by])[0]
         winners[role] = models[winner]
         for fit in fits:
-            test, params = confusions[fit, _TEST], json.dumps(fit.learner.settings())
-            rows.append(
-                (role, fit.learner.family, data.profiles[fit.cohort].num_rows, test.num_rows, params, marks[fit]["cv_f1"])
-                + (test.tp, test.fp, test.fn, test.tn, test.accuracy, test.f1, fit == winner)
-            )
+            test = confusions[fit, _TEST]
+            sizes = data.profiles[fit.cohort].num_rows, test.num_rows
+            tuning = json.dumps(fit.learner.settings()), marks[fit]["cv_f1"]
+            testing = test.tp, test.fp, test.fn, test.tn, test.accuracy, test.f1
+            rows.append((role, fit.learner.family, *sizes, *tuning, *testing, fit == winner))
     schema = (
         "role string, family string, n_train long, n_test long, params string, cv_f1 double,"
         " tp long, fp long, fn long, tn long, accuracy double, f1 double, is_best boolean"
@@ -118,11 +118,10 @@ def compare_families(source: RoleRows, space: Mapping[str, Candidates], choose_b
 def generalization_gaps(source: RoleRows, learners: Sequence[Learner]) -> DataFrame:
     """Per role and learner, F1 on the fitted rows, on the folds left out and on the test rows."""
     with _folded(source, sampling.held_out_flag(source.rows)) as data:
-        pairs = [(role, learner) for role in data.roles for learner in learners]
+        pairs = list(product(data.roles, learners))
         tried_on = {fitted: [fitted, left_out] for fitted, left_out in _FOLDS} | {_TRAIN: [_TEST]}
-        confusions = assess(
-            data, {Fit(Cohort(role, fitted), learner): tried_on[fitted] for role, learner in pairs for fitted in tried_on}
-        )
+        trials = {Fit(Cohort(role, name), learner): tried_on[name] for role, learner in pairs for name in tried_on}
+        confusions = assess(data, trials)
 
     rows = []
     for role, learner in pairs:
@@ -130,7 +129,8 @@ def generalization_gaps(source: RoleRows, learners: Sequence[Learner]) -> DataFr
         train_f1 = fmean(confusions[fits[fitted], fitted].f1 for fitted, _ in _FOLDS)
         val_f1 = fmean(confusions[fits[fitted], left_out].f1 for fitted, left_out in _FOLDS)
         test = confusions[fits[_TRAIN], _TEST]
-        rows.append((role, learner.family, source.sizes[role] - test.num_rows, test.num_rows, train_f1, val_f1, test.f1))
+        sizes = source.sizes[role] - test.num_rows, test.num_rows
+        rows.append((role, learner.family, *sizes, train_f1, val_f1, test.f1))
     schema = "role string, family string, n_train long, n_test long, train_f1 double, val_f1 double, test_f1 double"
     return local_table(data.spark, rows, schema).withColumns(
         {"train_gap": F.col("train_f1") - F.col("val_f1"), "test_gap": F.col("val_f1") - F.col("test_f1")}
@@ -153,7 +153,8 @@ def learning_curve_scores(
     fitted = {name: flags[number][step] for (step, number), name in names.items()}
     with TrainingSet(source, fitted, {left_out: fold == n for n, (_, left_out) in enumerate(_FOLDS)}) as data:
         points = {
-            Fit(Cohort(role, name), learner): point for role in data.roles for learner in learners for point, name in names.items()
+            Fit(Cohort(role, name), learner): point
+            for role, learner, (point, name) in product(data.roles, learners, names.items())
         }
         trials = {fit: [fit.cohort.subset, _FOLDS[number][1]] for fit, (_, number) in points.items()}
         confusions = assess(data, trials)
@@ -162,7 +163,8 @@ def learning_curve_scores(
         (fit.learner.family, step + 1, number, sizes[step], *(confusions[fit, subset].f1 for subset in trials[fit]))
         for fit, (step, number) in points.items()
     ]
-    return local_table(data.spark, rows, "family string, step int, fold int, train_size long, train_f1 double, val_f1 double")
+    schema = "family string, step int, fold int, train_size long, train_f1 double, val_f1 double"
+    return local_table(data.spark, rows, schema)
 
 
 def learning_curve_summary(scores: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def _folded(source: RoleRows, is_test: Column | None) -> TrainingSet:
 
 def _fold_scores(data: TrainingSet, learners: Sequence[Learner]) -> dict[tuple[str, Learner], list[float]]:
     """Per role and learner, the F1 on each fold of a model fitted on the others."""
-    pairs = [(role, learner) for role in data.roles for learner in learners]
+    pairs = list(product(data.roles, learners))
     confusions = assess(
         data, {Fit(Cohort(role, fitted), learner): [left_out] for role, learner in pairs for fitted, left_out in _FOLDS}
     )

@@ -121,7 +121,8 @@ def _confusions(
                 model = shared[fit].value[fit]
                 chances = fit.learner.probabilities(model, block.examples(subset, model.encoder).slots, covered)
             wins = block.wins[block.subsets[subset]]
-            yield number, np.array([np.bincount(2 * wins + (chance > WIN_THRESHOLD), minlength=4) for chance in chances])
+            cells = (2 * wins + (chance > WIN_THRESHOLD) for chance in chances)
+            yield number, np.array([np.bincount(cell, minlength=len(Confusion._fields)) for cell in cells])
 
     try:
         size = 32 * data.tasks_per_role * sum(len(check.covered) for check in checks)
@@ -129,8 +130,9 @@ def _confusions(
     finally:
         for broadcast in shared.values():
             broadcast.destroy()
-    return {
-        (Fit(fit.cohort, learner), subset): Confusion(*counts[number][index].tolist()) if number in counts else Confusion()
-        for number, (fit, covered, subset) in enumerate(checks)
-        for index, learner in enumerate(covered)
-    }
+    confusions = {}
+    for number, (fit, covered, subset) in enumerate(checks):
+        for index, learner in enumerate(covered):
+            cells = counts[number][index].tolist() if number in counts else ()
+            confusions[Fit(fit.cohort, learner), subset] = Confusion(*cells)
+    return confusions

@@ -65,7 +65,8 @@ def empty_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     _copy_models(tiny_dir, folder)
     for table in (*MATCH_TABLES, MATCH_FILES):
-        pq.write_table(pq.read_schema(f"{tiny_dir}/{table.name}.parquet").empty_table(), folder / f"{table.name}.parquet")
+        name = f"{table.name}.parquet"
+        pq.write_table(pq.read_schema(f"{tiny_dir}/{name}").empty_table(), folder / name)
     return str(folder)
 
 

@@ -18,6 +18,9 @@ from rolescout.schema import FAMILIES, FEATURES, MATCH_TABLES, STATS, Table
 
 MODEL_TABLES = [f"{family}_models" for family in FAMILIES]
 
+# The two candidates of each grid that train fastest.
+CHEAPEST = {"logistic": [2, 3], "forest": [6, 9], "boosted": [18, 36], "perceptron": [0, 1]}
+
 
 def player_rows(*overrides: Mapping) -> list[dict]:
     """One complete player row per argument, numbered in order, with the given values in place of the usual."""
@@ -79,7 +82,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         for index, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
             both_floats = isinstance(found, float) and isinstance(wanted, float)
-            if not (math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance) if both_floats else found == wanted):
+            is_close = both_floats and math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+            if not is_close and found != wanted:
                 rows = [table.slice(index, 1).to_pylist()[0] for table in (actual, expected)]
                 raise AssertionError(f"{name} differs:\n  found  {rows[0]}\n  wanted {rows[1]}")
 

@@ -10,13 +10,14 @@ from rolescout.errors import InvalidInputError
 from rolescout.plans import analysis, explanation, exploration_sql, features_sql, ranking_sql, scoring, training
 from rolescout.schema import MATCH_TABLES, PLAYER_GAMES
 from rolescout.sources.results import ResultStore
-from tests.support import assert_same_rows, run_sql, tuples, zipped
-
-CHEAPEST = {"logistic": [2, 3], "forest": [6, 9], "boosted": [18, 36], "perceptron": [0, 1]}
+from tests.support import CHEAPEST, assert_same_rows, run_sql, tuples, zipped
 
 
 def csv_files(data_dir: str) -> dict[str, bytes]:
-    tables = {table: pq.read_table(f"{data_dir}/{table.name}.parquet", columns=table.required_in_file) for table in MATCH_TABLES}
+    tables = {
+        table: pq.read_table(f"{data_dir}/{table.name}.parquet", columns=table.required_in_file)
+        for table in MATCH_TABLES
+    }
     return {table.file_name: rows.to_pandas().to_csv(index=False).encode() for table, rows in tables.items()}
 
 
@@ -43,13 +44,15 @@ def test_a_stopped_run_from_an_archive_resumes_where_it_was(spark, tiny_dir, tmp
     counts = dict(tuples(analysis.full_analysis(spark, data_dir, str(out), CHEAPEST)))
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
     assert counts == {name: pq.read_table(out / name).num_rows for name in analysis.MAIN_RESULTS}
-    fixed_sizes = {"train_role_models": 20, "test_confusion": 20, "learning_curves": 20, "top_features": 15, "top_players": 10}
+    fixed_sizes = {"train_role_models": 20, "test_confusion": 20, "learning_curves": 20, "top_features": 15}
+    assert counts["top_players"] == 10
     assert fixed_sizes.items() <= counts.items()
 
     store = ResultStore(spark, str(out))
     assert_same_rows(store.read("correlation_matrix"), run_sql(tiny_dir, exploration_sql.CORRELATION_MATRIX))
     in_file_order = store.read("feature_table").orderBy("row_id").toArrow()["kda"].to_pylist()
-    assert in_file_order == pytest.approx(run_sql(tiny_dir, features_sql.FEATURE_TABLE).sort_by("row_id")["kda"].to_pylist())
+    expected = run_sql(tiny_dir, features_sql.FEATURE_TABLE).sort_by("row_id")
+    assert in_file_order == pytest.approx(expected["kda"].to_pylist())
     saved = scoring.model_metrics(spark, tiny_dir, model_dir=str(out))
     assert tuples(saved, "role", "family") == tuples(store.read("train_role_models").where("is_best"), "role", "family")
 

@@ -28,7 +28,10 @@ def shapley_values(num_players: int, worth: Callable[[np.ndarray], np.ndarray])
     weights = np.array([1 / (num_players * math.comb(num_players - 1, size)) for size in range(num_players)])
     without = [numbers[~coalitions[:, player]] for player in range(num_players)]
     return np.array(
-        [weights[np.bitwise_count(some)] @ (values[some + 2**player] - values[some]) for player, some in enumerate(without)]
+        [
+            weights[np.bitwise_count(others)] @ (values[others + 2**player] - values[others])
+            for player, others in enumerate(without)
+        ]
     )
 
 
@@ -133,7 +136,8 @@ def test_stored_models_are_explained_row_by_row(spark, messy_dir, families, rows
             np.testing.assert_allclose(phi[7:8], pooled(model.attributions(slots[7:8])), atol=1e-12)
         else:
             expected = np.array([tree_shapley_values(model.trees, row) for row in slots[:3].dense()])
-            np.testing.assert_allclose(phi[:3], pooled(expected) / (len(model.trees) if family == "forest" else 1), atol=1e-12)
+            averaged_trees = len(model.trees) if family == "forest" else 1
+            np.testing.assert_allclose(phi[:3], pooled(expected) / averaged_trees, atol=1e-12)
 
 
 def long_attributions(model, rows: pd.DataFrame) -> pd.DataFrame:
@@ -155,7 +159,8 @@ def long_attributions(model, rows: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def boosted(families, rows_by_role) -> pd.DataFrame:
-    return pd.concat([long_attributions(families["boosted"][role], rows) for role, rows in rows_by_role.items()], ignore_index=True)
+    parts = [long_attributions(families["boosted"][role], rows) for role, rows in rows_by_role.items()]
+    return pd.concat(parts, ignore_index=True)
 
 
 def placed(rows: pd.DataFrame, by: list[str], value: str, ascending: bool = False) -> pd.DataFrame:
@@ -164,7 +169,8 @@ def placed(rows: pd.DataFrame, by: list[str], value: str, ascending: bool = Fals
 
 
 def importances(rows: pd.DataFrame) -> pd.DataFrame:
-    return placed(rows.groupby(["role", "slot", "family", "feature"], as_index=False)["importance"].mean(), ["role"], "importance")
+    means = rows.groupby(["role", "slot", "family", "feature"], as_index=False)["importance"].mean()
+    return placed(means, ["role"], "importance").eval("is_top = place <= 3")
 
 
 def assert_matches(result, expected: pd.DataFrame) -> None:
@@ -198,7 +204,10 @@ def test_player_strengths(spark, messy_dir, boosted):
         .query("num_games >= 10")
     )
     best, worst = (
-        placed(effects, player, "effect", ascending).query("place == 1").set_index([*player, "num_games"]).add_prefix(prefix)
+        placed(effects, player, "effect", ascending)
+        .query("place == 1")
+        .set_index([*player, "num_games"])
+        .add_prefix(prefix)
         for prefix, ascending in (("best_", False), ("worst_", True))
     )
     assert_matches(explanation.player_strengths(spark, messy_dir), best.join(worst).reset_index())
@@ -210,15 +219,21 @@ def test_champion_effects(spark, messy_dir, boosted):
         picks[["attribution", "slot_value"]]
         .sum()
         .groupby(["role", "champion_name"], as_index=False)
-        .agg(num_rows=("win", "size"), win_rate=("win", "mean"), is_known=("slot_value", "any"), mean_effect=("attribution", "mean"))
+        .agg(
+            num_rows=("win", "size"),
+            win_rate=("win", "mean"),
+            is_known=("slot_value", "any"),
+            mean_effect=("attribution", "mean"),
+        )
     )
     assert_matches(explanation.champion_effects(spark, messy_dir), expected)
 
 
 def test_best_models_are_explained_and_stored(spark, messy_dir, families, rows_by_role, tmp_path):
     best = run_sql(messy_dir, scoring_sql.BEST_MODEL_PER_ROLE).to_pylist()
-    rows = pd.concat([long_attributions(families[pick["family"]][pick["role"]], rows_by_role[pick["role"]]) for pick in best])
-    assert_matches(explanation.explain_best_models(spark, messy_dir, str(tmp_path)), importances(rows).eval("is_top = place <= 3"))
+    models = {pick["role"]: families[pick["family"]][pick["role"]] for pick in best}
+    rows = pd.concat([long_attributions(model, rows_by_role[role]) for role, model in models.items()])
+    assert_matches(explanation.explain_best_models(spark, messy_dir, str(tmp_path)), importances(rows))
     store = ResultStore(spark, str(tmp_path))
     assert store.read("attribution_summary").count() == 20 * sum(map(len, rows_by_role.values()))
     waterfall = store.read("example_waterfall").toPandas()

@@ -29,14 +29,15 @@ def column(rows, name):
 
 def test_rates_are_taken_before_capping_and_kda_after(spark):
     games = zip([1, 2, 3, 4, 100, None], [30, 30, 30, 30, 50, 30], strict=True)
-    table = built(spark, players(spark, *({"player_kills": kills, "game_length": 60 * minutes} for kills, minutes in games)))
+    rows = players(spark, *({"player_kills": kills, "game_length": 60 * minutes} for kills, minutes in games))
+    table = built(spark, rows)
     assert column(table, "player_kills") == pytest.approx([1, 2, 3, 4, 96.16])
     assert column(table, "kills_per_min")[-1] == pytest.approx(1.925333)
     assert column(table, "kda")[-1] == pytest.approx(97.16)
 
 
 def test_no_death_counts_as_one(spark):
-    rows = players(spark, *({"player_kills": 3, "player_assists": 4, "player_deaths": deaths} for deaths in (0, 2, None)))
+    rows = players(spark, *({"player_kills": 3, "player_assists": 4, "player_deaths": n} for n in (0, 2, None)))
     assert column(features.with_derived_stats(rows, {}), "kda") == [7, 3.5, None]
 
 
@@ -55,11 +56,15 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
 
 
 @pytest.mark.parametrize(
-    "kills", [[0, 1, 5, 10, 19, 20], [4, 4], [-(2**63), -1, 0, 2**63 - 1], [None]], ids=["edges", "constant", "huge", "null"]
+    "kills",
+    [[0, 1, 5, 10, 19, 20], [4, 4], [-(2**63), -1, 0, 2**63 - 1], [None]],
+    ids=["edges", "constant", "huge", "null"],
 )
 def test_histogram_edges_are_exact(spark, tmp_path, kills):
-    data_dir = write_tables(tmp_path, player_games=arrow_table(PLAYER_GAMES, player_rows(*({"player_kills": k} for k in kills))))
-    assert_same_rows(exploration.histogram_by_outcome(spark, data_dir), run_sql(data_dir, exploration_sql.HISTOGRAM_BY_OUTCOME))
+    rows = player_rows(*({"player_kills": count} for count in kills))
+    data_dir = write_tables(tmp_path, player_games=arrow_table(PLAYER_GAMES, rows))
+    expected = run_sql(data_dir, exploration_sql.HISTOGRAM_BY_OUTCOME)
+    assert_same_rows(exploration.histogram_by_outcome(spark, data_dir), expected)
 
 
 def test_correlation_is_pairwise_and_null_for_constants(spark):
@@ -95,9 +100,12 @@ def test_previews_hold_the_three_lowest_keys(spark, messy_dir, tmp_path):
 
 
 def test_tables_from_other_tools_get_the_declared_types(spark, tmp_path):
-    rows = player_rows({"win": True, "level": 7.0, "player_id": "8.0"}, {"win": False, "level": np.nan, "player_id": "?"})
+    rows = player_rows(
+        {"win": True, "level": 7.0, "player_id": "8.0"}, {"win": False, "level": np.nan, "player_id": "?"}
+    )
     data_dir = write_tables(tmp_path, player_games=pa.Table.from_pylist(rows))
-    assert tuples(read_table(spark, data_dir, PLAYER_GAMES), "win", "level", "player_id") == [(0, None, None), (1, 7, 8)]
+    typed = read_table(spark, data_dir, PLAYER_GAMES)
+    assert tuples(typed, "win", "level", "player_id") == [(0, None, None), (1, 7, 8)]
 
 
 def test_missing_tables_and_columns_are_named(spark, tmp_path):

@@ -16,7 +16,7 @@ from rolescout.operators.bounded import local_table
 from rolescout.schema import FEATURES
 from rolescout.sources.model_tables import load_models, save_models
 from rolescout.sources.results import ResultStore
-from rolescout.training import dataset, forest, passes, studies
+from rolescout.training import dataset, forest, mllib, passes, studies
 from rolescout.training.boosted import Boosted
 from rolescout.training.dataset import Cohort, Examples, RoleRows, TrainingSet, trainable_rows
 from rolescout.training.forest import Forest
@@ -25,7 +25,7 @@ from rolescout.training.logistic import Logistic
 from rolescout.training.perceptron import Perceptron
 from rolescout.training.randomness import bootstrap_counts, scrambled, tree_keys, uniform_draws
 from rolescout.training.trials import Confusion, assess, fit_and_assess
-from tests.support import encoded
+from tests.support import encoded, tuples
 
 TOP = Cohort("Top", "train")
 SMALL_LEARNERS = [Logistic(1.0, "l1"), Forest(12, 2, 30), Boosted(0.3, 3, 20), Perceptron(hidden_layers=(20, 10))]
@@ -65,7 +65,8 @@ def top(data) -> Examples:
     """All training rows of Top, with their slots as one matrix."""
     parts = data.examples([TOP]).values().collect()
     assert len(parts) > 2
-    return Examples(*(np.concatenate(arrays) for arrays in zip(*((p.slots.dense(), p.wins, p.keys) for p in parts), strict=True)))
+    arrays = [(part.slots.dense(), part.wins, part.keys) for part in parts]
+    return Examples(*map(np.concatenate, zip(*arrays, strict=True)))
 
 
 def sigmoid(log_odds):
@@ -96,7 +97,16 @@ def test_ridge_logistic_equals_mllib(spark, data, top):
     rows = local_table(spark, zip(top.slots, top.wins.astype(float), strict=True), "values array<double>, label double")
     solver = LogisticRegression(regParam=1 / (0.1 * len(top.wins)), standardization=False, tol=1e-12, maxIter=200)
     expected = solver.fit(rows.withColumn("features", array_to_vector("values")).coalesce(1))
-    np.testing.assert_allclose([model.intercept, *model.weights], [expected.intercept, *expected.coefficients], atol=1e-4)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-4)
+    np.testing.assert_allclose(model.weights, expected.coefficients, atol=1e-4)
+
+
+def test_a_search_scores_its_folds_as_mllib_does(source):
+    mid = trainable_rows(source.rows, ["Mid"])
+    own = studies.grid_search(mid, {0: Logistic(0.1, "l2"), 1: Logistic(0.0001, "l1")}).results.where("is_best").first()
+    solver = LogisticRegression(regParam=1 / (0.1 * mid.sizes["Mid"] * 2 / 3), standardization=False)
+    scores = [f1 for _, f1 in tuples(mllib.cross_validate(mid, [solver]), "fold", "f1")]
+    assert [own.f1_fold0, own.f1_fold1, own.f1_fold2] == pytest.approx(scores)
 
 
 def test_lasso_logistic_meets_the_conditions_of_a_minimum(data, top):
@@ -128,7 +138,8 @@ def test_boosted_leaves_and_last_splits_follow_all_earlier_trees(data, top, lear
                 assert trees.value[node] == pytest.approx(learner.learning_rate * step, abs=1e-5)
                 log_odds[rows] += trees.value[node]
             elif trees.depth[node] == learner.max_depth - 1:
-                lefts = np.array([reached[trees.left[node]], *possible_sides(top.slots, rows, range(top.slots.shape[1]))])
+                options = possible_sides(top.slots, rows, range(top.slots.shape[1]))
+                lefts = np.array([reached[trees.left[node]], *options])
                 sides = np.array([lefts, rows & ~lefts])
                 gains = ((sides @ gradient) ** 2 / (sides @ curvature + 1)).sum(axis=0)
                 assert gains[0] == pytest.approx(gains[(sides @ curvature).min(axis=0) >= 1].max(), rel=1e-4)
@@ -147,7 +158,8 @@ def test_every_forest_split_is_the_best_of_its_drawn_slots(data, top):
             share = np.average(top.wins[rows], weights=counts[rows])
             assert (trees.cover[node], trees.value[node]) == (counts[rows].sum(), pytest.approx(share))
             options = possible_sides(top.slots, rows, np.flatnonzero(draws[node_keys[node] % len(draws)]))
-            assert trees.is_split[node] == bool(options and 0 < share < 1 and trees.cover[node] >= 5 and trees.depth[node] < 7)
+            may_split = 0 < share < 1 and trees.cover[node] >= 5 and trees.depth[node] < 7
+            assert trees.is_split[node] == bool(options and may_split)
             if trees.is_split[node]:
                 lefts = np.array([reached[trees.left[node]], *options])
                 sides = np.array([lefts, rows & ~lefts])
@@ -165,7 +177,10 @@ def test_the_leaf_share_bounds_a_forest(data):
 
 @pytest.mark.parametrize(
     "candidates",
-    [[Forest(9, 2, 30), Forest(4, 2, 10), Forest(9, 40, 30), Forest(4, 40, 30)], [Boosted(num_trees=12), Boosted(num_trees=5)]],
+    [
+        [Forest(9, 2, 30), Forest(4, 2, 10), Forest(9, 40, 30), Forest(4, 40, 30)],
+        [Boosted(num_trees=12), Boosted(num_trees=5)],
+    ],
     ids=["forest", "boosted"],
 )
 def test_a_covering_model_predicts_what_each_candidate_would(data, games, candidates):
@@ -226,7 +241,8 @@ def test_models_depend_on_neither_partitioning_nor_held_out_rows(source, games,
     monkeypatch.setattr(dataset, "MAX_ROWS_PER_TASK", 350)
     is_train = F.col("row_id") < 1800
     spoiled = {"level": 10**6, "champion_name": "unseen", "win": 1}
-    rows = source.rows.withColumns({name: F.when(is_train, F.col(name)).otherwise(value) for name, value in spoiled.items()})
+    changes = {name: F.when(is_train, F.col(name)).otherwise(value) for name, value in spoiled.items()}
+    rows = source.rows.withColumns(changes)
     with TrainingSet(source._replace(rows=rows.repartition(5)), {"train": is_train}) as other:
         assert other.blocks.getNumPartitions() == 7
         assert_same_predictions(games, fitted(other, *SMALL_LEARNERS[:3]), findings)
@@ -242,6 +258,18 @@ def test_saved_models_load_unchanged_and_can_be_explained(spark, source, games,
         np.testing.assert_allclose(explained.pop("model_output"), explained.sum(axis=1), atol=1e-9)
 
 
+def test_large_partitions_are_cut_into_blocks_without_losing_rows(spark, monkeypatch):
+    monkeypatch.setattr(dataset, "MIN_ROWS_PER_TASK", 10**6)
+    row_id = F.col("row_id")
+    columns = {"role": F.when(row_id < 50, "Mid").otherwise("Top"), "win": row_id % 2, "champion_name": F.lit("a")}
+    rows = spark.range(150_000).toDF("row_id").withColumns(columns | dict.fromkeys(FEATURES, row_id))
+    with TrainingSet(trainable_rows(rows), {"train": row_id % 3 == 0}) as large:
+        blocks = large.blocks.collect()
+    assert max(len(block.wins) for block in blocks) == dataset.ROWS_PER_BLOCK
+    assert sorted(np.concatenate([block.features[:, 0] for block in blocks])) == list(range(150_000))
+    assert all((block.subsets["train"] == (block.features[:, 0] % 3 == 0)).all() for block in blocks)
+
+
 def test_an_unbounded_vocabulary_is_refused(source, monkeypatch):
     monkeypatch.setattr(dataset, "MAX_CHAMPIONS", 4)
     with pytest.raises(TooLargeError, match="distinct champions"):
@@ -250,7 +278,12 @@ def test_an_unbounded_vocabulary_is_refused(source, monkeypatch):
 
 @pytest.mark.parametrize(
     ("learner", "change"),
-    [(Logistic(), {"penalty": "none"}), (Forest(), {"min_split": 1}), (Boosted(), {"max_depth": 30}), (Perceptron(), {"alpha": -1})],
+    [
+        (Logistic(), {"penalty": "none"}),
+        (Forest(), {"min_split": 1}),
+        (Boosted(), {"max_depth": 30}),
+        (Perceptron(), {"alpha": -1}),
+    ],
 )
 def test_settings_that_cannot_be_honoured_are_refused(learner, change):
     with pytest.raises(ValueError, match="needs"):

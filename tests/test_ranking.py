@@ -11,11 +11,17 @@ from rolescout.schema import GAME_EVENTS, PLAYER_GAMES
 from rolescout.sources.results import ResultStore
 from tests.support import arrow_table, assert_same_rows, player_rows, run_sql, tuples, write_tables
 
-GAMES = {"A": [("Top", 1), ("Top", 1), ("Mid", 0)], "B": [("Top", 0), ("Mid", 1)], "C": [("Top", 0), ("Top", 1)], "D": [("Mid", 1)]}
+GAMES = {
+    "A": [("Top", 1), ("Top", 1), ("Mid", 0)],
+    "B": [("Top", 0), ("Mid", 1)],
+    "C": [("Top", 0), ("Top", 1)],
+    "D": [("Mid", 1)],
+}
 
 # Made up for the test: names that CSV readers and writers tend to change.
-AWKWARD_NAMES = ["", " ", " pad ", "NA", "null", "0042", 'a "b", c', '"', '""', "\\", 'x\\"', "#tag", "é", "é", "𝕏"]
-AWKWARD_NAMES += ["two\nlines", "dos\r\nline", "bare\rreturn", "\ttab", "﻿mark", "nul\0", "￿", "long" * 5000]
+AWKWARD_NAMES = ["", " ", " pad ", "NA", "null", "0042", 'a "b", c', '"', '""', "\\", 'x\\"', "#tag"]
+AWKWARD_NAMES += ["é", "e\u0301", "𝕏"]
+AWKWARD_NAMES += ["two\nlines", "dos\r\nline", "bare\rreturn", "\ttab", "\ufeffmark", "nul\0", "\uffff", "long" * 5000]
 
 
 def players_dir(folder, rows):
@@ -45,11 +51,13 @@ def test_shortlists_are_stored_with_the_leaderboard(spark, small_dir, tmp_path):
 
 def test_crowded_names_get_the_same_median_without_the_buffer(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_BUFFERED_SCORES", 30)
-    assert_same_rows(jobs.leaderboard_by_given_score(spark, messy_dir), run_sql(messy_dir, ranking_sql.LEADERBOARD_BY_KDA))
+    board = jobs.leaderboard_by_given_score(spark, messy_dir)
+    assert_same_rows(board, run_sql(messy_dir, ranking_sql.LEADERBOARD_BY_KDA))
 
 
 def test_any_numeric_column_can_be_the_score(spark, tmp_path):
-    rows = player_rows(*({"player_name": name, "performance_percentile": score} for name, score in [("A", 0.1), ("B", 0.9)]))
+    scores = {"A": 0.1, "B": 0.9}
+    rows = player_rows(*({"player_name": name, "performance_percentile": score} for name, score in scores.items()))
     data_dir = write_tables(tmp_path, player_games=pa.Table.from_pylist(rows))
     given = jobs.leaderboard_by_given_score(spark, data_dir, "performance_percentile", min_games=1)
     assert tuples(given, "place", "player_name", "mean_score") == [(1, "B", 0.9), (2, "A", 0.1)]

@@ -66,7 +66,8 @@ def test_a_repeated_batch_scores_no_row_twice(spark, tiny_dir, tmp_path):
 def test_late_events_correct_rows_and_early_ones_wait_for_them(spark, tmp_path):
     def step(players: list[dict], killers: list[int | None]) -> list[tuple]:
         arrive(tmp_path / "in", PLAYER_GAMES, player_rows(*({"game_id": 1, **row} for row in players)))
-        arrive(tmp_path / "in", GAME_EVENTS, [{"game_id": 1, "event_type": "drake_kill", "killer_id": k} for k in killers])
+        events = [{"game_id": 1, "event_type": "drake_kill", "killer_id": killer} for killer in killers]
+        arrive(tmp_path / "in", GAME_EVENTS, events)
         feature = jobs.stream_dragon_feature(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return tuples(feature, "row_id", "player_dragon_kills")
 
@@ -78,7 +79,8 @@ def test_late_events_correct_rows_and_early_ones_wait_for_them(spark, tmp_path):
 def test_a_folder_is_published_when_complete_and_replaced_when_its_sources_change(spark, tmp_path):
     def step(files: dict[str, bytes]) -> tuple[list[str], list[int]]:
         if files:
-            arrive(tmp_path / "in", MATCH_FILES, [{"file_path": f"x/{name}", "file_bytes": files[name]} for name in files])
+            rows = [{"file_path": f"x/{name}", "file_bytes": content} for name, content in files.items()]
+            arrive(tmp_path / "in", MATCH_FILES, rows)
         manifest = jobs.stream_match_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         records = DeliveryLog(ResultStore(spark, str(tmp_path / "out"))).records(PLAYER_GAMES)
         return [place for (place,) in tuples(manifest, "found_in")], [game for (game,) in tuples(records, "game_id")]

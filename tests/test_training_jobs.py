@@ -12,9 +12,7 @@ from rolescout.schema import FAMILIES, PLAYER_GAMES, ROLES
 from rolescout.sources.model_tables import load_best_models, load_models
 from rolescout.sources.results import ResultStore
 from rolescout.training import grids
-from tests.support import arrow_table, assert_same_rows, encoded, player_rows, run_sql, write_tables
-
-CHEAPEST = {"logistic": [2, 3], "forest": [6, 9], "boosted": [18, 36], "perceptron": [0, 1]}
+from tests.support import CHEAPEST, arrow_table, assert_same_rows, encoded, player_rows, run_sql, write_tables
 
 
 def f1(wins, predictions) -> float:
@@ -51,7 +49,8 @@ def test_logistic_probabilities_are_those_of_the_minimum(spark, small_dir, slots
             chance = 1 / (1 + np.exp(-inputs @ weights))
             hessian = 0.1 * inputs.T * (chance * (1 - chance)) @ inputs + np.diag(penalised)
             weights -= np.linalg.solve(hessian, 0.1 * (chance - wins) @ inputs + penalised * weights)
-        np.testing.assert_allclose(found["probability"], 1 / (1 + np.exp(-weights[0] - slots[role] @ weights[1:])), rtol=1e-3)
+        log_odds = weights[0] + slots[role] @ weights[1:]
+        np.testing.assert_allclose(found["probability"], 1 / (1 + np.exp(-log_odds)), rtol=1e-3)
         assert found["is_train"].tolist() == slots[role].index.get_level_values("is_train").tolist()
 
 
@@ -78,7 +77,7 @@ def test_fitted_models_predict_held_out_games(spark, small_dir, features, tmp_pa
 
 
 def test_grid_numbers_and_the_quick_search():
-    assert {family: len(grid) for family, grid in grids.GRIDS.items()} == dict(zip(FAMILIES, [8, 18, 54, 4], strict=True))
+    assert [len(grids.GRIDS[family]) for family in FAMILIES] == [8, 18, 54, 4]
     quick = pd.DataFrame(learner.settings() for learner in grids.search_space(grids.QUICK_SEARCH)["boosted"].values())
     assert (quick.nunique() == 2).all()
     for numbers in ([3], [0, 54]):
@@ -103,7 +102,8 @@ def test_search_marks_and_refits_the_best_candidate(spark, small_dir, features,
 def test_shuffled_labels_leave_every_family_at_chance(spark, small_dir, tmp_path):
     players = pq.read_table(f"{small_dir}/player_games.parquet")
     labels = players["win"].take(np.random.default_rng(0).permutation(players.num_rows))
-    data_dir = write_tables(tmp_path / "in", small_dir, player_games=players.drop_columns("win").append_column("win", labels))
+    shuffled = players.drop_columns("win").append_column("win", labels)
+    data_dir = write_tables(tmp_path / "in", small_dir, player_games=shuffled)
     results = training.train_role_models(spark, data_dir, str(tmp_path / "out"), CHEAPEST, choose_by="cv_f1").toPandas()
     assert results.groupby("family")["accuracy"].mean().between(0.45, 0.55).all()
 
@@ -124,12 +124,14 @@ def test_forests_overfit_and_all_families_generalise(spark, small_dir, features)
     assert (gaps[["val_f1", "test_f1"]] > 0.8).all(axis=None)
     assert (gaps.query("family == 'forest'")["train_gap"] > 0).all()
     np.testing.assert_allclose(gaps["train_gap"] + gaps["test_gap"], gaps["train_f1"] - gaps["test_f1"])
-    assert (gaps["n_test"].sum(), gaps["n_train"].sum()) == (4 * features["is_test"].sum(), 4 * (~features["is_test"]).sum())
+    assert gaps["n_test"].sum() == 4 * features["is_test"].sum()
+    assert gaps["n_train"].sum() == 4 * (~features["is_test"]).sum()
 
 
 def test_learning_curves(spark, small_dir, tmp_path):
     curves = training.learning_curves(spark, small_dir, str(tmp_path)).orderBy("family", "step").toPandas()
-    available = len(run_sql(small_dir, preparation_sql.STRATIFIED_FOLDS).to_pandas().query("role == 'Top' and fold > 0"))
+    folds = run_sql(small_dir, preparation_sql.STRATIFIED_FOLDS).to_pandas()
+    available = len(folds.query("role == 'Top' and fold > 0"))
     assert curves["train_size"].tolist() == [available * share // 1000 for share in (100, 325, 550, 775, 1000)] * 4
     assert (curves.query("train_size >= 700")["val_mean"] > 0.8).all()
 
@@ -145,7 +147,8 @@ def test_key_factors_add_up_and_find_the_gold_rate(spark, small_dir):
     factors = training.key_factors_by_role(spark, small_dir).orderBy("place").toPandas()
     assert len(factors) == 5 * 17
     for _, rows in factors.groupby("role"):
-        np.testing.assert_allclose(rows["base_value"] + rows["mean_attribution"].sum(), rows["mean_log_odds"], atol=1e-9)
+        explained = rows["base_value"] + rows["mean_attribution"].sum()
+        np.testing.assert_allclose(explained, rows["mean_log_odds"], atol=1e-9)
         assert rows["importance"].is_monotonic_decreasing
         assert {"gold_per_min", "champion_name"} & set(rows["feature"][:3]) == {"gold_per_min"}
 
