@@ -46,6 +46,7 @@ _OPTIONS = {
     "model_dir": (str, "folder with the <family>_models tables, if they are not in the data folder"),
     "candidates": (json.loads, 'candidate numbers to search, as JSON: [0, 1], or {"boosted": [0, 1]} for all families'),
     "choose_by": (str, "f1 to choose the family on the test rows, cv_f1 to choose it on the folds"),
+    "sample_size": (int, "rows to explain per role; by default all are"),
     "min_games": (int, "games that a player needs to be ranked"),
     "score": (str, "numeric column to rank by"),
     "role": (str, "the role to look at"),

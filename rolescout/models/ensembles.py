@@ -9,11 +9,11 @@ import pyarrow as pa
 
 from rolescout.models.base import WinModel, sigmoid
 from rolescout.models.encoder import Encoder, Slots
-from rolescout.models.tree_shapley import PathSweep
+from rolescout.models.tree_shapley import LeafPaths
 from rolescout.models.tree_tables import PatternTables, in_small_pieces
 from rolescout.models.trees import NODES_COLUMN, Trees
 
-_NODES_PER_SWEEP = 1_000
+_NODES_PER_PART = 1_000
 _ROWS_WORTH_TABLES = 1_000
 # A larger model is stored as several rows of the same role, each with some of its trees.
 NODES_PER_STORED_ROW = 50_000
@@ -42,7 +42,7 @@ class TreeEnsemble(WinModel):
     def _attribution_total(self, slots: Slots) -> np.ndarray:
         total = np.zeros((len(slots), slots.num_slots))
         tables = self._tables or (self._piece_tables if len(slots) >= _ROWS_WORTH_TABLES else None)
-        for explainer in [tables] if tables else map(PathSweep, self.trees.parts(_NODES_PER_SWEEP)):
+        for explainer in [tables] if tables else map(LeafPaths, self.trees.parts(_NODES_PER_PART)):
             total[:, explainer.trees.used_slots] += explainer.attributions(slots)
         return total
 

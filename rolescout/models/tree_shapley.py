@@ -3,10 +3,12 @@
 For a leaf and a slot on its path, let ``z`` be the share of cover that passes the slot's splits and
 ``o`` be 1 if the row passes them, else 0. The leaf gives the slot ``value * (o - z)`` times the integral
 over t in [0, 1] of the product of ``z * (1 - t) + o * t`` over the path's other slots. The integrand is a
-polynomial, so a few Gauss-Legendre points give it exactly, and paths share their products: one sweep
-down the trees and one back up explain a whole batch of rows.
+polynomial, so a few Gauss-Legendre points give it exactly, and its logarithm is linear in the flags
+``o``, so matrix products explain a whole batch of rows.
 """
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,94 +16,100 @@ import numpy as np
 from rolescout.models.encoder import Slots
 from rolescout.models.trees import Trees
 
-_VALUES_PER_CHUNK = 500_000
+# Small enough for the work arrays to stay in the processor's cache.
+_LEAVES_PER_GROUP = 16
+_ROWS_PER_CHUNK = 128
 
 
-class _Level(NamedTuple):
-    """The nodes of one depth: first the left children of ``splits``, then the right ones."""
+class _LeafGroup(NamedTuple):
+    """Leaves with equally many slots on their paths.
 
-    splits: np.ndarray
-    parents: np.ndarray
-    nodes: np.ndarray
-    earlier: np.ndarray
-    factors: np.ndarray
-    credits: np.ndarray
+    ``checks`` has, per leaf, the node behind each slot's last split, and then a root, whose flag is
+    always 1. ``log_terms`` turns flags into logarithms of the product, ``credit_terms`` the product into
+    credits, and ``posting`` adds those up into the rows of ``accounts``.
+    """
 
+    checks: np.ndarray
+    log_terms: np.ndarray
+    credit_terms: np.ndarray
+    posting: np.ndarray
+    accounts: np.ndarray
 
-class PathSweep:
-    """Explains trees of any depth, at a cost per row of their nodes times half their depth."""
 
-    def __init__(self, trees: Trees):
+class LeafPaths:
+    """Explains trees of any depth, at a cost per row of their leaves times their depth.
+
+    ``account`` says for each split where its credit is added up; by default with its slot.
+    """
+
+    def __init__(self, trees: Trees, account: np.ndarray | None = None):
         self.trees = trees
-        layouts, longest_path = [], 1
-        share = np.ones(len(trees.tree))
-        nodes = trees.roots
-        # Per node and slot, the latest node on its path that was entered through a split on the slot.
+        self._levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._share = np.ones(len(trees.tree))
+        self._account = np.zeros(len(trees.tree), np.intp)
+
+        # Per node and slot, the latest node on its path that lies behind a split on the slot.
         # Node 0 stands for none: it is a root, which every row reaches and which has all the cover.
-        latest = np.zeros((len(nodes), len(trees.used_slots)), np.intp)
-        while len(parents := np.flatnonzero(trees.is_split[nodes])):
-            splits = nodes[parents]
-            nodes = np.concatenate([trees.left[splits], trees.right[splits]])
-            latest, entry = latest[np.tile(parents, 2)], (np.arange(len(nodes)), np.tile(trees.column[splits], 2))
-            earlier = latest[entry]
-            latest[entry] = nodes
-            share[nodes] = share[earlier] * trees.cover[nodes] / np.tile(trees.cover[splits], 2)
-            longest_path = max(longest_path, np.count_nonzero(latest, axis=1).max())
-            layouts.append((splits, parents, nodes, earlier))
-
-        self._points = (longest_path + 1) // 2
-        self._levels = [
-            _Level(splits, parents, nodes, earlier, *self._coefficients(share[nodes], share[earlier]))
-            for splits, parents, nodes, earlier in layouts
-        ]
-
-    def _coefficients(self, share: np.ndarray, earlier_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How entering a node changes its path's product, and its slot's credit, at each quadrature point.
-
-        A row has missed an earlier split on the slot, misses this one or passes both. The results are
-        coefficients of the three flags 1, "passed the earlier splits" and "passed this one too".
-        """
-        points, weights = np.polynomial.legendre.leggauss(self._points)
-        t, z, earlier_z = (points + 1) / 2, share[:, None], earlier_share[:, None]
-        replaced, passing = earlier_z * (1 - t) + t, z * (1 - t) + t
-        withdrawn = (1 - earlier_z) / replaced
-        factors = np.stack(np.broadcast_arrays(z / earlier_z, z * (1 - t) / replaced, passing / replaced), axis=2)
-        credits = np.stack([-1 / (1 - t) - withdrawn, (1 - z) / passing - withdrawn], axis=1) * weights / 2
-        return np.diff(factors, axis=2, prepend=0), np.diff(credits, axis=1, prepend=0)
-
-    def split_credits(self, goes_right: np.ndarray) -> np.ndarray:
-        """What each split adds to its slot's Shapley value, given the decisions; both are nodes by rows."""
-        num_rows = goes_right.shape[1]
-        passed = np.ones(goes_right.shape, bool)
-        product = np.ones((len(self.trees), self._points, num_rows))
-        sweep = []
-        for level in self._levels:
-            flags = np.ones((len(level.nodes), 3, num_rows))
-            flags[:, 1] = before = passed[level.earlier]
-            decisions = goes_right[level.splits]
-            flags[:, 2] = passed[level.nodes] = before & np.concatenate([~decisions, decisions])
-            above, product = product[level.parents], level.factors @ flags
-            product.reshape(2, *above.shape)[...] *= above
-            sweep.append((level, flags, product))
-
-        credit = np.zeros(goes_right.shape)
-        inner, from_below = [], 0.0
-        for level, flags, totals in reversed(sweep):
-            totals *= self.trees.value[level.nodes, None, None]
-            totals[inner] = from_below
-            gains = np.einsum("nfr,nfr->nr", level.credits @ totals, flags[:, 1:])
-            credit[level.splits] = np.add(*np.split(gains, 2))
-            inner, from_below = level.parents, np.add(*np.split(totals, 2))
-        return credit
+        latest = np.zeros((len(trees.tree), len(trees.used_slots)), np.int32)
+        nodes = trees.roots
+        while len(splits := nodes[trees.is_split[nodes]]):
+            nodes, parents = np.concatenate([trees.left[splits], trees.right[splits]]), np.tile(splits, 2)
+            earlier = latest[parents, trees.column[parents]]
+            latest[nodes] = latest[parents]
+            latest[nodes, trees.column[parents]] = nodes
+            self._share[nodes] = self._share[earlier] * trees.cover[nodes] / trees.cover[parents]
+            self._account[nodes] = (trees.column if account is None else account)[parents]
+            self._levels.append((splits, nodes, earlier))
+
+        leaves = np.flatnonzero(~trees.is_split & (trees.value != 0))
+        lengths = np.count_nonzero(latest[leaves], axis=1)
+        self._groups: list[_LeafGroup] = []
+        for length in np.unique(lengths[lengths > 0]):
+            alike = leaves[lengths == length]
+            paths = latest[alike]
+            self._groups += self._grouped(paths[paths > 0].reshape(-1, length), trees.value[alike])
+
+    def _grouped(self, checks: np.ndarray, values: np.ndarray) -> Iterator[_LeafGroup]:
+        def with_total(terms: np.ndarray, total: np.ndarray) -> np.ndarray:
+            return np.concatenate([terms, total], axis=2)
+
+        points, weights = np.polynomial.legendre.leggauss(math.ceil(checks.shape[1] / 2))
+        t, z = (points[:, None] + 1) / 2, self._share[checks][:, None]
+        missed, passed = z * (1 - t), z * (1 - t) + t
+        log_terms = with_total(np.log(passed / missed), np.log(missed).sum(axis=2, keepdims=True))
+        # Every slot is first charged as if it were missed, and a passed one then gets the difference.
+        charge = values[:, None, None] * weights[:, None] / 2 / (1 - t)
+        credit_terms = with_total(charge / passed, charge).transpose(0, 2, 1).copy()
+
+        with_root = np.pad(checks, ((0, 0), (0, 1)))
+        for first in range(0, len(checks), _LEAVES_PER_GROUP):
+            group = slice(first, first + _LEAVES_PER_GROUP)
+            accounts = np.unique(self._account[checks[group]])
+            owners = self._account[checks[group]] == accounts[:, None, None]
+            posting = with_total(owners, -1.0 * owners.any(axis=2, keepdims=True)).reshape(len(accounts), -1)
+            yield _LeafGroup(with_root[group], log_terms[group], credit_terms[group], posting, accounts)
+
+    def credits(self, goes_right: np.ndarray, num_accounts: int) -> np.ndarray:
+        """Accounts by rows, from each split's decision as nodes by rows."""
+        passes = np.ones(goes_right.shape, bool)
+        for splits, nodes, earlier in self._levels:
+            decisions = goes_right[splits]
+            passes[nodes] = passes[earlier] & np.concatenate([~decisions, decisions])
+
+        totals = np.zeros((num_accounts, goes_right.shape[1]))
+        for group in self._groups:
+            flags = passes[group.checks].astype(np.float64)
+            flags *= group.credit_terms @ np.exp(group.log_terms @ flags)
+            totals[group.accounts] += group.posting @ flags.reshape(-1, totals.shape[1])
+        return totals
 
     def attributions(self, slots: Slots) -> np.ndarray:
         """The trees' summed Shapley values, as rows by ``used_slots``."""
         trees = self.trees
         if not self._levels:
             return np.zeros((len(slots), 0))
-        membership = (trees.slot[:, None] == trees.used_slots).astype(np.float64)
         parts = []
-        for chunk in slots.chunks(max(_VALUES_PER_CHUNK // (len(trees.tree) * self._points), 32)):
+        for chunk in slots.chunks(_ROWS_PER_CHUNK):
             goes_right = chunk.columns(trees.used_slots)[trees.column] > trees.threshold[:, None]
-            parts.append(self.split_credits(goes_right).T @ membership)
+            parts.append(self.credits(goes_right, len(trees.used_slots)).T)
         return np.concatenate(parts)

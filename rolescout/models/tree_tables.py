@@ -9,14 +9,13 @@ from functools import cached_property
 import numpy as np
 
 from rolescout.models.encoder import Slots
-from rolescout.models.tree_shapley import PathSweep
+from rolescout.models.tree_shapley import LeafPaths
 from rolescout.models.trees import LEAF, Trees
 
 MAX_SPLITS = 8
 
 _MAX_TABLE_VALUES = 10_000_000
 _MAX_NODES_TO_CUT = 10_000
-_NODES_PER_SWEEP = 300
 
 
 class PatternTables:
@@ -64,14 +63,11 @@ class PatternTables:
 
     @cached_property
     def _credits(self) -> np.ndarray:
-        parts = self.trees.parts(_NODES_PER_SWEEP)
-        decisions = np.split(self._goes_right, np.cumsum([len(part.tree) for part in parts[:-1]]))
-        swept = [PathSweep(part).split_credits(own) for part, own in zip(parts, decisions, strict=True)]
-        by_node = np.concatenate(swept)
-        credits = np.zeros((len(self.trees), by_node.shape[1], len(self.trees.used_slots)))
-        for owner, node in zip(self._owner, self._splits, strict=True):
-            credits[owner, :, self.trees.column[node]] += by_node[node]
-        return credits
+        trees, num_slots = self.trees, len(self.trees.used_slots)
+        account = trees.column.copy()
+        account[self._splits] += self._owner * num_slots
+        credits = LeafPaths(trees, account).credits(self._goes_right, len(trees) * num_slots)
+        return credits.reshape(len(trees), num_slots, -1).transpose(0, 2, 1).copy()
 
     def _look_up(self, tables: np.ndarray, slots: Slots) -> np.ndarray:
         parts = []

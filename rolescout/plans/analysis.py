@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,23 +45,30 @@ MAIN_RESULTS = (
 _SETTINGS = "run_settings"
 
 
+class _Effort(NamedTuple):
+    space: Mapping[str, grids.Candidates]
+    sample_size: int | None
+
+
 def full_analysis(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     candidates: Mapping[str, Iterable[int]] | None = None,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Explore the data, build features, tune, diagnose and explain the role models, and rank the players.
 
     ``data_dir`` holds the three match tables, or their CSV files, loose or zipped. Every result is a
     table under ``output_dir``; the main ones are listed in the returned table with their row counts.
     A second run on the same folders builds only the tables that the first did not finish.
+    ``candidates`` narrows the searches, and ``sample_size`` explains that many rows per role in place of all.
     """
-    store, space = ResultStore(spark, output_dir), grids.search_space(candidates)
-    settings = _run_settings(store, data_dir, space)
+    store, effort = ResultStore(spark, output_dir), _Effort(grids.search_space(candidates), sample_size)
+    settings = _run_settings(store, data_dir, effort)
     tables = _match_tables(store, data_dir)
     store.ensure(_SETTINGS, lambda: settings)
-    concurrently(spark, [partial(_explore, store, tables), partial(_model_and_rank, store, tables, space)])
+    concurrently(spark, [partial(_explore, store, tables), partial(_model_and_rank, store, tables, effort)])
 
     row_count = F.count("*").alias("row_count")
     counts = [store.read(name).select(F.lit(name).alias("output_name"), row_count) for name in MAIN_RESULTS]
@@ -72,10 +80,11 @@ def quick_full_analysis(spark: SparkSession, data_dir: str, output_dir: str | No
     return full_analysis(spark, data_dir, output_dir, grids.QUICK_SEARCH)
 
 
-def _run_settings(store: ResultStore, data_dir: str, space: Mapping[str, grids.Candidates]) -> DataFrame:
-    """What this run is made from. Tables made from another input or other candidates are not resumed."""
+def _run_settings(store: ResultStore, data_dir: str, effort: _Effort) -> DataFrame:
+    """What this run is made from. Tables made from another input or with other settings are not resumed."""
     source = FileSystem(store.spark, data_dir).absolute(data_dir)
-    wanted = json.dumps({"input": source, "candidates": {family: list(numbered) for family, numbered in space.items()}})
+    numbers = {family: list(numbered) for family, numbered in effort.space.items()}
+    wanted = json.dumps({"input": source, "candidates": numbers, "sample_size": effort.sample_size})
     if store.has(_SETTINGS) and (recorded := store.read(_SETTINGS).first().settings) != wanted:
         raise InvalidInputError(f"{store.root} holds a run with other settings: {recorded}")
     return local_table(store.spark, [(wanted,)], "settings string")
@@ -117,20 +126,21 @@ def _explore(store: ResultStore, tables: MatchTables) -> None:
     _ensure_all(store, checks | {name: build for name, build in charts.items() if name in MAIN_RESULTS})
 
 
-def _model_and_rank(store: ResultStore, tables: MatchTables, space: Mapping[str, grids.Candidates]) -> None:
+def _model_and_rank(store: ResultStore, tables: MatchTables, effort: _Effort) -> None:
     if not store.has(FEATURE_TABLE):
         caps = features.cap_values(store.ensure("outlier_caps", partial(features.outlier_caps, tables.player_games)))
         store_features(store, derive_features(tables.player_games, tables.game_events, caps))
-    stages = [partial(_train_and_explain, store, space), partial(_draw_curves, store), partial(_rank, store)]
+    stages = [partial(_train_and_explain, store, effort), partial(_draw_curves, store), partial(_rank, store)]
     concurrently(store.spark, stages)
 
 
-def _train_and_explain(store: ResultStore, space: Mapping[str, grids.Candidates]) -> None:
+def _train_and_explain(store: ResultStore, effort: _Effort) -> None:
     rows = stored_features(store, *ROLES)
     if not store.has("train_role_models"):
-        training.store_best_models(store, trainable_rows(rows), space)
+        training.store_best_models(store, trainable_rows(rows), effort.space)
     if not store.has("top_features"):
-        importance = explanation.store_explanations(store, rows, load_best_models(store.spark, store.root))
+        models = load_best_models(store.spark, store.root)
+        importance = explanation.store_explanations(store, rows, models, effort.sample_size)
         store.write("top_features", importance.where("is_top").drop("is_top"))
 
 

@@ -12,7 +12,7 @@ import pytest
 from rolescout.models import BoostedModel, Encoder, ForestModel, LogisticModel, PerceptronModel, Slots
 from rolescout.models.trees import Trees
 from rolescout.operators import attribution
-from rolescout.plans import explanation, features_sql, scoring_sql
+from rolescout.plans import explanation, features_sql, preparation, scoring_sql
 from rolescout.plans.features import read_features
 from rolescout.schema import FEATURES
 from rolescout.sources.model_tables import load_families, load_models
@@ -241,6 +241,12 @@ def test_best_models_are_explained_and_stored(spark, messy_dir, families, rows_b
     assert waterfall["row_id"].isin(rows_by_role["Mid"]["row_id"]).all()
 
 
+def test_explanations_can_be_limited_to_the_sample(spark, tiny_dir, tmp_path):
+    explanation.explain_best_models(spark, tiny_dir, str(tmp_path), sample_size=7)
+    explained = ResultStore(spark, str(tmp_path)).read("attribution_summary").where("place = 1")
+    assert tuples(explained, "row_id") == tuples(preparation.sample_per_role(spark, tiny_dir, size=7), "row_id")
+
+
 def test_linear_attributions_agree_in_the_jvm_and_in_batches(spark, tiny_dir, families):
     arguments = read_features(spark, tiny_dir), families["logistic"], ["row_id", *FEATURES[:1]]
     assert_same_rows(attribution.linear_attributions(*arguments), attribution.feature_attributions(*arguments))
