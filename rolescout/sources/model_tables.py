@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from rolescout.cluster import concurrently
 from rolescout.errors import InvalidInputError, MissingInputError, TooLargeError
@@ -73,13 +73,20 @@ def save_models(store: ResultStore, models: RoleModels, families: Iterable[str]
 
 
 def model_table(spark: SparkSession, models: RoleModels, family: str) -> DataFrame:
-    schema = table_schema(family)
+    """The models of one family as a table. ``slot_names`` is for whoever reads it; loading does not need it."""
+    schema = table_schema(family).add("slot_names", ArrayType(StringType()))
     arrow_schema = to_arrow_schema(schema)
     parts = []
     for role, model in models.items():
         if model.family == family:
             columns, encoder = model.to_columns(), model.encoder
-            shared = {"role": role, "means": encoder.means, "scales": encoder.scales, "champions": encoder.champions}
+            shared = {
+                "role": role,
+                "means": encoder.means,
+                "scales": encoder.scales,
+                "champions": encoder.champions,
+                "slot_names": encoder.slot_names,
+            }
             num_rows = len(next(iter(columns.values())))
             parts.append(pa.table({name: [value] * num_rows for name, value in shared.items()} | columns, arrow_schema))
     return spark.createDataFrame(pa.concat_tables(parts) if parts else arrow_schema.empty_table(), schema)

@@ -17,7 +17,7 @@ from rolescout.plans.features import read_features
 from rolescout.schema import FEATURES
 from rolescout.sources.model_tables import load_families, load_models
 from rolescout.sources.results import ResultStore
-from tests.support import assert_same_rows, encoded, run_sql
+from tests.support import assert_same_rows, encoded, run_sql, tuples
 
 
 def shapley_values(num_players: int, worth: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

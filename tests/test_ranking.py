@@ -68,7 +68,8 @@ def test_any_numeric_column_can_be_the_score(spark, tmp_path):
 
 def test_export_keeps_names_and_replaces_the_earlier_one(spark, tmp_path):
     earlier = players_dir(tmp_path / "earlier", [{"role": "Mid"}] * 10)
-    data_dir = players_dir(tmp_path / "later", [{"player_name": name} for name in AWKWARD_NAMES] * 10)
+    scored_once = [{"role": None}] * 9 + [{"role": "Top"}]
+    data_dir = players_dir(tmp_path / "later", [{"player_name": name} for name in AWKWARD_NAMES] * 10 + scored_once)
     jobs.export_leaderboard_by_role(spark, earlier, str(tmp_path / "out"))
     exported = jobs.export_leaderboard_by_role(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(exported, run_sql(data_dir, ranking_sql.LEADERBOARD_OF_FIVE_ROLES))

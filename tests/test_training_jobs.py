@@ -41,8 +41,11 @@ def training_arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([np.ones(len(rows)), rows]), rows.index.get_level_values("win").to_numpy()
 
 
-def test_logistic_probabilities_are_those_of_the_minimum(spark, small_dir, slots):
-    for role, found in training.fit_logistic(spark, small_dir).orderBy("row_id").toPandas().groupby("role"):
+def test_logistic_probabilities_are_those_of_the_minimum(spark, small_dir, slots, tmp_path):
+    scored = training.fit_logistic(spark, small_dir, str(tmp_path)).orderBy("row_id").toPandas()
+    saved_names = pq.read_table(tmp_path / "logistic_models").to_pandas().set_index("role")["slot_names"]
+    for role, found in scored.groupby("role"):
+        assert list(saved_names[role]) == list(slots[role].columns.get_level_values("feature"))
         inputs, wins = training_arrays(slots[role])
         weights, penalised = np.zeros(inputs.shape[1]), np.arange(inputs.shape[1]) > 0
         for _ in range(20):
