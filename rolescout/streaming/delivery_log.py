@@ -28,7 +28,7 @@ class DeliveryLog:
         self._store = store
         self._chunks = store.folder("unpacked")
         self._records = {table.name: store.folder(f"records/{table.name}") for table in MATCH_TABLES}
-        self._manifest = KeyedTable(store.spark, store.path("manifest"), _MANIFEST_SCHEMA, ["folder", "file_name"])
+        self._manifest = KeyedTable(store.folder("manifest"), _MANIFEST_SCHEMA, ["folder", "file_name"])
 
     def follow(self, files: DataFrame) -> LiveView:
         return LiveView(checkpointed_writer(files, self._store, "match_files").foreachBatch(self._load), self.manifest)

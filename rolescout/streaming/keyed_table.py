@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +18,20 @@ class KeyedTable:
     """One row per key, kept as the latest snapshot plus the changes of the batches since.
 
     Each part is named after its batch, so a batch that runs again after a failure replaces its own part.
+    Parts are sorted by ``cluster_by``, so that a condition on that column skips most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_every: int = 16
+        self,
+        store: ResultStore,
+        schema: StructType | str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
+        compact_every: int = 16,
     ):
-        self._store = ResultStore(spark, path)
+        self._store = store
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys, self._compact_every = list(keys), compact_every
+        self._keys, self._cluster_by, self._compact_every = list(keys), cluster_by, compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace the rows, of which no two share a key. Returns them as stored."""
@@ -42,12 +48,19 @@ class KeyedTable:
             if previous and name < previous[0]:
                 self._store.discard_own(name)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; ``matching`` keeps rows with given column values."""
+    def read(
+        self, before: int | None = None, where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table now, or as it was before a batch.
+
+        ``where`` and ``matching``, a table of wanted values, select rows by columns that no upsert changes.
+        """
         parts = self._parts(before)
         if not parts:
             return local_table(self._store.spark, [], self._schema)
         rows = self._store.read(*parts)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = join_totals(rows, matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
@@ -57,6 +70,8 @@ class KeyedTable:
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> DataFrame:
         versioned = rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias(_VERSION))
+        if self._cluster_by:
+            versioned = versioned.sortWithinPartitions(self._cluster_by)
         return self._store.write(f"{batch_id:012d}-{kind}", versioned).drop(_VERSION)
 
     def _parts(self, before: int | None) -> list[str]:

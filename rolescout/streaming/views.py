@@ -1,9 +1,11 @@
 """The live results. Each function takes streams and returns a ``LiveView``, ready to start with any trigger."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +20,9 @@ _BOARD_SCHEMA = (
     " mean_score double, median_score double, std_score double, place long"
 )
 
+_GAME_BAND_BITS = 20
+MAX_GAME_RANGES = 32
+
 
 class LiveView(NamedTuple):
     """The stream that maintains a table, and a way to read the table as it stands."""
@@ -47,7 +52,7 @@ def outcomes_by_league(players: DataFrame, listings: DataFrame, store: ResultSto
 
 def _upserted(totals: DataFrame, store: ResultStore, name: str, keys: list[str]) -> LiveView:
     """Spark's state store keeps the running totals, and each batch writes only those that it changed."""
-    table = KeyedTable(store.spark, store.path(name), totals.schema, keys)
+    table = KeyedTable(store.folder(name), totals.schema, keys)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
@@ -61,8 +66,8 @@ def player_leaderboard(players: DataFrame, store: ResultStore, min_games: int =
     A new game shifts the percentiles of its whole role, so every player's score may change.
     """
     totals = ranking.standings(features.complete_rows(players))
-    standings = KeyedTable(store.spark, store.path("standings"), totals.schema, ["player_name", "role", "win"])
-    board = KeyedTable(store.spark, store.path("player_leaderboard"), _BOARD_SCHEMA, ["player_name"])
+    standings = KeyedTable(store.folder("standings"), totals.schema, ["player_name", "role", "win"])
+    board = KeyedTable(store.folder("player_leaderboard"), _BOARD_SCHEMA, ["player_name"])
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         standings.upsert(changed, batch_id)
@@ -85,26 +90,36 @@ def dragon_feature(players: DataFrame, events: DataFrame, store: ResultStore) ->
 
     def table(name: str, columns: list[str], keys: list[str]) -> KeyedTable:
         schema = ", ".join(f"{column} long" for column in [*columns, DRAGON_KILLS])
-        return KeyedTable(store.spark, store.path(name), schema, keys)
+        return KeyedTable(store.folder(name), schema, keys, cluster_by="game_id")
 
     counts = table("dragon_feature_counts", kill_keys, kill_keys)
     feature = table("dragon_feature", row_columns, ["row_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        added = features.objective_counts(batch)
-        earlier = counts.read(before=batch_id, matching=added.select(*kill_keys))
+        added, nearby = features.objective_counts(batch), _near_games_of(batch)
+        earlier = counts.read(batch_id, nearby, matching=added.select(*kill_keys))
         totals = added.unionByName(earlier).groupBy(*kill_keys).agg(F.sum(DRAGON_KILLS).alias(DRAGON_KILLS))
         changed = counts.upsert(totals, batch_id).select("game_id", F.col("killer_id").alias("player_id"))
 
         new_rows = batch.where(F.col("row_id").isNotNull()).select(*row_columns)
-        rows = new_rows.union(feature.read(before=batch_id, matching=changed).select(*row_columns))
+        rows = new_rows.union(feature.read(batch_id, nearby, matching=changed).select(*row_columns))
         needed = new_rows.select(*changed.columns).union(changed).toDF(*kill_keys)
-        current = counts.read(before=batch_id + 1, matching=needed)
+        current = counts.read(batch_id + 1, nearby, matching=needed)
         feature.upsert(features.with_objective_counts(rows, current), batch_id)
 
     return LiveView(checkpointed_writer(arrivals, store, "dragon_feature").foreachBatch(merge), feature.read)
 
 
+def _near_games_of(batch: DataFrame) -> Column:
+    """A few ranges of ``game_id`` that cover a batch. Parquet scans skip the history outside them."""
+    game = F.col("game_id")
+    bands = batch.where(game.isNotNull()).groupBy(F.shiftright(game, _GAME_BAND_BITS)).agg(F.min(game), F.max(game))
+    ranges = bands.take(MAX_GAME_RANGES + 1)
+    if len(ranges) > MAX_GAME_RANGES:
+        return F.lit(True)
+    return reduce(or_, (game.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def win_probability(
     players: DataFrame, dragon_counts: DataFrame, caps: features.Caps, models: RoleModels, store: ResultStore
 ) -> LiveView:

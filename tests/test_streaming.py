@@ -11,7 +11,7 @@ from rolescout.plans import exploration_sql, features_sql, ranking_sql, scoring_
 from rolescout.schema import GAME_EVENTS, MATCH_FILES, PLAYER_GAMES, Table
 from rolescout.sources.results import ResultStore
 from rolescout.sources.unpacking import NEEDED_FILES
-from rolescout.streaming import jobs
+from rolescout.streaming import jobs, views
 from rolescout.streaming.delivery_log import DeliveryLog
 from rolescout.streaming.keyed_table import KeyedTable
 from tests.support import arrow_table, assert_same_rows, player_rows, run_sql, tuples, zipped
@@ -63,7 +63,10 @@ def test_a_repeated_batch_scores_no_row_twice(spark, tiny_dir, tmp_path):
     assert_same_rows(scored, run_sql(tiny_dir, scoring_sql.BOOSTED_PROBABILITIES))
 
 
-def test_late_events_correct_rows_and_early_ones_wait_for_them(spark, tmp_path):
+@pytest.mark.parametrize("max_ranges", [32, 0], ids=["pruned", "whole_history"])
+def test_late_events_correct_rows_and_early_ones_wait_for_them(spark, tmp_path, monkeypatch, max_ranges):
+    monkeypatch.setattr(views, "MAX_GAME_RANGES", max_ranges)
+
     def step(players: list[dict], killers: list[int | None]) -> list[tuple]:
         arrive(tmp_path / "in", PLAYER_GAMES, player_rows(*({"game_id": 1, **row} for row in players)))
         events = [{"game_id": 1, "event_type": "drake_kill", "killer_id": killer} for killer in killers]
@@ -95,7 +98,7 @@ def test_a_folder_is_published_when_complete_and_replaced_when_its_sources_chang
 
 def test_a_keyed_table_compacts_without_changing_its_rows(spark, tmp_path):
     schema, expected = "name string, total long", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["name"], compact_every=2)
+    table = KeyedTable(ResultStore(spark, str(tmp_path)), schema, ["name"], compact_every=2)
     for batch_id in range(7):
         changes = {None: batch_id, f"name {batch_id % 4}": batch_id}
         earlier, expected = expected, expected | changes
