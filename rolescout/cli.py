@@ -41,6 +41,18 @@ _MODULES = (
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
+# These jobs use their output folder for models or side reports, and leave storing their result to the caller.
+_STORE_ONLY_EXTRAS = (
+    quality.table_profile,
+    ingestion.read_zipped_events,
+    training.fit_logistic,
+    training.fit_sparse_logistic,
+    training.fit_forest,
+    training.fit_boosted,
+    training.fit_perceptron,
+    training.key_factors_by_role,
+)
+
 # The job parameters that are offered as options: how to read each, and what it means.
 _OPTIONS = {
     "model_dir": (str, "folder with the <family>_models tables, if they are not in the data folder"),
@@ -87,7 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingInputError, InvalidInputError, TooLargeError) as error:
         print(f"rolescout: {error}", file=sys.stderr)
         return 2
-    if "output_dir" not in parameters:
+    if "output_dir" not in parameters or job in _STORE_ONLY_EXTRAS:
         result = ResultStore(spark, given["output_dir"]).write(given["job"], result)
     result.show(truncate=40)
     return 0

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.cluster import checkpointed, concurrently
+from rolescout.operators.bounded import collect_bounded
 from rolescout.operators.joins import join_totals
 from rolescout.schema import MATCH_TABLES, Table
 from rolescout.sources import deliveries
@@ -44,8 +45,9 @@ class DeliveryLog:
         return join_totals(log.read(*log.names()), current, current.columns, "left_semi").drop("loaded_by")
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        part, loaded_by = f"{batch_id:012d}", F.lit(batch_id).cast("long")
-        touched = self._chunks.write(part, deliveries.unpack(files)).select("folder").distinct()
+        part, this_batch = f"{batch_id:012d}", F.lit(batch_id).cast("long")
+        arrived = self._chunks.write(part, deliveries.unpack(files).withColumn("arrived_in", this_batch))
+        touched = arrived.select("folder").distinct()
         chunks = join_totals(self._chunks.read(*self._chunks.names()), touched, ["folder"], "left_semi")
 
         complete = checkpointed(deliveries.choose_sources(chunks).where("loaded"))
@@ -53,9 +55,14 @@ class DeliveryLog:
         changed = complete.join(published, list(deliveries.SOURCE_KEY), "left_anti")
         sources = checkpointed(complete.join(changed, "folder", "left_semi"))
 
+        # Naming the batches that brought these folders keeps the scan away from all other stored records.
+        loaded = deliveries.loaded_chunks(chunks, sources)
+        batches = collect_bounded(loaded.select("arrived_in").distinct(), "batches", batch_id + 1)
+        loaded = loaded.where(F.col("arrived_in").isin([number for (number,) in batches]))
+
         def store_records(table: Table) -> None:
-            records = deliveries.typed_records(deliveries.loaded_chunks(chunks, sources), table)
-            self._records[table.name].write(part, records.withColumn("loaded_by", loaded_by))
+            records = deliveries.typed_records(loaded, table)
+            self._records[table.name].write(part, records.withColumn("loaded_by", this_batch))
 
         concurrently(files.sparkSession, [partial(store_records, table) for table in MATCH_TABLES])
-        self._manifest.upsert(sources.withColumn("loaded_by", loaded_by), batch_id)
+        self._manifest.upsert(sources.withColumn("loaded_by", this_batch), batch_id)

@@ -82,4 +82,6 @@ def test_the_command_line_names_what_is_missing(spark, tiny_dir, tmp_path, capsy
 def test_the_command_line_stores_the_result_of_any_job(spark, tiny_dir, tmp_path):
     assert cli.main(["top_players", tiny_dir, str(tmp_path), "--min-games", "10"]) == 0
     assert_same_rows(pq.read_table(tmp_path / "top_players"), run_sql(tiny_dir, ranking_sql.TOP_PLAYERS))
+    assert cli.main(["table_profile", tiny_dir, str(tmp_path)]) == 0
+    assert pq.read_table(tmp_path / "table_profile").num_rows == 3
     assert all(name in cli.build_parser().format_help() for name in cli.JOBS)
