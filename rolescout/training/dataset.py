@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.cluster import concurrently, shared_folder, ship_package
-from rolescout.errors import TooLargeError
+from rolescout.errors import InvalidInputError, TooLargeError
 from rolescout.functions.columns import index_in, number_array, random_key
 from rolescout.models.encoder import Encoder, Slots, feature_matrix
 from rolescout.operators.bounded import collect_bounded
@@ -44,6 +44,8 @@ class RoleRows(NamedTuple):
 
 def trainable_rows(features: DataFrame, roles: Sequence[str] = ROLES) -> RoleRows:
     """Keep the given roles that have enough wins and losses to learn from. ``features`` should be stored."""
+    if not set(roles) <= set(ROLES):
+        raise InvalidInputError(f"Models are trained only for the roles {', '.join(ROLES)}")
     counts = in_roles(features, roles).groupBy("role").agg(F.count("*"), F.sum("win"))
     found = {
         role: size

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rolescout.errors import TooLargeError
+from rolescout.errors import InvalidInputError, TooLargeError
 from rolescout.models.trees import Trees
 from rolescout.operators.attribution import feature_attributions
 from rolescout.operators.bounded import local_table
@@ -270,6 +270,11 @@ def test_large_partitions_are_cut_into_blocks_without_losing_rows(spark, monkeyp
     assert all((block.subsets["train"] == (block.features[:, 0] % 3 == 0)).all() for block in blocks)
 
 
+def test_other_roles_are_refused(source):
+    with pytest.raises(InvalidInputError, match="only for the roles"):
+        trainable_rows(source.rows, ["ADC"])
+
+
 def test_an_unbounded_vocabulary_is_refused(source, monkeypatch):
     monkeypatch.setattr(dataset, "MAX_CHAMPIONS", 4)
     with pytest.raises(TooLargeError, match="distinct champions"):
