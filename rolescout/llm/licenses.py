@@ -42,8 +42,8 @@ def scan_licenses(
     if not (0 < threshold <= 1 and templates and all(map(_words_of, (*templates, *phrases)))):
         raise ValueError("A scan needs templates that have words, and a threshold between 0 and 1")
     worded = with_pinned(document_texts(docs), "words", _words(F.col("text")))
-    notice = F.struct("word", "label", "containment")
-    notices = matching_blocks(worded, templates, threshold).groupBy("doc_id").agg(F.collect_set(notice).alias("notices"))
+    listed = F.collect_set(F.struct("word", "label", "containment")).alias("notices")
+    notices = matching_blocks(worded, templates, threshold).groupBy("doc_id").agg(listed)
     mentioned = worded.select("doc_id", F.size("words").cast("long").alias("n_words"), _mentions(phrases))
     return mentioned.join(notices, "doc_id", "left").withColumn("notices", F.sort_array(F.nvl("notices", F.array())))
 
@@ -85,10 +85,8 @@ def _prefix_index(worded: DataFrame, templates: Sequence[Template], order: list[
     for template in templates:
         tokens = sorted(set(_words_of(template)), key=rank.get)
         needed = math.ceil(threshold * len(tokens) - 1e-9)
-        entries += [
-            {"token": token, "remaining": len(tokens) - at, "needed": needed, "label": template.label, "template": tokens}
-            for at, token in enumerate(tokens[: len(tokens) - needed + 1])
-        ]
+        entry = {"needed": needed, "label": template.label, "template": tokens}
+        entries += [entry | {"token": tokens[-rest], "remaining": rest} for rest in range(needed, len(tokens) + 1)]
     fields = "token string, remaining int, needed int, label string, template array<string>"
     index = literal_table(worded.sparkSession, entries, fields)
     is_small = sum(len(entry["template"]) for entry in entries) <= _MAX_BROADCAST_WORDS

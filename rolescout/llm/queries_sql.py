@@ -1,7 +1,8 @@
 """DuckDB SQL that states by brute force what two of the corpus jobs return."""
 
 _SHINGLES = r"""
-SELECT DISTINCT id, unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+SELECT DISTINCT id,
+       unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS shingle
 FROM (SELECT {key} AS id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
 """
 

@@ -192,6 +192,7 @@ def _with_punctuation(text: str, words: hashing.Words, first: int, end: int) ->
     """The offsets of a run of words with what trails it on its line. Whole lines take their line break along."""
     before = words.ends[first - 1] if first else 0
     after = words.starts[end] if end < len(words.starts) else len(text)
-    line_start, line_end = text.rfind("\n", before, words.starts[first]) + 1, text.find("\n", words.ends[end - 1], after)
+    line_start = text.rfind("\n", before, words.starts[first]) + 1
+    line_end = text.find("\n", words.ends[end - 1], after)
     opens_line = first == 0 or line_start > 0
     return line_start if opens_line else words.starts[first], after if line_end < 0 else line_end + opens_line

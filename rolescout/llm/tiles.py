@@ -81,7 +81,8 @@ def _summarise(threshold: float, batch: pa.RecordBatch) -> list:
     n_sets, n_copies = np.zeros((2, len(sets)), np.int64)
     for rows, similarity in _compared_tiles(batch):
         linked = similarity >= threshold
-        roots[rows], n_sets[rows], n_copies[rows] = rows[_lowest_reachable(linked)], linked.sum(1), linked @ copies[rows]
+        roots[rows] = rows[_lowest_reachable(linked)]
+        n_sets[rows], n_copies[rows] = linked.sum(1), linked @ copies[rows]
         weakest[rows] = similarity.min(1, initial=1, where=linked)
     found, ids = np.flatnonzero(n_sets), sets.field("id")
     return [ids.take(found), ids.take(roots[found]), n_sets[found], n_copies[found], weakest[found]]

@@ -67,7 +67,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         calibrates = (F.col("digest") % _CALIBRATION_FOLDS == 0).alias("calibrates")
         examples = work.table(examples.select("doc_id", "label", calibrates))
 
-        uses = texts.join(broadcast_if_few(examples), "doc_id").withColumn("term", F.explode(F.array_distinct(_terms())))
+        uses = texts.join(broadcast_if_few(examples), "doc_id")
+        uses = uses.withColumn("term", F.explode(F.array_distinct(_terms())))
         counts = lasting_table(uses.groupBy("term", "calibrates").agg(*_class_counts()))
 
         held_back = examples.where("calibrates")

@@ -15,7 +15,8 @@ from tests.support import executed_plan
 
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark):
     generator, vocabulary = random.Random(2), prose("vocabulary", 60)
-    texts = [" ".join(generator.choices(vocabulary, [1 / rank for rank in range(1, 61)], k=k)) for k in (40, 300, 400, 900)]
+    weights = [1 / rank for rank in range(1, 61)]
+    texts = [" ".join(generator.choices(vocabulary, weights, k=k)) for k in (40, 300, 400, 900)]
     texts += ["x", "x x", "x " * 7, "x " * 9 + "y " * 3, "x y y y y", text_of(1, 100), text_of(1, 150), text_of(2, 50)]
     prints = [set(row.fingerprint) for row in by_id(fingerprint_documents(corpus(spark, texts), 2000))]
     bags = [Counter(words_of(text)) for text in texts]

@@ -32,14 +32,15 @@ def test_the_filters_lose_no_block(spark, threshold):
         words, expected = words_of(text), set()
         for start in range(0, max(len(words) - stride, 1), stride):
             for label, template in ((notice.label, set(words_of(notice.text))) for notice in NOTICES):
-                if (share := len(template.intersection(words[start : start + 2 * stride])) / len(template)) >= threshold:
+                share = len(template.intersection(words[start : start + 2 * stride])) / len(template)
+                if share >= threshold:
                     expected.add((start, label, share))
         assert (row.n_words, row.notices) == (len(words), sorted(expected))
 
 
 def test_mentions_are_whole_consecutive_words(spark):
-    texts = ["MIT_license, cc-BY cc\nby: GNU General Public License", "submit license, mit licenses, mit—license, cc", None]
-    result = scan_licenses(corpus(spark, texts), phrases=[*PHRASES, Template("short", "gnu general")])
+    texts = ["MIT_license, cc-BY cc\nby: GNU General Public License", "submit license, mit licenses, mit—license, cc"]
+    result = scan_licenses(corpus(spark, [*texts, None]), phrases=[*PHRASES, Template("short", "gnu general")])
     expected = [(0, "mit"), (2, "cc-by"), (4, "cc-by"), (6, "gpl"), (6, "short")]
     assert [row.mentions for row in by_id(result)] == [expected, [], []]
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", executed_plan(result))

@@ -12,7 +12,7 @@ from rolescout.llm.mixing import capped_shares, mix_sources, repeating_weights
 from tests.llm.support import ODD_TEXTS, by_id, corpus, text_of
 from tests.support import executed_plan, tuples
 
-TEXTS = [*(text_of(number, 20 + number % 50) for number in range(600)), text_of("long", 20_000), "a\x0bb\xa0c", *ODD_TEXTS]
+TEXTS = [*(text_of(n, 20 + n % 50) for n in range(600)), text_of("long", 20_000), "a\x0bb\xa0c", *ODD_TEXTS]
 SOURCES = random.Random(0).choices(["hot", "Zed", "é", "", None], [9, 5, 4, 0.3, 4], k=len(TEXTS))
 SOURCES[TEXTS.index("")] = "blank"
 

@@ -52,8 +52,8 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     types, before, effects = docs.dtypes, dict(enumerate(texts)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        repeated_and_unnamed = docs.union(docs.where("doc_id = 0")).union(docs.limit(1).withColumn("doc_id", F.lit(None)))
-        docs = lasting_table(stage(spark, repeated_and_unnamed, data_dir))
+        repeated, unnamed = docs.where("doc_id = 0"), docs.where("doc_id = 1").withColumn("doc_id", F.lit(None))
+        docs = lasting_table(stage(spark, docs.union(repeated).union(unnamed), data_dir))
         rows = docs.collect()
         after = {row.doc_id: row.text for row in rows}
         assert (docs.dtypes, len(rows)) == (types, len(after))

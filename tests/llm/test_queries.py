@@ -44,8 +44,8 @@ def test_held_out_toxicity(spark, small_dir):
     rows = with_table(queries.toxicity_scores(spark, small_dir), small_dir, "labels")
     assert (rows["held_out"] == (fold(rows, 5) == 0)).all()
     assert (rows["predicted"] == (rows["score"] >= 0.5)).all()
-    held_out = rows[rows["held_out"]]
-    assert 2 * (held_out["toxic"] * held_out["predicted"]).sum() / (held_out["toxic"] + held_out["predicted"]).sum() > 0.7
+    toxic, predicted = rows.query("held_out")[["toxic", "predicted"]].to_numpy().T
+    assert 2 * (toxic * predicted).sum() / (toxic + predicted).sum() > 0.7
 
 
 def test_license_labels_extend_the_base_labels(spark, small_dir):

@@ -63,7 +63,8 @@ def test_removals_equal_those_of_a_search_of_all_pairs(spark, monkeypatch):
 def test_cuts_leave_tidy_text(spark):
     words = prose("original", 90)
     passage, reworded = " ".join(words[:50]), " ".join([*words[:45], "other", *words[46:]])
-    texts = [" ".join(words), f"Top\n{reworded}.\nBottom", f"Before, {passage}! After", f"Top\n({passage})\nBottom", passage]
+    quotes = [f"Before, {passage}! After", f"Top\n({passage})\nBottom", passage]
+    texts = [" ".join(words), f"Top\n{reworded}.\nBottom", *quotes]
     kept = [row.document.text for row in by_id(remove_repeats(corpus(spark, texts)))]
     assert kept == [texts[0], "Top\nBottom", "Before, After", "Top\nBottom", ""]
 

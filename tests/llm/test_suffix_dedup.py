@@ -63,7 +63,8 @@ def test_crowded_cores_are_split_without_changing_the_result(spark, monkeypatch,
 def test_texts_of_few_building_blocks(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_PIECES_PER_CORE", 6)
     generator, parts = random.Random(5), ["a" * 17, "ab" * 9, "\x00" * 11, text_of(1, 6), "é", "q"]
-    assert_exact(spark, ["".join(generator.choices(parts, k=generator.randrange(30))) for _ in range(80)], 90, batches=2)
+    texts = ["".join(generator.choices(parts, k=generator.randrange(30))) for _ in range(80)]
+    assert_exact(spark, texts, 90, batches=2)
 
 
 def test_levels_merge_like_a_binary_counter_and_matches_span_batches(spark):

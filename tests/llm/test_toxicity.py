@@ -41,7 +41,8 @@ def test_log_ratios_follow_the_smoothing_recursion(spark):
         return math.log(probability(gram, classes[0], lower) / probability(gram, classes[1], lower))
 
     with Workspace(spark) as work:
-        found = dict(tuples(kneser_ney.log_ratios(local_table(spark, rows, "term string, a long, b long"), "a", "b", work)))
+        counts = local_table(spark, rows, "term string, a long, b long")
+        found = dict(tuples(kneser_ney.log_ratios(counts, "a", "b", work)))
     for term in terms:
         assert found.get(term, 0) == pytest.approx(sum(map(log_ratio, grams_of(term))), abs=1e-5)
 
@@ -54,7 +55,8 @@ def test_held_out_insults_are_caught_even_in_unseen_forms(spark):
         endings = generator.choices("abcd" if number < 500 else "efgh", k=len(words) // 30 * (number % 5 == 0))
         texts.append(" ".join(words + [f"Zorgul{ending}!" for ending in endings]))
     texts += [texts[505], " ".join(generator.choices(VOCABULARY, k=40_000)), *ODD_TEXTS]
-    labels = [*((n, int(n % 5 == 0)) for n in range(500)), (0, 1), (501, None), (502, 7), (None, 1), (10**6, 1), (702, 0)]
+    labels = [(number, int(number % 5 == 0)) for number in range(500)]
+    labels += [(0, 1), (501, None), (502, 7), (None, 1), (10**6, 1), (702, 0)]
 
     docs = corpus(spark, texts)
     rows = by_id(fit_toxicity(docs, local_table(spark, labels, "doc_id long, toxic int")).score(docs))
