@@ -56,6 +56,9 @@ _STORE_ONLY_EXTRAS = (
 # The job parameters that are offered as options: how to read each, and what it means.
 _OPTIONS = {
     "model_dir": (str, "folder with the <family>_models tables, if they are not in the data folder"),
+    "delivery_dir": (str, "folder with the new deliveries, if they are not in the data folder"),
+    "family": (str, "the family of the models to use, or best for each role's best stored model"),
+    "row_ids": (json.loads, "the rows to explain, as JSON: [17, 42]"),
     "candidates": (json.loads, 'candidate numbers to search, as JSON: [0, 1], or {"boosted": [0, 1]} for all families'),
     "choose_by": (str, "f1 to choose the family on the test rows, cv_f1 to choose it on the folds"),
     "sample_size": (int, "rows to explain per role; by default all are"),

@@ -18,6 +18,9 @@ from rolescout.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The streams' state grows with the games, so it is kept off the heap.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _setup_lock = threading.RLock()
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
@@ -33,6 +36,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -26,6 +26,11 @@ class FileSystem:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def version(self, path: str) -> str:
+        """A text that changes when a file is rewritten, or when files below a folder come, go or change in size."""
+        summary, status = self._system.getContentSummary(self._path(path)), self._system.getFileStatus(self._path(path))
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, changed at {status.getModificationTime()}"
+
     def children(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

@@ -1,5 +1,6 @@
 """Random forests and boosted trees."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -15,6 +16,8 @@ from rolescout.models.trees import NODES_COLUMN, Trees
 
 _NODES_PER_PART = 1_000
 _ROWS_WORTH_TABLES = 1_000
+# The prepared paths of so many nodes take about 50 MB.
+_MAX_PREPARED_NODES = 25_000
 # A larger model is stored as several rows of the same role, each with some of its trees.
 NODES_PER_STORED_ROW = 50_000
 
@@ -32,6 +35,18 @@ class TreeEnsemble(WinModel):
         pieces = in_small_pieces(self.trees)
         return PatternTables(pieces) if pieces and PatternTables.suit(pieces) else None
 
+    @cached_property
+    def _kept_paths(self) -> list[LeafPaths]:
+        return list(self._paths())
+
+    @property
+    def is_large(self) -> bool:
+        """Whether a worker cannot keep its prepared paths, so that ``attributions`` always prepares them anew."""
+        return self.num_parameters > _MAX_PREPARED_NODES
+
+    def _paths(self) -> Iterator[LeafPaths]:
+        return map(LeafPaths, self.trees.parts(_NODES_PER_PART))
+
     def _leaf_total(self, slots: Slots) -> np.ndarray:
         """Leaves are added in tree order, so rows that reach the same leaves tie exactly."""
         if self._tables:
@@ -42,7 +57,7 @@ class TreeEnsemble(WinModel):
     def _attribution_total(self, slots: Slots) -> np.ndarray:
         total = np.zeros((len(slots), slots.num_slots))
         tables = self._tables or (self._piece_tables if len(slots) >= _ROWS_WORTH_TABLES else None)
-        for explainer in [tables] if tables else map(LeafPaths, self.trees.parts(_NODES_PER_PART)):
+        for explainer in [tables] if tables else self._paths() if self.is_large else self._kept_paths:
             total[:, explainer.trees.used_slots] += explainer.attributions(slots)
         return total
 

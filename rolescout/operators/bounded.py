@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rolescout.cluster import checkpointed
+from rolescout.cluster import staged
 from rolescout.errors import TooLargeError
 
 MAX_SMALL_ROWS = 100_000
@@ -38,11 +38,10 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join now: broadcast if it is small, checkpointed for a shuffle if not."""
-    head = lookup.take(MAX_SMALL_ROWS + 1)
-    if len(head) > MAX_SMALL_ROWS:
-        return checkpointed(lookup)
-    return lookup_table(lookup.sparkSession, head, lookup.schema)
+    """Compute the lookup side of a join now: broadcast if it is small, stored for a shuffle if not."""
+    stored = staged(lookup)
+    head = stored.take(MAX_SMALL_ROWS + 1)
+    return stored if len(head) > MAX_SMALL_ROWS else lookup_table(lookup.sparkSession, head, lookup.schema)
 
 
 def _to_arrow(rows: Sequence[Sequence], schema: StructType) -> pa.Table:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolescout.functions import metrics
@@ -31,6 +31,16 @@ def evaluate_by_league(scored: DataFrame, metadata: DataFrame) -> DataFrame:
     return with_metrics(with_leagues(per_game, metadata).groupBy("league_name").agg(*totals))
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per group and ``bin`` of probability, the mean probability beside the win rate, and the group's mean gap."""
+    own_bin = F.least(F.floor(bins * F.col("probability")), F.lit(bins - 1)).cast("int").alias("bin")
+    bands = scored.groupBy(*by, own_bin).agg(
+        F.count("*").alias("num_rows"), F.avg("probability").alias("mean_probability"), F.avg("win").alias("win_rate")
+    )
+    gaps, group = F.abs(F.col("win_rate") - F.col("mean_probability")) * F.col("num_rows"), Window.partitionBy(*by)
+    return bands.withColumn("calibration_error", F.sum(gaps).over(group) / F.sum("num_rows").over(group))
+
+
 def best_per_role(results: DataFrame) -> DataFrame:
     """The row of each role's family with the highest ``f1``. Ties go to the earlier, simpler family."""
     order = [F.desc("f1"), index_in(FAMILIES, F.col("family"))]

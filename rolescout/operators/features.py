@@ -108,8 +108,8 @@ def with_derived_stats(rows: DataFrame, caps: Caps) -> DataFrame:
     return with_caps(with_rates(rows), caps).withColumn("kda", game_stats.kda())
 
 
-def build_features(players: DataFrame, dragon_counts: DataFrame, caps: Caps) -> DataFrame:
+def build_features(players: DataFrame, dragon_counts: DataFrame, caps: Caps, keep: Sequence[str] = ()) -> DataFrame:
     """The feature table of a batch or a stream of player rows. A score that the rows bring stays with them."""
     rows = with_objective_counts(complete_rows(players), dragon_counts)
     given_score = [SCORE] if SCORE in players.columns else []
-    return with_derived_stats(rows, caps).select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda", *given_score)
+    return with_derived_stats(rows, caps).select(*PLAYER_ROW_COLUMNS, *FEATURES, "kda", *given_score, *keep)

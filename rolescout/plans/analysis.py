@@ -12,10 +12,9 @@ from rolescout.cluster import concurrently
 from rolescout.errors import InvalidInputError, MissingInputError
 from rolescout.filesystem import FileSystem
 from rolescout.operators import features, quality, ranking
-from rolescout.operators.bounded import local_table
 from rolescout.plans import explanation, exploration, ingestion, training
 from rolescout.plans.features import FEATURE_TABLE, derive_features, store_features, stored_features
-from rolescout.schema import MATCH_TABLES, ROLES
+from rolescout.schema import MATCH_FILES, MATCH_TABLES, ROLES
 from rolescout.sources import deliveries
 from rolescout.sources.model_tables import load_best_models
 from rolescout.sources.results import ResultStore
@@ -61,13 +60,15 @@ def full_analysis(
 
     ``data_dir`` holds the three match tables, or their CSV files, loose or zipped. Every result is a
     table under ``output_dir``; the main ones are listed in the returned table with their row counts.
-    A second run on the same folders builds only the tables that the first did not finish.
+    A second run on the same folders builds only the tables that the first did not finish, and
+    refuses to go on if the input has changed.
     ``candidates`` narrows the searches, and ``sample_size`` explains that many rows per role in place of all.
     """
     store, effort = ResultStore(spark, output_dir), _Effort(grids.search_space(candidates), sample_size)
-    settings = _run_settings(store, data_dir, effort)
+    settings = _run_settings(spark, data_dir, effort)
+    store.require_same(_SETTINGS, settings)
     tables = _match_tables(store, data_dir)
-    store.ensure(_SETTINGS, lambda: settings)
+    store.record(_SETTINGS, settings)
     concurrently(spark, [partial(_explore, store, tables), partial(_model_and_rank, store, tables, effort)])
 
     row_count = F.count("*").alias("row_count")
@@ -75,19 +76,13 @@ def full_analysis(
     return reduce(DataFrame.unionByName, counts)
 
 
-def quick_full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``full_analysis`` with five boosted candidates and the whole grids of the other families."""
-    return full_analysis(spark, data_dir, output_dir, grids.QUICK_SEARCH)
-
-
-def _run_settings(store: ResultStore, data_dir: str, effort: _Effort) -> DataFrame:
-    """What this run is made from. Tables made from another input or with other settings are not resumed."""
-    source = FileSystem(store.spark, data_dir).absolute(data_dir)
+def _run_settings(spark: SparkSession, data_dir: str, effort: _Effort) -> str:
+    """What this run is made from. Tables made from a changed input or with other settings are not resumed."""
+    files = FileSystem(spark, data_dir)
+    tables = [path for table in (*MATCH_TABLES, MATCH_FILES) if (path := table_path(spark, data_dir, table.name))]
+    versions = {files.absolute(path): files.version(path) for path in tables or filter(files.exists, [data_dir])}
     numbers = {family: list(numbered) for family, numbered in effort.space.items()}
-    wanted = json.dumps({"input": source, "candidates": numbers, "sample_size": effort.sample_size})
-    if store.has(_SETTINGS) and (recorded := store.read(_SETTINGS).first().settings) != wanted:
-        raise InvalidInputError(f"{store.root} holds a run with other settings: {recorded}")
-    return local_table(store.spark, [(wanted,)], "settings string")
+    return json.dumps({"input": versions, "candidates": numbers, "sample_size": effort.sample_size})
 
 
 def _match_tables(store: ResultStore, data_dir: str) -> MatchTables:
@@ -156,4 +151,4 @@ def _rank(store: ResultStore) -> None:
     store.ensure("top_players_by_role", partial(ranking.top_players_by_role, board))
 
 
-JOBS = (full_analysis, quick_full_analysis)
+JOBS = (full_analysis,)

@@ -7,7 +7,7 @@ from rolescout.cluster import spread
 from rolescout.operators import features, quality
 from rolescout.schema import CAPPED, GAME_EVENTS, OBJECTIVES, PLAYER_GAMES, RATES, ROLES
 from rolescout.sources.results import ResultStore
-from rolescout.sources.tables import read_table
+from rolescout.sources.tables import read_table, table_path
 
 FEATURE_TABLE = "feature_table"
 
@@ -23,6 +23,10 @@ def derive_features(players: DataFrame, events: DataFrame, caps: features.Caps |
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of a folder's match tables. A folder of results without those gives its stored feature table."""
+    store = ResultStore(spark, data_dir)
+    if store.has(FEATURE_TABLE) and not table_path(spark, data_dir, PLAYER_GAMES.name):
+        return stored_features(store)
     return derive_features(read_table(spark, data_dir, PLAYER_GAMES), read_table(spark, data_dir, GAME_EVENTS))
 
 

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolescout.cluster import checkpointed, concurrently, staged
+from rolescout.functions.columns import index_in, item_at
 from rolescout.models import RoleModels
-from rolescout.operators import features, percentiles, ranking, scoring
+from rolescout.operators import attribution, features, percentiles, ranking, scoring
+from rolescout.operators.joins import join_totals
+from rolescout.operators.ranks import top_per_group
 from rolescout.plans.features import derive_features, read_complete_rows, store_features
 from rolescout.plans.ingestion import delivered_files, report_deliveries
-from rolescout.plans.scoring import features_and_models
+from rolescout.plans.scoring import BEST, REPORT_FAMILY, features_and_models
 from rolescout.schema import DRAGON_KILLS, GAME_EVENTS, GAME_METADATA, MIN_GAMES, PLAYER_GAMES, SCORE
 from rolescout.sources import deliveries
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table, require_numeric
 
 APPROX_PERCENTILE_ERROR = 0.005
+SHORTLIST_SIZE = 5
 
 # What a player summary reads besides the score.
 GAME_COLUMNS = ("game_id", "player_name")
@@ -91,10 +95,10 @@ def leaderboard_from_files(spark: SparkSession, data_dir: str, output_dir: str |
     chunks = deliveries.unpack_once(delivered_files(spark, data_dir), [PLAYER_GAMES, GAME_EVENTS])
     sources = report_deliveries(chunks, store)
     loaded = deliveries.loaded_chunks(chunks, sources)
-    players = deliveries.typed_records(loaded, PLAYER_GAMES, PLAYER_GAMES.required_in_file, ["folder", "position"])
+    players = deliveries.player_records(loaded, sources, PLAYER_GAMES.required_in_file)
     events = deliveries.typed_records(loaded, GAME_EVENTS, GAME_EVENTS.required_in_file)
 
-    rows = store_features(store, derive_features(staged(deliveries.with_row_ids(players, sources)), events))
+    rows = store_features(store, derive_features(staged(players), events))
     extras = {"mean_kda": F.sum("kda") / F.sum("num_rows"), "total_dragon_kills": F.sum(DRAGON_KILLS)}
     summary = ranking.summarise_standings(
         checkpointed(ranking.standings(rows, totals=["kda", DRAGON_KILLS])),
@@ -103,34 +107,77 @@ def leaderboard_from_files(spark: SparkSession, data_dir: str, output_dir: str |
     return store.write("player_leaderboard", ranking.leaderboard(summary).select(*ranking.BOARD_COLUMNS, *extras))
 
 
-def model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_percentile(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """Each game's win probability as a percentile within its role, so that roles compare fairly."""
-    return model_percentiles(*features_and_models(spark, data_dir, model_dir))
+    return model_percentiles(*features_and_models(spark, data_dir, model_dir, family))
 
 
-def approx_model_percentile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def approx_model_percentile(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """``model_percentile`` within 0.005, without shuffling or sorting the scored rows."""
-    scored = staged(scoring.with_probability(*features_and_models(spark, data_dir, model_dir), ["row_id", "role"]))
+    rows, models = features_and_models(spark, data_dir, model_dir, family)
+    scored = staged(scoring.with_probability(rows, models, ["row_id", "role"]))
     return percentiles.with_approx_percentile(scored, SCORE, "probability", "role", APPROX_PERCENTILE_ERROR)
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    family: str = REPORT_FAMILY,
 ) -> DataFrame:
     """Rank players by the role-normalised win probability of their games, and store the ranking."""
-    board = _model_board(spark, data_dir, model_dir)
+    board = _model_board(spark, data_dir, model_dir, family)
     return store_leaderboard(ResultStore(spark, output_dir), "model_leaderboard", board)
 
 
-def ranking_comparison(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def scouting_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rank players by each role's best model, name their strongest and weakest stat, and shortlist five per role."""
+    rows, models = features_and_models(spark, data_dir, model_dir, BEST)
+    means = {"mean_probability": "probability", "mean_score": SCORE}
+    board = ranking.leaderboard(ranking.summarise_means(model_percentiles(rows, models, GAME_COLUMNS), means))
+    modelled = ranking.in_primary_roles(board, list(models))
+    shortlist = top_per_group(modelled, "role_place", [F.col("place")], ["primary_role"], SHORTLIST_SIZE)
+
+    # Only the ranked players' rows in their primary role are explained, but against the average of all rows.
+    regulars = modelled.select("player_name", F.col("primary_role").alias("role"))
+    own_rows = join_totals(rows, regulars, regulars.columns, "left_semi")
+    explained = attribution.feature_attributions(
+        own_rows, attribution.with_average_rows(rows, models), ["role", *GAME_COLUMNS]
+    )
+    strengths = attribution.player_strengths(explained, min_games=0).drop("role", "num_games")
+
+    family = item_at((model.family for model in models.values()), index_in(models, F.col("primary_role")))
+    report = (
+        board.join(shortlist.select("player_name", "role_place"), "player_name", "left")
+        .select(*board.columns, F.isnotnull("role_place").alias("is_shortlisted"), family.alias("family"))
+        .join(strengths, "player_name", "left")
+    )
+    store = ResultStore(spark, output_dir)
+    report = store.write("scouting_report", report)
+    store.write("shortlists", report.where("is_shortlisted"), partition_by=["primary_role"])
+    return report
+
+
+def ranking_comparison(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """The outcome ranking beside the model ranking, to find strong players on losing teams."""
-    boards = [partial(_outcome_board, spark, data_dir), partial(_model_board, spark, data_dir, model_dir)]
+    boards = [partial(_outcome_board, spark, data_dir), partial(_model_board, spark, data_dir, model_dir, family)]
     return ranking.compare_leaderboards(*concurrently(spark, boards))
 
 
-def top_players_by_league(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def top_players_by_league(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """The five best players of each league by model score, for regional scouting."""
-    scored = model_percentiles(*features_and_models(spark, data_dir, model_dir), GAME_COLUMNS)
+    scored = model_percentiles(*features_and_models(spark, data_dir, model_dir, family), GAME_COLUMNS)
     return ranking.top_players_by_league(scored, read_table(spark, data_dir, GAME_METADATA))
 
 
@@ -142,8 +189,8 @@ def _outcome_board(spark: SparkSession, data_dir: str, min_games: int = MIN_GAME
     return ranking.leaderboard(_outcome_summary(spark, data_dir, min_games))
 
 
-def _model_board(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    scored = staged(model_percentiles(*features_and_models(spark, data_dir, model_dir), GAME_COLUMNS))
+def _model_board(spark: SparkSession, data_dir: str, model_dir: str | None, family: str) -> DataFrame:
+    scored = staged(model_percentiles(*features_and_models(spark, data_dir, model_dir, family), GAME_COLUMNS))
     summary = ranking.summarise_scores(scored, SCORE, extras=[F.avg("probability").alias("mean_probability")])
     return ranking.leaderboard(summary).select(*ranking.BOARD_COLUMNS, "mean_probability")
 
@@ -159,6 +206,7 @@ JOBS = (
     model_percentile,
     approx_model_percentile,
     model_leaderboard,
+    scouting_report,
     ranking_comparison,
     top_players_by_league,
 )

@@ -6,23 +6,38 @@ The models are read from ``model_dir``, by default the data folder.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rolescout.cluster import concurrently
+from rolescout.cluster import concurrently, staged
+from rolescout.functions import game_stats
+from rolescout.functions.columns import index_in, item_at
 from rolescout.models import RoleModels
 from rolescout.operators import evaluation, scoring
-from rolescout.plans.features import read_features
-from rolescout.schema import FEATURES, GAME_METADATA
+from rolescout.operators.bounded import collect_bounded
+from rolescout.operators.features import learn_caps, objective_counts, with_derived_stats, with_objective_counts
+from rolescout.plans.features import derive_features, read_features
+from rolescout.plans.ingestion import delivered_files, report_deliveries
+from rolescout.schema import FEATURES, GAME_EVENTS, GAME_METADATA, PLAYER_GAMES
+from rolescout.sources import deliveries
 from rolescout.sources.model_tables import load_families, load_models
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table
 
-# The family behind the reports that look at one model per role.
+# The family behind the reports that look at one model per role, unless they are given another.
 REPORT_FAMILY = "boosted"
 
+# In place of a family: each role's stored model with the highest F1, whatever its family.
+BEST = "best"
+
 
 def features_and_models(
     spark: SparkSession, data_dir: str, model_dir: str | None, family: str = REPORT_FAMILY
 ) -> tuple[DataFrame, RoleModels]:
+    """The feature table and one model per role. Picking the best reads the features too, so they are stored first."""
+    if family == BEST:
+        features, families = features_and_families(spark, data_dir, model_dir)
+        features = staged(features)
+        return features, best_models(features, families)
     features, models = concurrently(
         spark, [lambda: read_features(spark, data_dir), lambda: load_models(spark, model_dir or data_dir, family)]
     )
@@ -46,6 +61,11 @@ def best_families(features: DataFrame, families: Mapping[str, RoleModels]) -> Da
     return evaluation.best_per_role(family_metrics(features, families))
 
 
+def best_models(features: DataFrame, families: Mapping[str, RoleModels]) -> RoleModels:
+    winners = collect_bounded(best_families(features, families).select("role", "family"), "roles with a model")
+    return {role: families[family][role] for role, family in winners}
+
+
 def win_probability(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +75,47 @@ def win_probability(
     return ResultStore(spark, output_dir).write("win_probability", scored.select(*columns))
 
 
+def score_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Predict every delivered player record, labelled or not, with the history's caps and best models.
+
+    The deliveries lie in ``delivery_dir``, by default beside the history. Each record's ``status`` is 'scored',
+    'missing_feature' or 'no_model'. Scored records and those set aside are stored apart.
+    """
+    history, store = read_table(spark, data_dir, PLAYER_GAMES), ResultStore(spark, output_dir)
+    caps = learn_caps(history)
+    features = derive_features(history, read_table(spark, data_dir, GAME_EVENTS), caps)
+    models = best_models(features, load_families(spark, model_dir or data_dir))
+
+    chunks = deliveries.unpack_once(delivered_files(spark, delivery_dir or data_dir), [PLAYER_GAMES, GAME_EVENTS])
+    loaded = deliveries.loaded_chunks(chunks, report_deliveries(chunks, store))
+    records = deliveries.typed_records(loaded, PLAYER_GAMES, PLAYER_GAMES.required_in_file, ["folder", "position"])
+    dragons = objective_counts(deliveries.typed_records(loaded, GAME_EVENTS, GAME_EVENTS.required_in_file))
+
+    family = item_at((model.family for model in models.values()), index_in(models, F.col("role")))
+    status = F.when(~game_stats.all_present(FEATURES), "missing_feature").when(family.isNull(), "no_model")
+    verdicts = {"status": status.otherwise("scored"), "family": F.when(status.isNull(), family)}
+    rows = with_derived_stats(with_objective_counts(records, dragons), caps)
+    rows = staged(rows.withColumns({"record_number": F.col("position") + 1, **verdicts}))
+
+    columns = ["folder", "record_number", "game_id", "player_id", "player_name", "role", "win", "status", "family"]
+    scored = scoring.predict(rows.where(F.col("status") == "scored"), models, columns)
+    set_aside = rows.where(F.col("status") != "scored").select(*columns).drop("family")
+    scored, set_aside = store.write_all({"scored_records": scored, "unscored_records": set_aside}).values()
+    return scored.unionByName(set_aside, allowMissingColumns=True)
+
+
+def model_calibration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Whether each stored model's probabilities are real chances: observed win rates in ten bands of them."""
+    scored = scoring.predict_by_family(*features_and_families(spark, data_dir, model_dir), ["role", "win"])
+    return evaluation.calibration(scored, ["role", "family"])
+
+
 def model_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Accuracy and F1 of wins of every stored model, on all rows of its role."""
     results = family_metrics(*features_and_families(spark, data_dir, model_dir))
@@ -76,31 +137,41 @@ def confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None =
     return evaluation.confusion_cells(best_families(*features_and_families(spark, data_dir, model_dir)))
 
 
-def error_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def error_profile(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """The mean stats of misjudged games beside those of correctly judged ones, role by role."""
-    return evaluation.error_profile(_predictions(spark, data_dir, model_dir, ["role", "win", *FEATURES]))
+    return evaluation.error_profile(_predictions(spark, data_dir, model_dir, family, ["role", "win", *FEATURES]))
 
 
-def worst_errors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def worst_errors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """Each role's ten strongest showings in defeat and ten weakest in victory."""
     details = ["row_id", "game_id", "player_name", "champion_name", "kda"]
-    errors = evaluation.worst_errors(_predictions(spark, data_dir, model_dir, ["role", "win", *details]))
+    errors = evaluation.worst_errors(_predictions(spark, data_dir, model_dir, family, ["role", "win", *details]))
     return errors.select("role", "error_kind", "place", *details, "probability")
 
 
-def metrics_by_league(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def metrics_by_league(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = REPORT_FAMILY
+) -> DataFrame:
     """Accuracy and F1 per league, to check that the models serve all leagues equally well."""
-    scored = _predictions(spark, data_dir, model_dir, ["game_id", "win"])
+    scored = _predictions(spark, data_dir, model_dir, family, ["game_id", "win"])
     results = evaluation.evaluate_by_league(scored, read_table(spark, data_dir, GAME_METADATA))
     return results.select("league_name", "num_rows", "accuracy", "f1")
 
 
-def _predictions(spark: SparkSession, data_dir: str, model_dir: str | None, keep: Sequence[str]) -> DataFrame:
-    return scoring.predict(*features_and_models(spark, data_dir, model_dir), keep)
+def _predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None, family: str, keep: Sequence[str]
+) -> DataFrame:
+    return scoring.predict(*features_and_models(spark, data_dir, model_dir, family), keep)
 
 
 JOBS = (
     win_probability,
+    score_new_deliveries,
+    model_calibration,
     model_metrics,
     metrics_report,
     best_model_per_role,

@@ -73,6 +73,30 @@ coalesce(2 * sum(win * prediction) / nullif(sum(win + prediction), 0), 0) AS f1
 
 MODEL_METRICS = f"SELECT role, family, {_METRICS} FROM ({WIN_PROBABILITY}) GROUP BY role, family"
 
+_GAME_MONTHS = """
+SELECT game_id, strftime(make_timestamp(epoch_us(min(started_at))), '%Y-%m') AS month
+FROM game_metadata GROUP BY game_id
+"""
+
+MODEL_METRICS_BY_PERIOD = f"""
+SELECT role, family, period, {_METRICS}
+FROM (
+    SELECT scored.*, unnest(['all', month]) AS period
+    FROM ({WIN_PROBABILITY}) AS scored JOIN player_games USING (row_id) LEFT JOIN ({_GAME_MONTHS}) USING (game_id)
+)
+WHERE period IS NOT NULL GROUP BY role, family, period
+"""
+
+MODEL_CALIBRATION = f"""
+SELECT *, sum(abs(win_rate - mean_probability) * num_rows) OVER model / sum(num_rows) OVER model AS calibration_error
+FROM (
+    SELECT role, family, least(floor(10 * probability), 9)::INT AS bin, count(*) AS num_rows,
+           avg(probability) AS mean_probability, avg(win) AS win_rate
+    FROM ({WIN_PROBABILITY}) GROUP BY ALL
+)
+WINDOW model AS (PARTITION BY role, family)
+"""
+
 _FAMILY_COLUMNS = """
 max(accuracy) FILTER (family = '{name}') AS {name}_accuracy, max(f1) FILTER (family = '{name}') AS {name}_f1
 """

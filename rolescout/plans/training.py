@@ -5,25 +5,34 @@ ranking jobs read when given the output folder as ``model_dir``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rolescout.cluster import staged
+from rolescout.cluster import concurrently, staged
 from rolescout.models import RoleModels
 from rolescout.operators import attribution, evaluation, ranking, sampling, scoring
-from rolescout.operators.features import in_roles
+from rolescout.operators.bounded import collect_bounded, local_table
+from rolescout.operators.features import build_features, in_roles, learn_caps, objective_counts
+from rolescout.operators.joins import join_totals
+from rolescout.operators.leagues import game_starts
 from rolescout.plans.features import read_features
 from rolescout.plans.preparation import outside_last_fold
 from rolescout.plans.ranking import GAME_COLUMNS, model_percentiles, store_leaderboard
-from rolescout.schema import FEATURES, ROLES, SCORE
+from rolescout.schema import FEATURES, GAME_EVENTS, GAME_METADATA, PLAYER_GAMES, ROLES, SCORE, SEED
 from rolescout.sources.model_tables import save_models
 from rolescout.sources.results import ResultStore
+from rolescout.sources.tables import read_table
 from rolescout.training import grids, studies
 from rolescout.training.boosted import Boosted
 from rolescout.training.dataset import RoleRows, trainable_rows
 from rolescout.training.forest import Forest
 from rolescout.training.learner import Learner
 from rolescout.training.logistic import Logistic
+from rolescout.training.own_families import OwnClassifier, save_own_models
 from rolescout.training.perceptron import Perceptron
 
 CURVE_ROLE = "Top"
@@ -89,11 +98,6 @@ def grid_search_boosted(
     return _grid_search(spark, data_dir, output_dir, Boosted.family, candidates)
 
 
-def quick_grid_search_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``grid_search_boosted`` over five of its 54 candidates, which vary one setting at a time."""
-    return grid_search_boosted(spark, data_dir, output_dir, grids.QUICK_SEARCH[Boosted.family])
-
-
 def grid_search_perceptron(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Iterable[int] | None = None
 ) -> DataFrame:
@@ -113,21 +117,61 @@ def train_role_models(
     return store_best_models(ResultStore(spark, output_dir), _training_rows(spark, data_dir), space, choose_by)
 
 
-def quick_train_role_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``train_role_models`` with five boosted candidates and the whole grids of the other families."""
-    return train_role_models(spark, data_dir, output_dir, grids.QUICK_SEARCH)
-
-
 def store_best_models(
     store: ResultStore, source: RoleRows, space: Mapping[str, grids.Candidates], choose_by: str = "f1"
 ) -> DataFrame:
     """Store each role's best model, its test confusion and, last of all, the metrics, which are returned."""
-    results, models = studies.compare_families(source, space, choose_by)
+    candidates, models = studies.compare_families(source, space, choose_by)
+    results = candidates.where("is_chosen").drop("candidate", "is_chosen")
     save_models(store, models)
     store.write("test_confusion", evaluation.confusion_cells(results.where("is_best")))
     return store.write("train_role_models", results)
 
 
+def compare_own_families(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    families: Mapping[str, Sequence[Learner]] | None = None,
+) -> DataFrame:
+    """Tune, refit and test the caller's classifier families in each role, and save each role's winner.
+
+    ``families`` lists each family's candidates: built-in learners, or any MLlib classifier as an ``OwnClassifier``.
+    By default single decision trees are compared with logistic models.
+    """
+    families = families or {
+        "tree": [OwnClassifier("tree", DecisionTreeClassifier(maxDepth=depth, seed=SEED)) for depth in (3, 6, 8)],
+        "logistic": [Logistic(c) for c in (0.003, 0.3)],
+    }
+    space = {family: dict(enumerate(learners)) for family, learners in families.items()}
+    results, models = studies.compare_families(_training_rows(spark, data_dir), space)
+    store = ResultStore(spark, output_dir)
+    save_models(store, models)
+    save_own_models(store, models)
+    return store.write("compare_own_families", results.drop("accuracy"))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each role on each year with caps, encoder and boosted trees that know only the years before it."""
+    years = game_starts(read_table(spark, data_dir, GAME_METADATA)).select("game_id", F.year("start").alias("year"))
+    players = read_table(spark, data_dir, PLAYER_GAMES).select(*PLAYER_GAMES.required)
+    players = staged(join_totals(players, years, ["game_id"]), partition_by=["year"])
+    dragons, year = staged(objective_counts(read_table(spark, data_dir, GAME_EVENTS))), F.col("year")
+
+    def backtest(test_year: int) -> list[tuple]:
+        caps, is_test = learn_caps(players.where(year < test_year)), year == test_year
+        rows = staged(in_roles(build_features(players.where(year <= test_year), dragons, caps, ["year"])))
+        roles = list(trainable_rows(rows.where(~is_test)).sizes)
+        counts = studies.held_out_counts(trainable_rows(rows, roles), is_test, Boosted()) if roles else []
+        return [(test_year, *found) for found in counts]
+
+    tests = [partial(backtest, row.year) for row in collect_bounded(players.select(year).distinct(), "years")]
+    schema = "test_year int, role string, n_train long, tp long, fp long, fn long, tn long"
+    results = evaluation.with_metrics(local_table(spark, chain(*concurrently(spark, tests)), schema))
+    sizes = "n_train", F.col("num_rows").alias("n_test"), (F.col("tp") + F.col("fn")).alias("test_wins")
+    return results.where("num_rows > 0").select("role", "test_year", *sizes, "tp", "fp", "fn", "tn", "accuracy", "f1")
+
+
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training, cross-validation and test F1 of each family with its default settings, to show overfitting."""
     return studies.generalization_gaps(_training_rows(spark, data_dir), grids.DEFAULT_LEARNERS)
@@ -200,10 +244,10 @@ JOBS = (
     grid_search_logistic,
     grid_search_forest,
     grid_search_boosted,
-    quick_grid_search_boosted,
     grid_search_perceptron,
     train_role_models,
-    quick_train_role_models,
+    compare_own_families,
+    yearly_backtest,
     generalization_gap,
     learning_curves,
     key_factors_by_role,

@@ -6,21 +6,18 @@ counts, and whether the folder is complete) and ``typed_records`` (chunks to row
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolescout.cluster import ship_package, staged
-from rolescout.errors import MissingInputError
-from rolescout.filesystem import FileSystem
 from rolescout.functions.columns import record
 from rolescout.functions.csv_text import field_text, split_fields, typed_value
-from rolescout.operators.bounded import local_table
+from rolescout.operators.bounded import broadcast_if_small
 from rolescout.operators.joins import join_totals
 from rolescout.operators.ranks import with_position
-from rolescout.schema import ARCHIVE_NAME, MATCH_TABLES, Table
+from rolescout.schema import ARCHIVE_NAME, MATCH_TABLES, PLAYER_GAMES, Table
 from rolescout.sources.unpacking import CHUNK_SCHEMA, NEEDED_FILES, unpack_batches
 
 SOURCE_KEY = ("folder", "file_name", "found_in")
@@ -29,30 +26,18 @@ SOURCE_KEY = ("folder", "file_name", "found_in")
 _ROW_IDS_PER_FILE = 1 << 36
 
 
-def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as ``file_path``, relative to it, and ``file_bytes``; each under 2 GB."""
-    files = FileSystem(spark, root)
-    if not files.exists(root):
-        raise MissingInputError(f"{root} does not exist")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative_path = F.substr("path", F.lit(len(files.absolute(root).rstrip("/")) + 2))
-    filled = scan.select(relative_path.alias("file_path"), F.col("content").alias("file_bytes"))
-
-    # Spark lists files of no bytes but scans none of them, and an empty file still counts as delivered.
-    base = unquote(urlparse(files.uri(root)).path).rstrip("/") + "/"
-    listed = ((unquote(urlparse(uri).path).removeprefix(base), b"") for uri in scan.inputFiles())
-    return filled.union(local_table(spark, listed, filled.schema).join(filled, "file_path", "left_anti"))
-
-
 def archives_only(files: DataFrame) -> DataFrame:
     return files.where(F.substring_index("file_path", "/", -1) == ARCHIVE_NAME)
 
 
 def unpack(files: DataFrame, tables: Iterable[Table] = MATCH_TABLES) -> DataFrame:
-    """Describe every delivered file and the needed files in it, with the records of the given tables."""
+    """Describe every delivered file and the needed files in it, with the records of the given tables.
+
+    ``files`` has ``file_path`` and ``file_bytes``, or comes from ``folders.read_folders``.
+    """
     ship_package(files.sparkSession)
     describe = partial(unpack_batches, wanted={table.file_name for table in tables})
-    chunks = files.select("file_path", "file_bytes").mapInArrow(describe, from_arrow_schema(CHUNK_SCHEMA))
+    chunks = files.mapInArrow(describe, from_arrow_schema(CHUNK_SCHEMA))
     return chunks.select(F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"), "*")
 
 
@@ -132,11 +117,15 @@ def typed_records(
     return _field_texts(chunks, table, names).select(*keep, *values)
 
 
-def with_row_ids(records: DataFrame, sources: DataFrame) -> DataFrame:
-    """Replace ``position`` by a unique ``row_id`` that rises in file order; in the first folder they agree."""
+def player_records(chunks: DataFrame, sources: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed player records with a unique ``row_id`` that rises in file order. In the first folder it is the position.
+
+    Folders are numbered on the chunks, so that no join sees the records of a large folder.
+    """
     folders = with_position(sources.where("loaded").select("folder").distinct(), "folder_number", [F.asc("folder")])
-    row_id = (F.col("folder_number") - 1) * _ROW_IDS_PER_FILE + F.col("position")
-    return records.join(folders, "folder").select(row_id.alias("row_id"), *records.drop("position").columns)
+    first_row_id = (F.col("folder_number") - 1) * _ROW_IDS_PER_FILE + F.col("first_position")
+    numbered = chunks.join(broadcast_if_small(folders), "folder").withColumn("first_position", first_row_id)
+    return typed_records(numbered, PLAYER_GAMES, columns, ["position"]).withColumnRenamed("position", "row_id")
 
 
 def value_audit(chunks: DataFrame, tables: Iterable[Table] = MATCH_TABLES) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolescout.cluster import concurrently, new_folder
-from rolescout.errors import MissingInputError
+from rolescout.errors import InvalidInputError, MissingInputError
 from rolescout.filesystem import FileSystem
 
 # Written last, so it marks a table as finished. It also lets an empty table be read.
@@ -88,6 +89,16 @@ class ResultStore:
         """Read the table if it is finished; otherwise build and store it."""
         return self.read(name) if self.has(name) else self.write(name, build(), partition_by)
 
+    def require_same(self, name: str, description: str) -> None:
+        """Refuse to go on from tables that were made from something else than is described now."""
+        if self.has(name) and (recorded := self.read(name).first()[0]) != description:
+            raise InvalidInputError(f"{self.root} holds a run with another input or other settings: {recorded}")
+
+    def record(self, name: str, description: str) -> None:
+        """Note what the tables are made from, once."""
+        self.require_same(name, description)
+        self.ensure(name, lambda: self.spark.range(0, 1, 1, 1).select(F.lit(description).alias("description")))
+
     def discard_own(self, name: str) -> None:
         """Delete a table if this store wrote it, and leave it alone otherwise."""
         if name in self._own_tables:

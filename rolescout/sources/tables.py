@@ -45,7 +45,11 @@ def require_numeric(rows: DataFrame, column: str) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table, with its required columns in their declared types. Other columns pass through."""
-    rows = read_parquet(spark, data_dir, table.name)
+    return in_declared_types(read_parquet(spark, data_dir, table.name), table)
+
+
+def in_declared_types(rows: DataFrame, table: Table) -> DataFrame:
+    """Convert the required columns of a table or a stream, wherever they are stored in other types."""
     require_columns(rows, table.name, table.required)
     converted = {
         name: _converted(rows.schema[name].dataType, table.schema[name])

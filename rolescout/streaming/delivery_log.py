@@ -14,6 +14,7 @@ from rolescout.sources.results import ResultStore
 from rolescout.streaming.keyed_table import KeyedTable
 from rolescout.streaming.views import LiveView, checkpointed_writer
 
+_ARRIVALS_SCHEMA = "folder string, arrived_in long"
 _MANIFEST_SCHEMA = "folder string, file_name string, found_in string, row_count long, loaded_by long"
 
 
@@ -29,6 +30,7 @@ class DeliveryLog:
         self._store = store
         self._chunks = store.folder("unpacked")
         self._records = {table.name: store.folder(f"records/{table.name}") for table in MATCH_TABLES}
+        self._arrivals = KeyedTable(store.folder("arrivals"), _ARRIVALS_SCHEMA, ["folder", "arrived_in"])
         self._manifest = KeyedTable(store.folder("manifest"), _MANIFEST_SCHEMA, ["folder", "file_name"])
 
     def follow(self, files: DataFrame) -> LiveView:
@@ -47,18 +49,18 @@ class DeliveryLog:
     def _load(self, files: DataFrame, batch_id: int) -> None:
         part, this_batch = f"{batch_id:012d}", F.lit(batch_id).cast("long")
         arrived = self._chunks.write(part, deliveries.unpack(files).withColumn("arrived_in", this_batch))
-        touched = arrived.select("folder").distinct()
-        chunks = join_totals(self._chunks.read(*self._chunks.names()), touched, ["folder"], "left_semi")
+        touched = self._arrivals.upsert(arrived.select("folder", "arrived_in").distinct(), batch_id).select("folder")
+
+        # Only the batches that brought files of these folders are opened.
+        batches = self._arrivals.read(batch_id + 1, matching=touched).select("arrived_in").distinct()
+        parts = {part, *(f"{number:012d}" for (number,) in collect_bounded(batches, "batches", batch_id + 1))}
+        chunks = join_totals(self._chunks.read(*parts), touched, ["folder"], "left_semi")
 
         complete = checkpointed(deliveries.choose_sources(chunks).where("loaded"))
         published = self._manifest.read(before=batch_id, matching=complete.select("folder"))
         changed = complete.join(published, list(deliveries.SOURCE_KEY), "left_anti")
         sources = checkpointed(complete.join(changed, "folder", "left_semi"))
-
-        # Naming the batches that brought these folders keeps the scan away from all other stored records.
         loaded = deliveries.loaded_chunks(chunks, sources)
-        batches = collect_bounded(loaded.select("arrived_in").distinct(), "batches", batch_id + 1)
-        loaded = loaded.where(F.col("arrived_in").isin([number for (number,) in batches]))
 
         def store_records(table: Table) -> None:
             records = deliveries.typed_records(loaded, table)

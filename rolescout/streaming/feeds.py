@@ -3,12 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rolescout.filesystem import FileSystem
 from rolescout.schema import Table
 from rolescout.sources.results import ResultStore
-from rolescout.sources.tables import read_table, table_path
+from rolescout.sources.tables import in_declared_types, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -19,25 +18,35 @@ BACKLOG_BATCHES = 3
 def watch_folder(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The required columns of the Parquet files that appear in a folder, in their declared types."""
-    schema = StructType([table.schema[name] for name in table.required])
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The required columns of the Parquet files that appear in a folder, in their declared types.
+
+    Files are read in the types of those that are already there, and converted as the batch jobs do it.
+    """
+    stored = spark.read.parquet(folder).schema if _backlog(spark, folder) else table.schema
+    files = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return in_declared_types(files, table).select(*table.required)
 
 
 def open_feed(store: ResultStore, data_dir: str, table: Table) -> DataFrame:
     """All rows of a table as a stream. A table that is a folder of files is watched where it lies.
 
     A file source can neither watch nor cut up a single file, so such a table's rows are first copied,
-    unchanged, into a few files under the output folder.
+    unchanged, into a few files under the output folder. If the file has changed since, a restart is refused.
     """
     spark = store.spark
     rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table.name)
-    if not FileSystem(spark, folder).is_folder(folder):
+    files = FileSystem(spark, folder)
+    if not files.is_folder(folder):
         inbox = f"inbox/{table.name}"
+        store.record(f"{inbox}_version", files.version(folder))
         store.ensure(inbox, lambda: rows.select(*table.required).repartition(BACKLOG_BATCHES * _files_per_part(rows)))
         folder = store.path(inbox)
-    backlog = sum(not name.startswith(("_", ".")) for name in FileSystem(spark, folder).children(folder))
-    return watch_folder(spark, folder, table, min(max(backlog // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH))
+    files_per_batch = min(max(_backlog(spark, folder) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, folder, table, files_per_batch)
+
+
+def _backlog(spark: SparkSession, folder: str) -> int:
+    return sum(not name.startswith(("_", ".")) for name in FileSystem(spark, folder).children(folder))
 
 
 def _files_per_part(scan: DataFrame) -> int:

@@ -6,9 +6,9 @@ Run again on the same ``output_dir``, a job resumes from its checkpoint and take
 from pyspark.sql import DataFrame, SparkSession
 
 from rolescout.operators import features, leagues
-from rolescout.plans.scoring import REPORT_FAMILY
+from rolescout.plans.scoring import BEST, REPORT_FAMILY, best_models
 from rolescout.schema import GAME_EVENTS, GAME_METADATA, MATCH_FILES, PLAYER_GAMES
-from rolescout.sources.model_tables import load_models
+from rolescout.sources.model_tables import load_families, load_models
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table
 from rolescout.streaming import views
@@ -33,7 +33,7 @@ def stream_outcomes_by_league(spark: SparkSession, data_dir: str, output_dir: st
     """Keep won and lost games per league up to date as player rows arrive. The metadata is fixed."""
     store = ResultStore(spark, output_dir)
     metadata = read_table(spark, data_dir, GAME_METADATA)
-    listings = store.ensure("league_listings", lambda: leagues.league_listings(metadata))
+    listings = store.ensure("league_listings", lambda: views.by_game(leagues.league_listings(metadata)))
     return views.outcomes_by_league(open_feed(store, data_dir, PLAYER_GAMES), listings, store).catch_up()
 
 
@@ -44,16 +44,32 @@ def stream_player_leaderboard(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_win_probability(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    family: str = REPORT_FAMILY,
 ) -> DataFrame:
-    """Score player rows as they arrive. Caps and dragon counts are stored first, so a restart keeps them."""
+    """Score player rows as they arrive, with fixed caps and dragon counts."""
     store = ResultStore(spark, output_dir)
-    history, events = read_table(spark, data_dir, PLAYER_GAMES), read_table(spark, data_dir, GAME_EVENTS)
-    caps = store.ensure("outlier_caps", lambda: features.outlier_caps(history))
-    counts = store.ensure("fixed_dragon_counts", lambda: features.objective_counts(events))
-    models = load_models(spark, model_dir or data_dir, REPORT_FAMILY)
-    players = open_feed(store, data_dir, PLAYER_GAMES)
-    return views.win_probability(players, counts, features.cap_values(caps), models, store).catch_up()
+    caps, counts = _fixed_caps_and_counts(store, data_dir)
+    if family == BEST:
+        history = features.build_features(read_table(spark, data_dir, PLAYER_GAMES), counts, caps)
+        models = best_models(history, load_families(spark, model_dir or data_dir))
+    else:
+        models = load_models(spark, model_dir or data_dir, family)
+    return views.win_probability(open_feed(store, data_dir, PLAYER_GAMES), counts, caps, models, store).catch_up()
+
+
+def stream_model_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored models' accuracy and F1 current, overall and by month, to notice when one goes stale."""
+    store, metadata = ResultStore(spark, output_dir), read_table(spark, data_dir, GAME_METADATA)
+    caps, counts = _fixed_caps_and_counts(store, data_dir)
+    starts = store.ensure("game_starts", lambda: views.by_game(leagues.game_starts(metadata)))
+    players, families = open_feed(store, data_dir, PLAYER_GAMES), load_families(spark, model_dir or data_dir)
+    return views.model_metrics(players, counts, starts, caps, families, store).catch_up()
 
 
 def stream_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,11 +78,20 @@ def stream_match_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return DeliveryLog(store).follow(open_feed(store, data_dir, MATCH_FILES)).catch_up()
 
 
+def _fixed_caps_and_counts(store: ResultStore, data_dir: str) -> tuple[features.Caps, DataFrame]:
+    """Both are stored before the stream starts, so a restart keeps them."""
+    history, events = (read_table(store.spark, data_dir, table) for table in (PLAYER_GAMES, GAME_EVENTS))
+    caps = store.ensure("outlier_caps", lambda: features.outlier_caps(history))
+    counts = store.ensure("fixed_dragon_counts", lambda: views.by_game(features.objective_counts(events)))
+    return features.cap_values(caps), counts
+
+
 JOBS = (
     stream_dragon_kills,
     stream_dragon_feature,
     stream_outcomes_by_league,
     stream_player_leaderboard,
     stream_win_probability,
+    stream_model_metrics,
     stream_match_files,
 )

@@ -40,6 +40,16 @@ class KeyedTable:
             self.replace(self.read(before=batch_id + 1), batch_id)
         return written
 
+    def add(self, amounts: DataFrame, batch_id: int, where: Column | None = None) -> DataFrame:
+        """Add amounts to the rows of their keys, which are not null and all meet ``where``. Returns the new totals."""
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
+        added = amounts.groupBy(*self._keys).agg(*sums).persist()
+        try:
+            earlier = self.read(batch_id, where, matching=added.select(*self._keys))
+            return self.upsert(added.unionByName(earlier).groupBy(*self._keys).agg(*sums), batch_id)
+        finally:
+            added.unpersist()
+
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the whole table anew. The version before it stays for readers that are under way."""
         previous = self._parts(batch_id)
@@ -65,7 +75,7 @@ class KeyedTable:
             rows = join_totals(rows, matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
             latest = [F.max_by(name, _VERSION).alias(name) for name in self._schema.names if name not in self._keys]
-            rows = rows.groupBy(*self._keys).agg(*latest)
+            rows = rows.groupBy(*self._keys).agg(*latest, F.max(_VERSION))
         return rows.select(*self._schema.names)
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> DataFrame:

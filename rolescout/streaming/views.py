@@ -1,6 +1,6 @@
 """The live results. Each function takes streams and returns a ``LiveView``, ready to start with any trigger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rolescout.functions.metrics import CONFUSION_CELLS, confusion_counts
 from rolescout.models import RoleModels
-from rolescout.operators import features, leagues, ranking, scoring
+from rolescout.operators import evaluation, features, leagues, ranking, scoring
+from rolescout.operators.bounded import local_table
 from rolescout.schema import DRAGON_KILLS, MIN_GAMES, OBJECTIVES
 from rolescout.sources.results import ResultStore
 from rolescout.streaming.keyed_table import KeyedTable
@@ -19,6 +21,7 @@ _BOARD_SCHEMA = (
     "player_name string, primary_role string, num_games long,"
     " mean_score double, median_score double, std_score double, place long"
 )
+_SCORES_SCHEMA = "row_id long, role string, probability double, prediction int"
 
 _GAME_BAND_BITS = 20
 MAX_GAME_RANGES = 32
@@ -40,19 +43,15 @@ def checkpointed_writer(stream: DataFrame, store: ResultStore, name: str) -> Dat
     return stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/{name}"))
 
 
-def dragon_kills(events: DataFrame, store: ResultStore) -> LiveView:
-    """Dragons per game and killer."""
-    return _upserted(features.objective_counts(events), store, "dragon_kill_counts", ["game_id", "killer_id"])
-
-
-def outcomes_by_league(players: DataFrame, listings: DataFrame, store: ResultStore) -> LiveView:
-    """Won and lost games per league. The stream remembers each game's outcomes, so resent rows add nothing."""
-    return _upserted(leagues.outcomes_by_league(players, listings), store, "outcomes_by_league", ["league_name", "win"])
+def by_game(rows: DataFrame) -> DataFrame:
+    """The order in which to store the fixed side of a join with a stream, so that a batch reads only its own games."""
+    return rows.repartitionByRange("game_id").sortWithinPartitions("game_id")
 
 
-def _upserted(totals: DataFrame, store: ResultStore, name: str, keys: list[str]) -> LiveView:
-    """Spark's state store keeps the running totals, and each batch writes only those that it changed."""
-    table = KeyedTable(store.folder(name), totals.schema, keys)
+def dragon_kills(events: DataFrame, store: ResultStore) -> LiveView:
+    """Dragons per game and killer. Spark's state store keeps the totals, and a batch writes those that it changed."""
+    totals, name = features.objective_counts(events), "dragon_kill_counts"
+    table = KeyedTable(store.folder(name), totals.schema, ["game_id", "killer_id"])
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
@@ -60,6 +59,22 @@ def _upserted(totals: DataFrame, store: ResultStore, name: str, keys: list[str])
     return LiveView(checkpointed_writer(totals, store, name).outputMode("update").foreachBatch(merge), table.read)
 
 
+def outcomes_by_league(players: DataFrame, listings: DataFrame, store: ResultStore) -> LiveView:
+    """Won and lost games per league. The stream remembers each game's outcomes, so resent rows add nothing."""
+    name = "outcomes_by_league"
+    table = KeyedTable(store.folder(name), "league_name string, win int, num_games long", ["league_name", "win"])
+
+    def merge(outcomes: DataFrame, batch_id: int) -> None:
+        # Without the cache, each use would run the batch against the state store again.
+        outcomes.persist()
+        try:
+            table.add(leagues.count_outcomes(outcomes, listings.where(_near_games_of(outcomes))), batch_id)
+        finally:
+            outcomes.unpersist()
+
+    return LiveView(checkpointed_writer(leagues.game_outcomes(players), store, name).foreachBatch(merge), table.read)
+
+
 def player_leaderboard(players: DataFrame, store: ResultStore, min_games: int = MIN_GAMES) -> LiveView:
     """The outcome leaderboard, republished after each batch from standings and never from past rows.
 
@@ -96,10 +111,9 @@ def dragon_feature(players: DataFrame, events: DataFrame, store: ResultStore) ->
     feature = table("dragon_feature", row_columns, ["row_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        added, nearby = features.objective_counts(batch), _near_games_of(batch)
-        earlier = counts.read(batch_id, nearby, matching=added.select(*kill_keys))
-        totals = added.unionByName(earlier).groupBy(*kill_keys).agg(F.sum(DRAGON_KILLS).alias(DRAGON_KILLS))
-        changed = counts.upsert(totals, batch_id).select("game_id", F.col("killer_id").alias("player_id"))
+        nearby = _near_games_of(batch)
+        totals = counts.add(features.objective_counts(batch), batch_id, nearby)
+        changed = totals.select("game_id", F.col("killer_id").alias("player_id"))
 
         new_rows = batch.where(F.col("row_id").isNotNull()).select(*row_columns)
         rows = new_rows.union(feature.read(batch_id, nearby, matching=changed).select(*row_columns))
@@ -124,7 +138,44 @@ def win_probability(
     players: DataFrame, dragon_counts: DataFrame, caps: features.Caps, models: RoleModels, store: ResultStore
 ) -> LiveView:
     """Each arriving row's win probability, given fixed caps, dragon counts and models. It keeps no state."""
-    scored = scoring.predict(features.build_features(players, dragon_counts, caps), models, ["row_id", "role"])
-    path = store.path("win_probability")
-    writer = checkpointed_writer(scored, store, "win_probability").format("parquet").option("path", path)
-    return LiveView(writer, lambda: store.spark.read.schema(scored.schema).parquet(path))
+    parts = store.folder("win_probability")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = features.build_features(batch, dragon_counts.where(_near_games_of(batch)), caps)
+        parts.write(f"{batch_id:012d}", scoring.predict(rows, models, ["row_id", "role"]))
+
+    def read() -> DataFrame:
+        return parts.read(*names) if (names := parts.names()) else local_table(store.spark, [], _SCORES_SCHEMA)
+
+    return LiveView(checkpointed_writer(players, store, "win_probability").foreachBatch(append), read)
+
+
+def model_metrics(
+    players: DataFrame,
+    dragon_counts: DataFrame,
+    starts: DataFrame,
+    caps: features.Caps,
+    families: Mapping[str, RoleModels],
+    store: ResultStore,
+) -> LiveView:
+    """Accuracy and F1 of every model, over 'all' rows and by the month of their games' ``starts``.
+
+    Only confusion counts are kept, so a row counts in its month however late it is.
+    """
+    model, cells = ["role", "family"], list(CONFUSION_CELLS)
+    schema = ", ".join(["role string, family string, period string", *(f"{cell} long" for cell in cells)])
+    table = KeyedTable(store.folder("model_metrics"), schema, [*model, "period"])
+    periods = F.array_compact(F.array(F.lit("all"), F.date_format(F.to_date("start"), "yyyy-MM")))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        nearby = _near_games_of(batch)
+        rows = features.build_features(batch, dragon_counts.where(nearby), caps)
+        scored = scoring.predict_by_family(rows, families, ["game_id", "role", "win"])
+        per_game = scored.groupBy("game_id", *model).agg(*confusion_counts())
+        dated = per_game.join(starts.where(nearby), "game_id", "left")
+        table.add(dated.withColumn("period", F.explode(periods)), batch_id)
+
+    def read() -> DataFrame:
+        return evaluation.with_metrics(table.read()).drop(*cells)
+
+    return LiveView(checkpointed_writer(players, store, "model_metrics").foreachBatch(merge), read)

@@ -4,4 +4,6 @@ A search fits hundreds of models: roles times folds times candidates. Fitting th
 read the data thousands of times. Here each pass over the partitioned rows advances all of them:
 tasks summarise their own rows (gradients, histograms), Spark adds the summaries up by model, and only
 the updated parameters go back out. A task's share of the rows is bounded, however large a role is.
+
+Any MLlib classifier can take part in the same searches, as a fit of its own (``own_families``).
 """

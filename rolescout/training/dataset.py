@@ -12,27 +12,31 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolescout.cluster import concurrently, shared_folder, ship_package
-from rolescout.errors import InvalidInputError, TooLargeError
+from rolescout.errors import InvalidInputError
 from rolescout.functions.columns import index_in, number_array, random_key
 from rolescout.models.encoder import Encoder, Slots, feature_matrix
 from rolescout.operators.bounded import collect_bounded
 from rolescout.operators.encoding import feature_scaling
 from rolescout.operators.features import in_roles
-from rolescout.operators.scoring import rows_by_role
 from rolescout.schema import FEATURES, ROLES, SEED
+from rolescout.training.vectors import slot_vectors
 
 MIN_ROWS_PER_OUTCOME = 10
-MAX_CHAMPIONS = 4096
-
-# Rows of a block are numbered in 16 bits.
-ROWS_PER_BLOCK = 1 << 15
-MIN_ROWS_PER_TASK = 500
+ROWS_PER_BLOCK = 8192
 MAX_ROWS_PER_TASK = 1_000_000
+VECTORS_PER_TASK = 50_000
+
+# Encoders are parts of models, which one process has to hold.
+_MAX_CHAMPIONS_OF_ALL_COHORTS = 5_000_000
+
+# This tells MLlib the number of classes, which spares it a scan.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class RoleRows(NamedTuple):
@@ -41,6 +45,9 @@ class RoleRows(NamedTuple):
     rows: DataFrame
     sizes: dict[str, int]
 
+    def num_blocks(self, role: str) -> int:
+        return math.ceil(self.sizes[role] / ROWS_PER_BLOCK)
+
 
 def trainable_rows(features: DataFrame, roles: Sequence[str] = ROLES) -> RoleRows:
     """Keep the given roles that have enough wins and losses to learn from. ``features`` should be stored."""
@@ -66,7 +73,7 @@ class Examples(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Up to ``ROWS_PER_BLOCK`` rows of one role, in pseudo-random order, with their subset flags."""
+    """Up to about ``ROWS_PER_BLOCK`` rows of one role, in pseudo-random order, with their subset flags."""
 
     role: str
     keys: np.ndarray
@@ -103,9 +110,10 @@ class TrainingSet:
 
     def __init__(self, source: RoleRows, fitted: Mapping[str, Column], scored: Mapping[str, Column] | None = None):
         self.spark = source.rows.sparkSession
-        self.roles = list(source.sizes)
+        self.source, self.roles = source, list(source.sizes)
+        self._subsets = {**fitted, **(scored or {})}
         shared_folder(self.spark)
-        self.blocks: RDD[Block] = _blocks(source, {**fitted, **(scored or {})}).persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks: RDD[Block] = _blocks(source, self._subsets).persist(StorageLevel.MEMORY_AND_DISK)
         # A lost block is then read back and not shuffled again, and no task carries the query plan.
         self.blocks.checkpoint()
         self.profiles, _ = concurrently(self.spark, [partial(_profiles, source.rows, fitted), self.blocks.count])
@@ -116,6 +124,20 @@ class TrainingSet:
     def __exit__(self, *error) -> None:
         self.blocks.unpersist()
 
+    def rows(self, cohort: Cohort) -> DataFrame:
+        return in_roles(self.source.rows, [cohort.role]).where(self._subsets[cohort.subset])
+
+    def vectors(self, cohort: Cohort) -> DataFrame:
+        """A cohort's ``label`` and ``features``. Their order and partitions, and so MLlib's draws, follow the keys."""
+        encoder, num_rows, _ = self.profiles[cohort]
+        labelled = self.rows(cohort).withColumns({"label": F.col("win").cast("double"), "key": _row_key()})
+        return (
+            slot_vectors(labelled, encoder, ["label", "key"])
+            .repartition(math.ceil(num_rows / VECTORS_PER_TASK), "key")
+            .sortWithinPartitions("key")
+            .select(F.col("label").alias("label", metadata=_TWO_CLASSES), "features")
+        )
+
     def examples(self, cohorts: Iterable[Cohort]) -> RDD[tuple[Cohort, Examples]]:
         """Each block's encoded rows of each cohort that it has rows of."""
         encoders = {cohort: self.profiles[cohort].encoder for cohort in cohorts}
@@ -142,7 +164,7 @@ def _profiles(rows: DataFrame, subsets: Mapping[str, Column]) -> dict[Cohort, Co
         rows.sparkSession,
         [
             partial(collect_bounded, feature_scaling(members, Cohort._fields), "cohorts"),
-            partial(collect_bounded, picks, "champions over all roles and folds"),
+            partial(collect_bounded, picks, "champions over all roles and folds", _MAX_CHAMPIONS_OF_ALL_COHORTS),
         ],
     )
     picks_by_cohort = defaultdict(list)
@@ -152,8 +174,6 @@ def _profiles(rows: DataFrame, subsets: Mapping[str, Column]) -> dict[Cohort, Co
     profiles = {}
     for role, subset, means, scales in scalings:
         found = picks_by_cohort[role, subset]
-        if len(found) > MAX_CHAMPIONS:
-            raise TooLargeError(f"Role {role} has more than {MAX_CHAMPIONS:,} distinct champions")
         champions = sorted((pick.champion_name for pick in found), key=lambda name: (name is None, name))
         encoder = Encoder(np.array(means), np.array(scales), tuple(champions))
         num_rows, num_wins = sum(pick.size for pick in found), sum(pick.wins for pick in found)
@@ -162,45 +182,45 @@ def _profiles(rows: DataFrame, subsets: Mapping[str, Column]) -> dict[Cohort, Co
 
 
 def _blocks(source: RoleRows, subsets: Mapping[str, Column]) -> RDD[Block]:
-    """Lay the roles end to end, each in pseudo-random order, and cut that line into equal partitions.
+    """Deal each role's rows into blocks by their keys, and give every partition a run of whole blocks.
 
-    A large role simply gets more partitions, and a partition reports on the models of few roles.
+    Which rows share a block thus depends on the rows alone. A large role simply gets more partitions, and a
+    partition reports on the models of few roles.
     """
-    spark, total = source.rows.sparkSession, sum(source.sizes.values())
-    busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_ROWS_PER_TASK)
-    partitions = max(math.ceil(total / MAX_ROWS_PER_TASK), busy_cores, 2)
-
-    key, role, sizes = random_key("training", SEED), index_in(source.sizes, F.col("role")), list(source.sizes.values())
-    start = F.get(number_array(list(accumulate(sizes, initial=0))), role)
-    position = start + (key / 2.0**64 + 0.5) * F.get(number_array(sizes), role)
-    partition = F.least(F.floor(position * partitions / max(total, 1)), F.lit(partitions - 1)).cast("int")
+    spark, counts = source.rows.sparkSession, [source.num_blocks(role) for role in source.sizes]
+    busy_cores = min(spark.sparkContext.defaultParallelism, sum(counts))
+    partitions = max(math.ceil(sum(source.sizes.values()) / MAX_ROWS_PER_TASK), busy_cores, 2)
+
+    role, key = index_in(source.sizes, F.col("role")), _row_key()
+    first_block = F.get(number_array(list(accumulate(counts, initial=0))), role)
+    block = first_block + F.pmod(key, F.get(number_array(counts), role))
+    partition = F.floor(block * partitions / max(sum(counts), 1)).cast("int")
     flags = F.struct(*(F.coalesce(flag, F.lit(False)).alias(name) for name, flag in subsets.items()))
 
     ship_package(spark)
     return (
         source.rows.repartitionById(partitions, partition)
-        .select("role", "win", "champion_name", *FEATURES, key.alias("key"), flags.alias("subsets"))
-        .sortWithinPartitions("role", "key")
+        .withColumns({"block": block, "key": key, "subsets": flags})
+        .select("block", "key", "subsets", "role", "win", "champion_name", *FEATURES)
+        .sortWithinPartitions("block", "key")
         .mapInArrow(_pack, "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))
     )
 
 
+def _row_key() -> Column:
+    return random_key("training", SEED)
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup a partition's batches, which are sorted by role, into blocks."""
+    """Regroup a partition's batches, which are sorted by block, into blocks."""
     pieces = (
-        (role, batch.take(rows))
+        (number, batch.filter(pc.equal(batch["block"], number)))
         for batch in batches
-        for role, rows in rows_by_role(batch, batch["role"].unique().to_pylist())
+        for number in batch["block"].unique().to_pylist()
     )
-    for _, of_role in groupby(pieces, key=itemgetter(0)):
-        waiting = None
-        for _, piece in of_role:
-            waiting = piece if waiting is None else pa.concat_batches([waiting, piece])
-            while waiting.num_rows > ROWS_PER_BLOCK:
-                yield _packed_block(waiting.take(np.arange(ROWS_PER_BLOCK)))
-                waiting = waiting.slice(ROWS_PER_BLOCK)
-        yield _packed_block(waiting)
+    for _, of_block in groupby(pieces, key=itemgetter(0)):
+        yield _packed_block(pa.concat_batches([piece for _, piece in of_block]))
 
 
 def _packed_block(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,10 +4,13 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from rolescout.cluster import checkpointed, concurrently
 from rolescout.models import Slots, WinModel
 from rolescout.training.dataset import Cohort, CohortProfile, TrainingSet
 
@@ -41,11 +44,11 @@ class Learner(ABC):
     @classmethod
     @abstractmethod
     def train(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[WinModel]:
-        """Fit several models of this family in shared passes. Each cohort has both wins and losses."""
+        """Fit several models of this family together. Each cohort has both wins and losses."""
 
     @abstractmethod
     def footprint(self, profile: CohortProfile) -> int:
-        """A bound on the nodes or numbers that one fit keeps, which decides how many share their passes."""
+        """A bound on the nodes or numbers that one fit keeps, which decides how many are trained together."""
 
     def covered_by(self, candidates: Sequence[Self]) -> Self:
         """The learner to fit in place of this candidate, because its model contains this one's."""
@@ -55,3 +58,26 @@ class Learner(ABC):
     def probabilities(model: WinModel, slots: Slots, covered: Sequence[Self]) -> list[np.ndarray]:
         """What each covered candidate's own model would predict, read off the model that covers them."""
         return [model.probability(slots)] * len(covered)
+
+
+class MLlibLearner(Learner):
+    """A family whose fits are MLlib jobs. They run side by side, and those of a cohort share its cached vectors."""
+
+    @abstractmethod
+    def fit(self, vectors: DataFrame, profile: CohortProfile) -> WinModel:
+        """Fit one model on a cohort's ``label`` and ``features``."""
+
+    @classmethod
+    def train(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[WinModel]:
+        def prepared(cohort: Cohort) -> tuple[Cohort, DataFrame]:
+            # Without the checkpoint, every task of every iteration would carry the query plan.
+            return cohort, checkpointed(data.vectors(cohort)).cache()
+
+        vectors = dict(concurrently(data.spark, [partial(prepared, cohort) for cohort in fits_by_cohort(fits)]))
+        try:
+            return concurrently(
+                data.spark, [partial(learner.fit, vectors[cohort], data.profiles[cohort]) for cohort, learner in fits]
+            )
+        finally:
+            for rows in vectors.values():
+                rows.unpersist()

@@ -41,8 +41,7 @@ class Study(NamedTuple):
 def fit_roles(source: RoleRows, is_train: Column, learner: Learner) -> RoleModels:
     """One model per role, fitted on the rows that ``is_train`` marks."""
     with TrainingSet(source, {_TRAIN: is_train}) as data:
-        models = fit_and_assess(data, {Fit(Cohort(role, _TRAIN), learner): () for role in data.roles}).models
-    return {fit.cohort.role: model for fit, model in models.items()}
+        return _fitted_on_train(data, dict.fromkeys(data.roles, learner))
 
 
 def logistic_weights(source: RoleRows, is_train: Column, learner: Logistic) -> Study:
@@ -62,8 +61,8 @@ def grid_search(source: RoleRows, candidates: Candidates) -> Study:
     """Cross-validate one family's candidates on all rows, and refit each role's best on all of them."""
     with _folded(source, is_test=None) as data:
         scores = _fold_scores(data, list(candidates.values()))
-        best = {role: _best_candidate(scores, role, candidates) for role in data.roles}
-        models = fit_and_assess(data, {Fit(Cohort(role, _TRAIN), best[role]): () for role in best}).models
+        best = {role: candidates[_best_number(scores, role, candidates)] for role in data.roles}
+        models = _fitted_on_train(data, best)
 
     rows = []
     for role, (number, learner) in product(best, candidates.items()):
@@ -78,43 +77,60 @@ def grid_search(source: RoleRows, candidates: Candidates) -> Study:
         "is_best": "boolean",
     }
     results = local_table(data.spark, rows, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    return Study(results, {fit.cohort.role: model for fit, model in models.items()})
+    return Study(results, models)
 
 
 def compare_families(source: RoleRows, space: Mapping[str, Candidates], choose_by: str = "f1") -> Study:
     """Tune each family on the training rows, refit its best candidate and try that on the test rows.
 
-    Each role keeps the family with the highest test ``f1``, the earlier on ties. Choosing by ``cv_f1``
-    instead keeps the test rows out of that choice too.
+    The results have a row for every candidate, and test scores in those that ``is_chosen`` marks. Each role keeps the
+    family with the highest test ``f1``, the earlier on ties. Choosing by ``cv_f1`` instead keeps the test rows out of
+    that choice too.
     """
     if choose_by not in ("f1", "cv_f1"):
         raise ValueError("Families are chosen by 'f1' or by 'cv_f1'")
     with _folded(source, sampling.held_out_flag(source.rows)) as data:
         scores = _fold_scores(data, [learner for candidates in space.values() for learner in candidates.values()])
         finalists = {
-            role: [Fit(Cohort(role, _TRAIN), _best_candidate(scores, role, family)) for family in space.values()]
-            for role in data.roles
+            (role, family): Fit(Cohort(role, _TRAIN), space[family][_best_number(scores, role, space[family])])
+            for role, family in product(data.roles, space)
         }
-        confusions, models = fit_and_assess(data, {fit: [_TEST] for fits in finalists.values() for fit in fits})
+        confusions, models = fit_and_assess(data, {fit: [_TEST] for fit in finalists.values()})
 
     rows, winners = [], {}
-    for role, fits in finalists.items():
-        marks = {fit: {"f1": confusions[fit, _TEST].f1, "cv_f1": fmean(scores[role, fit.learner])} for fit in fits}
-        winner = max(marks.items(), key=lambda entry: entry[1][choose_by])[0]
-        winners[role] = models[winner]
-        for fit in fits:
-            test = confusions[fit, _TEST]
+    for role in data.roles:
+        fits = {family: finalists[role, family] for family in space}
+        marks = {
+            family: confusions[fit, _TEST].f1 if choose_by == "f1" else fmean(scores[role, fit.learner])
+            for family, fit in fits.items()
+        }
+        winner = max(marks, key=marks.get)
+        winners[role] = models[fits[winner]]
+        for family, fit in fits.items():
+            test, chosen = confusions[fit, _TEST], _best_number(scores, role, space[family])
             sizes = data.profiles[fit.cohort].num_rows, test.num_rows
-            tuning = json.dumps(fit.learner.settings()), marks[fit]["cv_f1"]
-            testing = test.tp, test.fp, test.fn, test.tn, test.accuracy, test.f1
-            rows.append((role, fit.learner.family, *sizes, *tuning, *testing, fit == winner))
+            tested = True, test.tp, test.fp, test.fn, test.tn, test.accuracy, test.f1, family == winner
+            untested = False, *[None] * 6, False
+            for number, learner in space[family].items():
+                tuning = json.dumps(learner.settings(), default=str), fmean(scores[role, learner])
+                rows.append((role, family, number, *sizes, *tuning, *(tested if number == chosen else untested)))
     schema = (
-        "role string, family string, n_train long, n_test long, params string, cv_f1 double,"
-        " tp long, fp long, fn long, tn long, accuracy double, f1 double, is_best boolean"
+        "role string, family string, candidate int, n_train long, n_test long, params string, cv_f1 double,"
+        " is_chosen boolean, tp long, fp long, fn long, tn long, accuracy double, f1 double, is_best boolean"
     )
     return Study(local_table(data.spark, rows, schema), winners)
 
 
+def held_out_counts(source: RoleRows, is_test: Column, learner: Learner) -> list[tuple]:
+    """Per role: its name, its number of training rows, and tp, fp, fn and tn on the rows that ``is_test`` marks."""
+    with TrainingSet(source, {_TRAIN: ~is_test}, {_TEST: is_test}) as data:
+        confusions = assess(data, {Fit(Cohort(role, _TRAIN), learner): [_TEST] for role in data.roles})
+    return [
+        (fit.cohort.role, data.profiles[fit.cohort].num_rows, test.tp, test.fp, test.fn, test.tn)
+        for (fit, _), test in confusions.items()
+    ]
+
+
 def generalization_gaps(source: RoleRows, learners: Sequence[Learner]) -> DataFrame:
     """Per role and learner, F1 on the fitted rows, on the folds left out and on the test rows."""
     with _folded(source, sampling.held_out_flag(source.rows)) as data:
@@ -201,6 +217,12 @@ def _folded(source: RoleRows, is_test: Column | None) -> TrainingSet:
     )
 
 
+def _fitted_on_train(data: TrainingSet, learners: Mapping[str, Learner]) -> RoleModels:
+    fits = {role: Fit(Cohort(role, _TRAIN), learner) for role, learner in learners.items()}
+    models = fit_and_assess(data, dict.fromkeys(fits.values(), ())).models
+    return {role: models[fit] for role, fit in fits.items()}
+
+
 def _fold_scores(data: TrainingSet, learners: Sequence[Learner]) -> dict[tuple[str, Learner], list[float]]:
     """Per role and learner, the F1 on each fold of a model fitted on the others."""
     pairs = list(product(data.roles, learners))
@@ -213,6 +235,6 @@ def _fold_scores(data: TrainingSet, learners: Sequence[Learner]) -> dict[tuple[s
     }
 
 
-def _best_candidate(scores: Mapping[tuple[str, Learner], list[float]], role: str, candidates: Candidates) -> Learner:
+def _best_number(scores: Mapping[tuple[str, Learner], list[float]], role: str, candidates: Candidates) -> int:
     """The highest mean F1 wins; ties go to the lowest number."""
-    return candidates[max(sorted(candidates), key=lambda number: fmean(scores[role, candidates[number]]))]
+    return max(sorted(candidates), key=lambda number: fmean(scores[role, candidates[number]]))

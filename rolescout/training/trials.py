@@ -8,11 +8,12 @@ from typing import NamedTuple
 import numpy as np
 
 from rolescout.cluster import concurrently
-from rolescout.functions.metrics import WIN_THRESHOLD
+from rolescout.functions.metrics import WIN_THRESHOLD, confusion_counts
 from rolescout.models import WinModel
 from rolescout.operators.scoring import MAX_BROADCAST_PARAMETERS, broadcast_models
 from rolescout.training.dataset import Block, TrainingSet
 from rolescout.training.learner import Fit, Learner
+from rolescout.training.own_families import OwnModel
 from rolescout.training.passes import summarise
 
 
@@ -85,7 +86,9 @@ def _run(data: TrainingSet, trials: Mapping[Fit, Sequence[str]], keep_models: bo
             for fit in wave
             for subset in {name for learner in covered[fit] for name in trials[Fit(fit.cohort, learner)]}
         ]
-        findings.confusions.update(_confusions(data, models, checks))
+        in_jvm = [check for check in checks if isinstance(models.get(check.fit), OwnModel)]
+        findings.confusions.update(_confusions(data, models, [check for check in checks if check not in in_jvm]))
+        findings.confusions.update(concurrently(data.spark, [partial(_own_confusion, data, models, c) for c in in_jvm]))
         if keep_models:
             findings.models.update(models)
     return findings
@@ -104,6 +107,13 @@ def _waves(data: TrainingSet, fits: Iterable[Fit]) -> Iterator[list[Fit]]:
     yield wave
 
 
+def _own_confusion(
+    data: TrainingSet, models: Mapping[Fit, OwnModel], check: _Check
+) -> tuple[tuple[Fit, str], Confusion]:
+    scored = models[check.fit].predict(data.rows(check.fit.cohort._replace(subset=check.subset)), ["win"])
+    return (check.fit, check.subset), Confusion(**scored.agg(*confusion_counts()).first().asDict())
+
+
 def _confusions(
     data: TrainingSet, models: Mapping[Fit, WinModel], checks: Sequence[_Check]
 ) -> dict[tuple[Fit, str], Confusion]:

@@ -58,10 +58,13 @@ def test_a_stopped_run_from_an_archive_resumes_where_it_was(spark, tiny_dir, tmp
 
     with pytest.raises(InvalidInputError, match="other settings"):
         analysis.full_analysis(spark, tiny_dir, str(out), CHEAPEST)
+    Path(data_dir, "data.zip").write_bytes(zipped({}))
+    with pytest.raises(InvalidInputError, match="another input"):
+        analysis.full_analysis(spark, data_dir, str(out), CHEAPEST)
 
 
 def test_empty_tables_give_empty_results(spark, empty_dir):
-    counts = dict(tuples(analysis.quick_full_analysis(spark, empty_dir)))
+    counts = dict(tuples(analysis.full_analysis(spark, empty_dir)))
     always_filled = {"table_profile": 3, "correlation_matrix": 121, "missing_counts": 16}
     assert counts == dict.fromkeys(analysis.MAIN_RESULTS, 0) | always_filled
 

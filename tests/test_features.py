@@ -1,5 +1,7 @@
 """Feature and exploration rules on rows small enough to work out by hand."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from rolescout.errors import InvalidInputError, MissingInputError
 from rolescout.operators import encoding, features, profiling
 from rolescout.plans import exploration, exploration_sql, quality
 from rolescout.plans import features as feature_jobs
-from rolescout.schema import GAME_EVENTS, PLAYER_GAMES
+from rolescout.schema import GAME_EVENTS, MATCH_TABLES, PLAYER_GAMES
 from rolescout.sources.results import ResultStore
 from rolescout.sources.tables import read_table
 from tests.support import arrow_table, assert_same_rows, frame, player_rows, run_sql, tuples, write_tables
@@ -90,13 +92,19 @@ def test_each_role_of_the_stored_feature_table_reads_alone(spark, tiny_dir, tmp_
     whole = feature_jobs.feature_table(spark, tiny_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path / "feature_table/role_folder=Mid")), whole.where("role = 'Mid'"))
     assert ResultStore(spark, str(tmp_path)).read("missing_counts").count() == 16
+    assert_same_rows(feature_jobs.read_features(spark, str(tmp_path)), whole)
 
 
 def test_previews_hold_the_three_lowest_keys(spark, messy_dir, tmp_path):
     quality.table_profile(spark, messy_dir, str(tmp_path))
     lowest = run_sql(messy_dir, "SELECT game_id FROM game_metadata ORDER BY game_id NULLS LAST LIMIT 3")
     assert_same_rows(ResultStore(spark, str(tmp_path)).read("game_metadata_preview").select("game_id"), lowest)
-    assert quality.table_previews(spark, messy_dir).count() == 9
+    previews = quality.table_previews(spark, messy_dir).collect()
+    for table in MATCH_TABLES:
+        records = [json.loads(row.record) for row in previews if row.table_name == table.name]
+        first_rows = run_sql(messy_dir, f"FROM {table.name} WHERE #1 IS NOT NULL ORDER BY ALL NULLS FIRST LIMIT 3")
+        expected = first_rows.select(table.required)
+        assert_same_rows(pa.Table.from_pylist(records, expected.schema), expected)
 
 
 def test_tables_from_other_tools_get_the_declared_types(spark, tmp_path):

@@ -9,19 +9,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rolescout.errors import InvalidInputError, TooLargeError
+from rolescout.errors import InvalidInputError
 from rolescout.models.trees import Trees
 from rolescout.operators.attribution import feature_attributions
 from rolescout.operators.bounded import local_table
 from rolescout.schema import FEATURES
 from rolescout.sources.model_tables import load_models, save_models
 from rolescout.sources.results import ResultStore
-from rolescout.training import dataset, forest, mllib, passes, studies
+from rolescout.training import boosted, dataset, forest, passes, perceptron, studies
 from rolescout.training.boosted import Boosted
 from rolescout.training.dataset import Cohort, Examples, RoleRows, TrainingSet, trainable_rows
 from rolescout.training.forest import Forest
 from rolescout.training.learner import Fit
 from rolescout.training.logistic import Logistic
+from rolescout.training.own_families import OwnClassifier
 from rolescout.training.perceptron import Perceptron
 from rolescout.training.randomness import bootstrap_counts, scrambled, tree_keys, uniform_draws
 from rolescout.training.trials import Confusion, assess, fit_and_assess
@@ -31,6 +32,13 @@ TOP = Cohort("Top", "train")
 SMALL_LEARNERS = [Logistic(1.0, "l1"), Forest(12, 2, 30), Boosted(0.3, 3, 20), Perceptron(hidden_layers=(20, 10))]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_blocks():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "ROWS_PER_BLOCK", 600)
+        yield
+
+
 @pytest.fixture(scope="module")
 def games() -> pd.DataFrame:
     """Made-up games with few distinct values, so that binning loses no split. Top has most of the rows."""
@@ -103,10 +111,10 @@ def test_ridge_logistic_equals_mllib(spark, data, top):
 
 def test_a_search_scores_its_folds_as_mllib_does(source):
     mid = trainable_rows(source.rows, ["Mid"])
-    own = studies.grid_search(mid, {0: Logistic(0.1, "l2"), 1: Logistic(0.0001, "l1")}).results.where("is_best").first()
     solver = LogisticRegression(regParam=1 / (0.1 * mid.sizes["Mid"] * 2 / 3), standardization=False)
-    scores = [f1 for _, f1 in tuples(mllib.cross_validate(mid, [solver]), "fold", "f1")]
-    assert [own.f1_fold0, own.f1_fold1, own.f1_fold2] == pytest.approx(scores)
+    space = {"built in": {0: Logistic(0.1, "l2")}, "mllib": {0: OwnClassifier("mllib", solver)}}
+    (own,), (expected,) = tuples(studies.compare_families(mid, space).results, "cv_f1")
+    assert own == pytest.approx(expected)
 
 
 def test_lasso_logistic_meets_the_conditions_of_a_minimum(data, top):
@@ -120,7 +128,7 @@ def test_lasso_logistic_meets_the_conditions_of_a_minimum(data, top):
 
 
 @pytest.mark.parametrize("learner", [Boosted(0.3, 1, 12, 1.0), Boosted(0.2, 4, 20, 0.8)], ids=["stumps", "deeper"])
-def test_boosted_leaves_and_last_splits_follow_all_earlier_trees(data, top, learner):
+def test_boosted_leaves_and_splits_at_every_depth_follow_all_earlier_trees(data, top, learner):
     (model,) = fitted(data, learner)
     trees, log_odds = model.trees, np.full(len(top.wins), np.log(top.wins.mean() / (1 - top.wins.mean())))
     samples = uniform_draws(tree_keys(learner.seed, np.arange(learner.num_trees)), top.keys) < learner.subsample
@@ -137,7 +145,7 @@ def test_boosted_leaves_and_last_splits_follow_all_earlier_trees(data, top, lear
                 step = -gradient[rows].sum() / (curvature[rows].sum() + 1)
                 assert trees.value[node] == pytest.approx(learner.learning_rate * step, abs=1e-5)
                 log_odds[rows] += trees.value[node]
-            elif trees.depth[node] == learner.max_depth - 1:
+            else:
                 options = possible_sides(top.slots, rows, range(top.slots.shape[1]))
                 lefts = np.array([reached[trees.left[node]], *options])
                 sides = np.array([lefts, rows & ~lefts])
@@ -157,7 +165,10 @@ def test_every_forest_split_is_the_best_of_its_drawn_slots(data, top):
         for node, rows in reached.items():
             share = np.average(top.wins[rows], weights=counts[rows])
             assert (trees.cover[node], trees.value[node]) == (counts[rows].sum(), pytest.approx(share))
-            options = possible_sides(top.slots, rows, np.flatnonzero(draws[node_keys[node] % len(draws)]))
+            for _ in range(forest.MAX_DRAWS_PER_NODE):
+                if options := possible_sides(top.slots, rows, np.flatnonzero(draws[node_keys[node] % len(draws)])):
+                    break
+                (node_keys[node],) = scrambled(~np.array([node_keys[node]]))
             may_split = 0 < share < 1 and trees.cover[node] >= 5 and trees.depth[node] < 7
             assert trees.is_split[node] == bool(options and may_split)
             if trees.is_split[node]:
@@ -170,9 +181,50 @@ def test_every_forest_split_is_the_best_of_its_drawn_slots(data, top):
                 node_keys |= zip(children, scrambled(node_keys[node] + np.arange(2, dtype=np.uint64)), strict=True)
 
 
-def test_the_leaf_share_bounds_a_forest(data):
-    trees = fitted(data, Forest(max_depth=None, num_trees=5, min_leaf_share=1 / 16))[0].trees
-    assert (16 * trees.cover >= trees.cover[trees.roots][trees.tree]).all()
+def test_boosting_in_passes_and_on_copies_gives_the_same_trees(data, monkeypatch):
+    (on_copies,) = fitted(data, Boosted(0.3, 6, 4, 0.8))
+    monkeypatch.setattr(boosted, "MAX_COPIED_ROWS", 0)
+    assert fitted(data, Boosted(0.3, 6, 4, 0.8))[0].trees.to_arrow() == on_copies.trees.to_arrow()
+
+
+def generated_role(spark, size: int, champions: int) -> RoleRows:
+    """Made-up games of Top, which the kills decide up to some noise."""
+    stats = {name: F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(50)) for name in (*FEATURES, "luck")}
+    rows = spark.range(size).withColumns(stats).withColumnRenamed("id", "row_id")
+    win = (F.col("player_kills") + F.col("luck") / 3 > 33).cast("int")
+    champion = (F.col("row_id") % champions).cast("string")
+    return trainable_rows(rows.withColumns({"role": F.lit("Top"), "win": win, "champion_name": champion}))
+
+
+def test_a_large_forest_obeys_min_split_and_grows_pure_leaves(spark, monkeypatch):
+    monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 20_000)
+    with TrainingSet(generated_role(spark, 40_000, 120), {"train": F.lit(True)}) as large:
+        two, five = (model.trees for model in fitted(large, Forest(None, 2, 2), Forest(None, 5, 2)))
+    assert (two.cover[two.is_split].min(), five.cover[five.is_split].min()) == (2, 5)
+    is_impure_leaf = ~two.is_split & (two.value % 1 != 0) & (two.depth < forest.UNLIMITED_DEPTH)
+    assert two.cover[is_impure_leaf].sum() < 0.001 * two.cover[two.roots].sum()
+
+
+def test_max_rows_bounds_what_a_tree_draws(data):
+    trees = fitted(data, Forest(max_depth=2, num_trees=20, max_rows=200))[0].trees
+    assert trees.cover[trees.roots].mean() == pytest.approx(200, rel=0.05)
+
+
+def test_the_perceptrons_gradient_is_that_of_its_penalised_loss():
+    generator = np.random.default_rng(0)
+    inputs, wins, point = generator.normal(size=(9, 3)), generator.random(9) < 0.5, generator.normal(size=21)
+
+    def loss(flat: np.ndarray) -> float:
+        log_odds = np.maximum(inputs @ flat[:12].reshape(4, 3).T + flat[12:16], 0) @ flat[16:20] + flat[20]
+        return np.logaddexp(0, (1 - 2 * wins) * log_odds).mean() + 0.15 * (flat[np.r_[:12, 16:20]] ** 2).sum()
+
+    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(21)]
+    np.testing.assert_allclose(perceptron.loss_gradient(point, (3, 4, 1), 0.3, inputs, wins), expected, atol=1e-7)
+
+
+def test_alpha_shrinks_the_perceptrons_weights(data):
+    free, penalised = fitted(data, *(Perceptron(alpha, (20,), max_iterations=100) for alpha in (0, 10)))
+    assert np.abs(penalised.layers[0].weights).sum() < np.abs(free.layers[0].weights).sum() / 2
 
 
 @pytest.mark.parametrize(
@@ -219,6 +271,7 @@ def test_one_outcome_is_predicted_throughout(data, games):
 
 
 def test_merging_on_the_executors_gives_the_same_models(data, games, findings, monkeypatch):
+    monkeypatch.setattr(boosted, "MAX_COPIED_ROWS", 0)
     monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(passes, "SINGLE_SHUFFLE_PARTITIONS", 1)
     assert_same_predictions(games, fitted(data, *SMALL_LEARNERS), findings)
@@ -234,6 +287,7 @@ def test_lost_caches_are_recomputed_to_the_same_models(spark, data, games, findi
 
     monkeypatch.setattr(passes.RowState, "update", update_after_losing_every_executor)
     monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosted, "MAX_COPIED_ROWS", 0)
     assert_same_predictions(games, [fitted(data, learner)[0] for learner in SMALL_LEARNERS[:3]], findings)
 
 
@@ -245,7 +299,7 @@ def test_models_depend_on_neither_partitioning_nor_held_out_rows(source, games,
     rows = source.rows.withColumns(changes)
     with TrainingSet(source._replace(rows=rows.repartition(5)), {"train": is_train}) as other:
         assert other.blocks.getNumPartitions() == 7
-        assert_same_predictions(games, fitted(other, *SMALL_LEARNERS[:3]), findings)
+        assert_same_predictions(games, fitted(other, *SMALL_LEARNERS), findings)
 
 
 def test_saved_models_load_unchanged_and_can_be_explained(spark, source, games, findings, tmp_path, monkeypatch):
@@ -259,13 +313,13 @@ def test_saved_models_load_unchanged_and_can_be_explained(spark, source, games,
 
 
 def test_large_partitions_are_cut_into_blocks_without_losing_rows(spark, monkeypatch):
-    monkeypatch.setattr(dataset, "MIN_ROWS_PER_TASK", 10**6)
+    monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 15_000)
     row_id = F.col("row_id")
     columns = {"role": F.when(row_id < 50, "Mid").otherwise("Top"), "win": row_id % 2, "champion_name": F.lit("a")}
     rows = spark.range(150_000).toDF("row_id").withColumns(columns | dict.fromkeys(FEATURES, row_id))
     with TrainingSet(trainable_rows(rows), {"train": row_id % 3 == 0}) as large:
         blocks = large.blocks.collect()
-    assert max(len(block.wins) for block in blocks) == dataset.ROWS_PER_BLOCK
+    assert max(len(block.wins) for block in blocks) == pytest.approx(dataset.ROWS_PER_BLOCK, rel=0.03)
     assert sorted(np.concatenate([block.features[:, 0] for block in blocks])) == list(range(150_000))
     assert all((block.subsets["train"] == (block.features[:, 0] % 3 == 0)).all() for block in blocks)
 
@@ -275,10 +329,13 @@ def test_other_roles_are_refused(source):
         trainable_rows(source.rows, ["ADC"])
 
 
-def test_an_unbounded_vocabulary_is_refused(source, monkeypatch):
-    monkeypatch.setattr(dataset, "MAX_CHAMPIONS", 4)
-    with pytest.raises(TooLargeError, match="distinct champions"):
-        studies.fit_roles(source, F.lit(True), Logistic())
+def test_a_role_with_thousands_of_champions_trains(spark, monkeypatch):
+    monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 3000)
+    learners = [Logistic(), Logistic(1.0, "l1"), Forest(3, 2, 4), Boosted(num_trees=5), Perceptron(0, (4,), 2)]
+    with TrainingSet(generated_role(spark, 6000, 5000), {"train": F.lit(True)}) as wide:
+        findings = fit_and_assess(wide, {Fit(TOP, learner): ["train"] for learner in learners})
+    assert [model.encoder.num_slots for model in findings.models.values()] == [5016] * len(learners)
+    assert min(findings.confusions[Fit(TOP, learners[number]), "train"].f1 for number in (0, 1, 3)) > 0.85
 
 
 @pytest.mark.parametrize(

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rolescout.errors import InvalidInputError
 from rolescout.operators.bounded import local_table
 from rolescout.plans import exploration_sql, features_sql, ranking_sql, scoring_sql
 from rolescout.schema import GAME_EVENTS, MATCH_FILES, PLAYER_GAMES, Table
@@ -39,6 +41,7 @@ def forget_last_commit(output_dir: Path) -> None:
         pytest.param(jobs.stream_dragon_feature, features_sql.DRAGON_FEATURE, id="dragon_feature"),
         pytest.param(jobs.stream_outcomes_by_league, exploration_sql.OUTCOMES_BY_LEAGUE, id="outcomes_by_league"),
         pytest.param(jobs.stream_player_leaderboard, ranking_sql.PLAYER_LEADERBOARD, id="player_leaderboard"),
+        pytest.param(jobs.stream_model_metrics, scoring_sql.MODEL_METRICS_BY_PERIOD, id="model_metrics"),
     ],
 )
 def test_a_crash_after_writing_loses_and_doubles_nothing(spark, tiny_dir, tmp_path, monkeypatch, job, sql):
@@ -96,6 +99,32 @@ def test_a_folder_is_published_when_complete_and_replaced_when_its_sources_chang
     assert step({"notes.txt": b"?"}) == (["loose"] * 3, [1])
 
 
+def test_a_batch_opens_no_earlier_delivery_of_another_folder(spark, tmp_path):
+    for folder in ("first", "second"):
+        archive = zipped(dict.fromkeys(NEEDED_FILES, b"game_id\n1\n"))
+        arrive(tmp_path / "in", MATCH_FILES, [{"file_path": f"{folder}/data.zip", "file_bytes": archive}])
+        manifest = jobs.stream_match_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        for part in (tmp_path / "out/unpacked").rglob("*.parquet"):
+            part.write_bytes(b"spoilt on purpose, so that reading it fails")
+    assert manifest.count() == 6
+
+
+def test_ids_stored_as_doubles_are_converted(spark, tmp_path):
+    (tmp_path / "game_events").mkdir()
+    events = {"game_id": [1, 1, 1], "event_type": ["drake_kill"] * 3, "killer_id": [7.0, 7.0, float("nan")]}
+    pq.write_table(pa.table(events), tmp_path / "game_events/0.parquet")
+    assert tuples(jobs.stream_dragon_kills(spark, str(tmp_path))) == [(1, 7, 2)]
+
+
+def test_a_restart_on_a_changed_file_is_refused(spark, tmp_path):
+    event = {"game_id": 1, "event_type": "drake_kill", "killer_id": 7}
+    pq.write_table(arrow_table(GAME_EVENTS, [event]), tmp_path / "game_events.parquet")
+    assert tuples(jobs.stream_dragon_kills(spark, str(tmp_path), str(tmp_path / "out"))) == [(1, 7, 1)]
+    pq.write_table(arrow_table(GAME_EVENTS, [event, event]), tmp_path / "game_events.parquet")
+    with pytest.raises(InvalidInputError, match="another input"):
+        jobs.stream_dragon_kills(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_a_keyed_table_compacts_without_changing_its_rows(spark, tmp_path):
     schema, expected = "name string, total long", {}
     table = KeyedTable(ResultStore(spark, str(tmp_path)), schema, ["name"], compact_every=2)

@@ -1,17 +1,24 @@
 """The training jobs from end to end: held-out accuracy, bookkeeping and what they store."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from rolescout.plans import features_sql, preparation, preparation_sql, ranking_sql, training
+from rolescout.plans.features import read_features
 from rolescout.schema import FAMILIES, PLAYER_GAMES, ROLES
 from rolescout.sources.model_tables import load_best_models, load_models
 from rolescout.sources.results import ResultStore
 from rolescout.training import grids
+from rolescout.training.boosted import Boosted
+from rolescout.training.own_families import OwnClassifier, load_own_models
 from tests.support import CHEAPEST, arrow_table, assert_same_rows, encoded, player_rows, run_sql, write_tables
 
 
@@ -79,10 +86,21 @@ def test_fitted_models_predict_held_out_games(spark, small_dir, features, tmp_pa
         np.testing.assert_allclose(rows["probability"], models[role].probability(encoded(models[role], rows)))
 
 
-def test_grid_numbers_and_the_quick_search():
-    assert [len(grids.GRIDS[family]) for family in FAMILIES] == [8, 18, 54, 4]
-    quick = pd.DataFrame(learner.settings() for learner in grids.search_space(grids.QUICK_SEARCH)["boosted"].values())
-    assert (quick.nunique() == 2).all()
+def test_the_default_searches_are_the_whole_grids_in_order():
+    axes = {
+        "logistic": {"c": [0.01, 0.1, 1, 10], "penalty": ["l1", "l2"]},
+        "forest": {"max_depth": [None, 10, 20], "min_split": [2, 5], "num_trees": [100, 200, 300]},
+        "boosted": {
+            "learning_rate": [0.01, 0.1, 0.2],
+            "max_depth": [3, 6, 8],
+            "num_trees": [100, 200, 300],
+            "subsample": [0.8, 1],
+        },
+        "perceptron": {"alpha": [0.0001, 0.001], "hidden_layers": ["100", "50,50"]},
+    }
+    for family, candidates in grids.search_space().items():
+        expected = [dict(zip(axes[family], values, strict=True)) for values in product(*axes[family].values())]
+        assert {number: learner.settings() for number, learner in candidates.items()} == dict(enumerate(expected))
     for numbers in ([3], [0, 54]):
         with pytest.raises(ValueError, match="two or more"):
             grids.candidates("boosted", numbers)
@@ -102,6 +120,46 @@ def test_search_marks_and_refits_the_best_candidate(spark, small_dir, features,
         assert models[role].encoder.means[0] == pytest.approx(features[features["role"] == role]["player_kills"].mean())
 
 
+def test_the_boosted_search_tries_all_candidates_by_default(spark, tiny_dir):
+    results = training.grid_search_boosted(spark, tiny_dir).toPandas()
+    assert sorted(zip(results["role"], results["candidate"], strict=True)) == sorted(product(ROLES, range(54)))
+    assert (results.groupby("role")["mean_f1"].nunique() > 5).all()
+
+
+def test_own_families_are_tuned_saved_and_reloaded(spark, tiny_dir, tmp_path):
+    trees = [OwnClassifier("tree", DecisionTreeClassifier(maxDepth=depth)) for depth in (0, 3)]
+    families = {"tree": trees, "stumps": [Boosted(1.0, 1, 2)]}
+    results = training.compare_own_families(spark, tiny_dir, str(tmp_path), families).toPandas()
+    assert (results["f1"].notna() == results["is_chosen"]).all()
+    assert set(results.index[results["is_chosen"]]) == set(results.groupby(["role", "family"])["cv_f1"].idxmax())
+    assert set(results.index[results["is_best"]]) == set(results.groupby("role")["f1"].idxmax())
+    assert set(results.query("candidate == 1")["params"]) == {json.dumps({"maxDepth": 3})}
+
+    own, best = load_own_models(spark, str(tmp_path)), results[results["is_best"]].set_index("role")
+    saved = {role: model.family for role, model in (own | load_best_models(spark, str(tmp_path))).items()}
+    assert saved == best["family"].replace("stumps", "boosted").to_dict()
+    role, test_ids = min(own), preparation.stratified_split(spark, tiny_dir).where("is_test").select("row_id")
+    rows = read_features(spark, tiny_dir).join(test_ids, "row_id").where(f"role = '{role}'")
+    assert f1(*own[role].predict(rows, ["win"]).toPandas().to_numpy().T) == pytest.approx(best["f1"][role])
+
+
+def test_the_backtest_counts_its_years_and_ignores_later_ones(spark, small_dir, features, tmp_path):
+    results = training.yearly_backtest(spark, small_dir).toArrow()
+    years = pd.read_parquet(f"{small_dir}/game_metadata.parquet").groupby("game_id")["started_at"].min().dt.year
+    rows = features.assign(year=features["game_id"].map(years))
+    assert results.num_rows == len(ROLES) * (years.nunique() - 1)
+    for found in results.to_pandas().itertuples():
+        own = rows[rows["role"] == found.role]
+        tested = own[own["year"] == found.test_year]
+        assert found[3:6] == ((own["year"] < found.test_year).sum(), len(tested), tested["win"].sum())
+        assert found.f1 > 0.8 or found.n_train < 1000
+
+    players = pq.read_table(f"{small_dir}/player_games.parquet")
+    is_late = pc.is_in(players["game_id"], pa.array(years.index[years > years.min() + 1], pa.int64()))
+    earlier = write_tables(tmp_path, small_dir, player_games=players.filter(pc.invert(is_late)))
+    assert_same_rows(training.yearly_backtest(spark, earlier), results.filter(pc.field("test_year") <= years.min() + 1))
+
+
 def test_shuffled_labels_leave_every_family_at_chance(spark, small_dir, tmp_path):
     players = pq.read_table(f"{small_dir}/player_games.parquet")
     labels = players["win"].take(np.random.default_rng(0).permutation(players.num_rows))
