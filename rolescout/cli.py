@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,7 +39,9 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
+type Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 # These jobs use their output folder for models or side reports, and leave storing their result to the caller.
 _STORE_ONLY_EXTRAS = (
@@ -71,10 +73,10 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rolescout", description="Player performance analysis on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input")
@@ -88,10 +90,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, store its result under the output folder and print the first rows."""
-    given = vars(build_parser().parse_args(arguments))
-    job, builder = JOBS[given["job"]], session_builder()
+    given = vars(build_parser(jobs).parse_args(arguments))
+    job, builder = jobs[given["job"]], session_builder()
     if given["shared_dir"]:
         builder = builder.config(SHARED_FOLDER_SETTING, given["shared_dir"])
     spark = builder.getOrCreate()
