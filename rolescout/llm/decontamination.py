@@ -28,8 +28,8 @@ def find_contamination(
     punctuation. No pair is reported wrongly, and one right at the threshold is missed at most at ``miss_rate``.
 
     ``items`` has ``item_id`` and ``text``. Null and empty texts, and those shorter than a shingle, match nothing. All
-    texts of a repeated or null ``item_id`` are searched, and the best counts. Null and repeated document ids are
-    treated as the package describes.
+    texts of a repeated or null ``item_id`` are searched, and the best counts. A document without an id is left out
+    and a repeated one counts once. Other columns do not matter, and an empty table gives an empty result.
     """
     require_columns(items, "benchmark", ("item_id", "text"))
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
@@ -53,7 +53,10 @@ def _item_signatures(tests: DataFrame, threshold: float, shingle_words: int, mis
     hashed = with_pinned(tests, "hashes", _sorted_hashes(shingle_words))
     smallest = F.pow(_PARTITION_RATIO, F.floor(F.log(_PARTITION_RATIO, F.size("hashes"))))
     overlap = F.ceil(smallest * threshold - 1e-9).alias("overlap")
-    return hashed.select(F.explode(F.slice("hashes", 1, length)).alias("min_hash"), "key", overlap)
+    # A short item cannot lack as many shingles as that, and any further value would only add false candidates.
+    may_lack = F.floor(F.size("hashes") * (1 - threshold) + 1e-9).cast("int")
+    signature = F.slice("hashes", 1, F.least(may_lack + 1, F.lit(length)))
+    return hashed.select(F.explode(signature).alias("min_hash"), "key", overlap)
 
 
 def _collisions(texts: DataFrame, index: DataFrame, shingle_words: int, miss_rate: float) -> DataFrame:

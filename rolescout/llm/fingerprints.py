@@ -22,8 +22,8 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """One row per document: ``doc_id`` and its ``fingerprint``, an array of samples.
 
     Case, punctuation and word order are ignored, and equal texts have equal fingerprints. All texts without words,
-    such as null and empty ones, share one fingerprint that is like no other. Null and repeated ids are treated as the
-    package describes.
+    such as null and empty ones, share one fingerprint that is like no other. A document without an id is left out and
+    a repeated one counts once. Other columns do not matter, and an empty table gives an empty result.
     """
     return fingerprint_texts(document_texts(docs), ["doc_id"], samples)
 

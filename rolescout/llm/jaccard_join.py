@@ -64,8 +64,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Two documents are linked if their similarity is at least the threshold. ``n_links`` counts a document's
     partners, exact copies included, and ``class_id`` is the smallest id that links lead to from it.
 
-    A text shorter than a shingle is one shingle. A text without words, such as a null or empty one, is linked only
-    to equal texts. Null and repeated ids are treated as the package describes.
+    A text shorter than a shingle is one shingle. A text without words, such as a null or empty one, is linked only to
+    equal texts. A document without an id is left out and a repeated one counts once. Other columns do not matter, and
+    an empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as work:
         search = _search(document_texts(docs), forest, work)

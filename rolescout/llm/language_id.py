@@ -69,8 +69,9 @@ class LanguageModel:
         """One row per document: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
         Only the text is read. One without a letter, such as a null or empty text, is ``und`` with score 0, and so is
-        every text if no language was learnt. A tie goes to the first language by code point. Null and repeated ids are
-        treated as the package describes.
+        every text if no language was learnt. A tie goes to the first language by code point. A document without an id
+        is left out and a repeated one counts once. Other columns do not matter, and an empty table gives an empty
+        result.
         """
         predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(self))
         return map_texts(document_texts(docs), predict, "doc_id long, lang_pred string, score double")

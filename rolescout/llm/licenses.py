@@ -36,8 +36,8 @@ def scan_licenses(
     any order. ``word`` counts from 0 to the start of the place or block. Blocks are twice as long as the longest
     template and overlap by half, so a notice is found wherever it starts and however its lines are wrapped.
 
-    Only A to Z are lower-cased. A null or empty text has no words and empty lists. Null and repeated ids are treated
-    as the package describes.
+    Only A to Z are lower-cased. A null or empty text has no words and empty lists. A document without an id is left
+    out and a repeated one counts once. Other columns do not matter, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and templates and all(map(_words_of, (*templates, *phrases)))):
         raise ValueError("A scan needs templates that have words, and a threshold between 0 and 1")

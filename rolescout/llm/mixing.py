@@ -61,8 +61,9 @@ def mix_sources(
     point order. A source without a weight is left out of the mix. Each source gives its target, rounded to whole
     words, so its last block may be short and its last document cut. The plan depends on the seed and the rows only.
 
-    Null is a source of its own, and the last. Null and empty texts have size 0 and are never taken. Null and repeated
-    ids are treated as the package describes. The sources are a setting of the mix: over 100,000 are an error.
+    Null is a source of its own, and the last. Null and empty texts have size 0 and are never taken. A document
+    without an id is left out and a repeated one counts once. Other columns do not matter, and an empty table gives an
+    empty result. The sources are a setting of the mix: over 100,000 are an error.
     """
     size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
     sizes = lasting_table(document_texts(docs, "source").select("doc_id", F.col("source").cast("string"), size))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rolescout.llm.corpus import read_documents
 from rolescout.llm.decontamination import find_contamination
+from rolescout.llm.fingerprints import fingerprint_documents
 from rolescout.llm.jaccard_join import similarity_classes
 from rolescout.llm.language_id import fit_languages
 from rolescout.llm.licenses import scan_licenses
@@ -65,7 +66,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix takes of each document, if the sources weigh 3, 1, 2 in turn and share 150% of all."""
+    """How many words a mix takes of each document, if the sources weigh 3, 1, 2 in turn and fill 1.5 epochs."""
     mix = mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return mix.documents.join(taken, "doc_id", "left").select(
@@ -86,6 +87,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return count_tokens(read_documents(spark, data_dir), path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document, whose samples collide at the rate of the texts' weighted similarity."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, learnt from the table ``labels``. The labels of a fifth are ``held_out``."""
     docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
@@ -106,7 +112,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and with how many documents it shares 80% of five-word shingles."""
+    """Each document's class of near duplicates, and with how many documents it shares most five-word shingles."""
     return similarity_classes(read_documents(spark, data_dir))
 
 
@@ -120,3 +126,17 @@ def _total_length(spans: str) -> Column:
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+JOBS = (
+    substring_dedup,
+    benchmark_contamination,
+    license_scan,
+    source_mix,
+    language_id,
+    token_counts,
+    document_fingerprints,
+    toxicity_scores,
+    suffix_array_dedup,
+    ngram_jaccard_join,
+)

@@ -53,8 +53,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     document with a smaller id, and so do any ``min_words`` consecutive words that such a document holds. Case and
     punctuation are ignored. ``removed`` lists the cuts as code point offsets ``start`` to ``end`` of the input.
 
-    Repeats within one document stay, and so do short, empty and null texts. Null and repeated ids are treated as
-    the package describes.
+    Repeats within one document stay, and so do short, empty and null texts. A document without an id is left out and
+    a repeated one counts once. Other columns do not matter, and an empty table gives an empty result.
     """
     docs = one_row_per_document(docs)
     texts = docs.select(F.col("doc_id").cast("long"), filled_text())

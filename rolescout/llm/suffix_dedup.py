@@ -34,7 +34,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, batches: int =
     document or another. All occurrences go, and a cut may fall inside a character. The corpus enters the index in
     ``batches``, whose number does not change the result.
 
-    Shorter, empty and null texts lose nothing. Null and repeated ids are treated as the package describes.
+    Shorter, empty and null texts lose nothing. A document without an id is left out and a repeated one counts once.
+    Other columns do not matter, and an empty table gives an empty result.
     """
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with Workspace(docs.sparkSession) as work:

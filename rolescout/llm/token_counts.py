@@ -35,7 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``tokenizer_path`` names a JSON file of the ``tokenizers`` library, and the counts equal that library's without
     added special tokens, truncation or padding. The string of a special token inside a text is one token.
 
-    A null or empty text has 0 tokens. Null and repeated ids are treated as the package describes.
+    A null or empty text has 0 tokens. A document without an id is left out and a repeated one counts once. Other
+    columns do not matter, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     definition = FileSystem(spark, tokenizer_path).read(tokenizer_path).decode()

@@ -44,8 +44,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``log_ratio`` (toxic minus ordinary nats per word) and ``score``.
 
-        The score is the probability of toxicity and depends on the text alone. A text without words, such as a null or
-        empty one, has a ratio of 0. Null and repeated ids are treated as the package describes.
+        The score is the probability of toxicity and depends on the text alone. A text without words, such as a null
+        or empty one, has a ratio of 0. A document without an id is left out and a repeated one counts once. Other
+        columns do not matter, and an empty table gives an empty result.
         """
         ratios = _document_ratios(document_texts(docs), self.counts)
         log_odds = self.slope * _evidence(F.col("log_ratio")) + self.intercept
