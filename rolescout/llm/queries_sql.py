@@ -2,7 +2,7 @@
 
 _SHINGLES = r"""
 SELECT DISTINCT id,
-       unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+       unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
 FROM (SELECT {key} AS id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
 """
 
