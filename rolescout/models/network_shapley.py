@@ -5,7 +5,6 @@ change in probability at its step. The credits therefore add up exactly. The ord
 row's result depends neither on the run nor on the other rows.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +21,7 @@ ORDERS_PER_START = 2
 _SET_CHAMPION, _CLEAR_CHAMPION = NUM_FEATURES, NUM_FEATURES + 1
 _STEPS = NUM_FEATURES + 2
 
-# Chunks are padded to this size, so that every row goes through the same arithmetic.
+# Few enough for the work arrays to stay in the processor's cache.
 _ROWS_PER_CHUNK = 64
 
 
@@ -32,7 +31,7 @@ class PermutationWalks:
     def __init__(self, layers: Sequence[tuple[np.ndarray, np.ndarray]], starts: Slots, start_outputs: np.ndarray):
         (weights, biases), *later = layers
         self._starts, self._start_outputs = starts, start_outputs
-        self._later = [(matrix.astype(np.float32), shift.astype(np.float32)[:, None]) for matrix, shift in later]
+        self._later = [(matrix, shift[:, None]) for matrix, shift in later]
         self._champion_weights = np.pad(weights[:, NUM_FEATURES:], ((0, 0), (0, 1)))
 
         unshuffled = np.tile(np.arange(_STEPS), (len(starts), ORDERS_PER_START, 1))
@@ -48,18 +47,17 @@ class PermutationWalks:
         remaining = ((1 - taken[..., :NUM_FEATURES]) * starts.numeric[:, None, None] * slopes).sum(axis=3)
         constant = biases[:, None] + remaining + (1 - is_cleared) * start_champion
         extras = np.stack(np.broadcast_arrays(is_set, (is_cleared - is_set) * start_champion, constant), axis=3)
-        self._first = np.concatenate([taken[..., :NUM_FEATURES] * slopes, extras], axis=3, dtype=np.float32)
+        self._first = np.concatenate([taken[..., :NUM_FEATURES] * slopes, extras], axis=3)
         self._turns = turns
 
     def attributions(self, slots: Slots, outputs: np.ndarray) -> np.ndarray:
         """Rows by slots, given the model's output for each row."""
-        padded = np.arange(math.ceil(len(slots) / _ROWS_PER_CHUNK) * _ROWS_PER_CHUNK) % len(slots)
-        parts = [self._walk(slots[rows], outputs[rows]) for rows in padded.reshape(-1, _ROWS_PER_CHUNK)]
-        return np.concatenate(parts)[: len(slots)]
+        chunks = (slice(first, first + _ROWS_PER_CHUNK) for first in range(0, len(slots), _ROWS_PER_CHUNK))
+        return np.concatenate([self._walk(slots[rows], outputs[rows]) for rows in chunks])
 
     def _walk(self, slots: Slots, outputs: np.ndarray) -> np.ndarray:
         num_starts, num_walks, _ = self._turns.shape
-        inputs = np.ones((len(self._champion_weights), self._first.shape[3], len(slots)), np.float32)
+        inputs = np.ones((len(self._champion_weights), self._first.shape[3], len(slots)))
         inputs[:, :NUM_FEATURES] = slots.numeric.T
         inputs[:, NUM_FEATURES] = self._champion_weights[:, slots.champion]
         visited = np.empty((num_walks, _STEPS + 1, len(slots)))

@@ -174,9 +174,9 @@ def importances(rows: pd.DataFrame) -> pd.DataFrame:
     return placed(means, ["role"], "importance").eval("is_top = place <= 3")
 
 
-def assert_matches(result, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
+def assert_matches(result, expected: pd.DataFrame) -> None:
     found = result.toArrow()
-    assert_same_rows(found, pa.Table.from_pandas(expected, found.schema, preserve_index=False), tolerance)
+    assert_same_rows(found, pa.Table.from_pandas(expected, found.schema, preserve_index=False))
 
 
 def test_importance_and_summary(spark, messy_dir, boosted):
@@ -261,10 +261,7 @@ def test_chosen_games_are_explained_as_among_all_rows(spark, tiny_dir, winners):
     steps = steps.assign(step=steps["place"], model_output=steps["log_odds"])
     steps["base_value"] = steps["model_output"] - moves.transform("sum")
     steps["running_total"] = steps["base_value"] + moves.cumsum()
-    explained = explanation.explain_chosen_games(spark, tiny_dir, model_dir, [*chosen, chosen[0], -1])
-    assert_matches(explained.where("family != 'perceptron'"), steps.query("family != 'perceptron'"))
-    # A perceptron's estimates are worked out in single precision.
-    assert_matches(explained.where("family = 'perceptron'"), steps.query("family == 'perceptron'"), 1e-6)
+    assert_matches(explanation.explain_chosen_games(spark, tiny_dir, model_dir, [*chosen, chosen[0], -1]), steps)
     waterfall = explanation.local_explanation(spark, tiny_dir, model_dir, "Top", "best", chosen)
     assert_matches(waterfall.where("step < 10"), steps.query("role == 'Top' and step < 10"))
 
