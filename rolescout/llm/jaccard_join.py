@@ -121,12 +121,12 @@ def _search(texts: DataFrame, forest: Forest, work: Workspace) -> _Search:
 
 def _ascend(leaves: DataFrame, blocks: DataFrame, forest: Forest, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Verify the tiles under ever shorter prefixes, each tile once. Returns the tiles and their link summaries."""
-    depth, verified, rounds = forest.depth, None, []
+    depth, verified, compared = forest.depth, None, []
     while True:
         reached = work.table(tiles.colliding_tiles(leaves.select(_node(depth), "block")))
         new = reached if verified is None else reached.join(verified, ["left", "right"], "left_anti")
-        rounds.append(work.table(tiles.link_summaries(new, blocks, forest.threshold)))
-        verified, summaries = reached, reduce(DataFrame.union, rounds)
+        compared.append(work.table(tiles.link_summaries(new, blocks, forest.threshold)))
+        verified, summaries = reached, reduce(DataFrame.union, compared)
         sufficient = forest.sufficient_depth(_estimated_links(summaries, forest, depth))
         if sufficient >= depth:
             return verified, summaries
