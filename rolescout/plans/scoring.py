@@ -99,9 +99,9 @@ def score_new_deliveries(
 
     family = item_at((model.family for model in models.values()), index_in(models, F.col("role")))
     status = F.when(~game_stats.all_present(FEATURES), "missing_feature").when(family.isNull(), "no_model")
-    verdicts = {"status": status.otherwise("scored"), "family": F.when(status.isNull(), family)}
+    decided = {"status": status.otherwise("scored"), "family": F.when(status.isNull(), family)}
     rows = with_derived_stats(with_objective_counts(records, dragons), caps)
-    rows = staged(rows.withColumns({"record_number": F.col("position") + 1, **verdicts}))
+    rows = staged(rows.withColumns({"record_number": F.col("position") + 1, **decided}))
 
     columns = ["folder", "record_number", "game_id", "player_id", "player_name", "role", "win", "status", "family"]
     scored = scoring.predict(rows.where(F.col("status") == "scored"), models, columns)

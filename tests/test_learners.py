@@ -5,11 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rolescout.errors import InvalidInputError
+from rolescout.models import LogisticModel
 from rolescout.models.trees import Trees
 from rolescout.operators.attribution import feature_attributions
 from rolescout.operators.bounded import local_table
@@ -26,6 +28,7 @@ from rolescout.training.own_families import OwnClassifier
 from rolescout.training.perceptron import Perceptron
 from rolescout.training.randomness import bootstrap_counts, scrambled, tree_keys, uniform_draws
 from rolescout.training.trials import Confusion, assess, fit_and_assess
+from rolescout.training.vectors import slot_vectors
 from tests.support import encoded, tuples
 
 TOP = Cohort("Top", "train")
@@ -110,13 +113,23 @@ def test_ridge_logistic_equals_mllib(spark, data, top):
 
 
 def test_a_search_scores_its_folds_as_mllib_does(source):
-    mid = trainable_rows(source.rows, ["Mid"])
-    solver = LogisticRegression(regParam=1 / (0.1 * mid.sizes["Mid"] * 2 / 3), standardization=False)
-    space = {"built in": {0: Logistic(0.1, "l2")}, "mllib": {0: OwnClassifier("mllib", solver)}}
-    (own,), (expected,) = tuples(studies.compare_families(mid, space).results, "cv_f1")
+    class Ridge(Estimator):
+        """MLlib's strength of the penalty depends on the number of rows, which differs between the folds."""
+
+        def _fit(self, rows):
+            return LogisticRegression(regParam=1 / (0.1 * rows.count()), standardization=False, tol=1e-12).fit(rows)
+
+    space = {"built in": {0: Logistic(0.1, "l2")}, "mllib": {0: OwnClassifier("mllib", Ridge())}}
+    (own,), (expected,) = tuples(studies.compare_families(trainable_rows(source.rows, ["Mid"]), space).results, "cv_f1")
     assert own == pytest.approx(expected)
 
 
+def test_mllib_gets_the_same_slots_as_the_built_in_learners(data, source, games):
+    encoder = replace(data.profiles[TOP].encoder, champions=("a", "É", None))
+    vectors = [vector.toArray() for _, vector in tuples(slot_vectors(source.rows, encoder, ["row_id"]))]
+    np.testing.assert_array_equal(vectors, encoded(LogisticModel(encoder, 0, np.zeros(19)), games).dense())
+
+
 def test_lasso_logistic_meets_the_conditions_of_a_minimum(data, top):
     learners = [Logistic(c, "l1") for c in (0.0001, 0.01, 0.1, 10.0)]
     for learner, model in zip(learners, fitted(data, *learners), strict=True):
