@@ -64,9 +64,9 @@ def encoded(model: WinModel, rows: pd.DataFrame) -> Slots:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET enable_progress_bar = false")
-        for name in [*(table.name for table in MATCH_TABLES), *MODEL_TABLES]:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.register(path.stem, pq.read_table(path))
         return database.sql(sql).to_arrow_table()
 
 
