@@ -2,13 +2,11 @@
 
 import zlib
 
-import duckdb
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from rolescout.llm import queries, queries_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def with_table(result, data_dir: str, name: str) -> pd.DataFrame:
@@ -28,10 +26,7 @@ def fold(rows: pd.DataFrame, folds: int) -> pd.Series:
     ids=["contamination", "jaccard"],
 )
 def test_job_agrees_with_its_sql(spark, small_dir, job, sql):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.register(name, pq.read_table(f"{small_dir}/{name}.parquet"))
-        assert_same_rows(job(spark, small_dir), database.sql(sql).to_arrow_table())
+    assert_same_rows(job(spark, small_dir), run_sql(small_dir, sql))
 
 
 def test_held_out_languages(spark, small_dir):
