@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rolescout.llm import hashing, tiles
 from rolescout.llm.batches import map_partitions, map_texts, packed_bytes
+from rolescout.llm.cliques import clique_summaries, separate_cliques
 from rolescout.llm.components import connected_components
 from rolescout.llm.corpus import document_texts
 from rolescout.llm.workspace import Workspace, lasting_table
@@ -50,12 +51,12 @@ class Forest:
         return max(enough, default=1)
 
 
-class _Search(NamedTuple):
+class _Index(NamedTuple):
     documents: DataFrame
     sets: DataFrame
+    leaves: DataFrame
+    places: DataFrame
     blocks: DataFrame
-    tiles: DataFrame
-    summaries: DataFrame
 
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -69,12 +70,15 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     an empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as work:
-        search = _search(document_texts(docs), forest, work)
-        components = connected_components(search.summaries.select("id", "root"), work)
-        partners = search.summaries.groupBy("id").agg(F.sum("n_copies").alias("n_partners"))
-        classes = search.sets.join(components, "id", "left").join(partners, "id", "left")
+        index = _index(document_texts(docs), forest, work)
+        places, blocks = separate_cliques(index.places, index.blocks, forest.threshold, work)
+        _, compared = _ascend(index.leaves.join(places, "id"), blocks, forest, work)
+        summaries = compared.select("id", "root", "n_copies").union(clique_summaries(places))
+        components = connected_components(summaries.select("id", "root"), work)
+        partners = summaries.groupBy("id").agg(F.sum("n_copies").alias("n_partners"))
+        classes = index.sets.join(components, "id", "left").join(partners, "id", "left")
         return lasting_table(
-            search.documents.join(classes, "digest").select(
+            index.documents.join(classes, "digest").select(
                 "doc_id",
                 F.coalesce("component", "id").alias("class_id"),
                 (F.col("copies") - 1 + F.zeroifnull("n_partners")).alias("n_links"),
@@ -89,13 +93,14 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     alone. The pairs among n different near copies still grow as n squared; ``similarity_classes`` only counts them.
     """
     with Workspace(docs.sparkSession) as work:
-        search = _search(document_texts(docs), forest, work)
-        copies = search.documents.join(search.sets, "digest").where(F.col("id") != F.col("doc_id"))
-        links = tiles.linked_pairs(search.tiles, search.blocks, forest.threshold)
+        index = _index(document_texts(docs), forest, work)
+        verified, _ = _ascend(index.leaves.join(index.places, "id"), index.blocks, forest, work)
+        copies = index.documents.join(index.sets, "digest").where(F.col("id") != F.col("doc_id"))
+        links = tiles.linked_pairs(verified, index.blocks, forest.threshold)
         return lasting_table(links.union(copies.select("id", "doc_id", F.lit(1.0))))
 
 
-def _search(texts: DataFrame, forest: Forest, work: Workspace) -> _Search:
+def _index(texts: DataFrame, forest: Forest, work: Workspace) -> _Index:
     sketch_schema = "doc_id long, digest binary, size long, signature binary"
     sketches = work.table(map_texts(texts, partial(_sketch, forest), sketch_schema))
     sets = work.table(
@@ -110,20 +115,18 @@ def _search(texts: DataFrame, forest: Forest, work: Workspace) -> _Search:
     leaves = work.table(_leaves_with_siblings(sets, forest, shortest))
     placed = work.table(tiles.assign_blocks(leaves.select(_node(shortest), "id"), sets.select("id", "size", "copies")))
     shingled = map_texts(
-        placed.join(texts.toDF("id", "text"), "id").drop("size"),
+        placed.select("block", "id", "copies").join(texts.toDF("id", "text"), "id"),
         partial(_shingle, forest),
         "block long, id long, copies long, shingles binary",
     )
-    blocks = work.table(tiles.pack_blocks(shingled))
-    verified, summaries = _ascend(leaves.join(placed, "id"), blocks, forest, work)
-    return _Search(sketches.select("doc_id", "digest"), sets, blocks, verified, summaries)
+    return _Index(sketches.select("doc_id", "digest"), sets, leaves, placed, work.table(tiles.pack_blocks(shingled)))
 
 
 def _ascend(leaves: DataFrame, blocks: DataFrame, forest: Forest, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Verify the tiles under ever shorter prefixes, each tile once. Returns the tiles and their link summaries."""
     depth, verified, compared = forest.depth, None, []
     while True:
-        reached = work.table(tiles.colliding_tiles(leaves.select(_node(depth), "block")))
+        reached = work.table(tiles.colliding_tiles(leaves.select(_node(depth), "block", "clique")))
         new = reached if verified is None else reached.join(verified, ["left", "right"], "left_anti")
         compared.append(work.table(tiles.link_summaries(new, blocks, forest.threshold)))
         verified, summaries = reached, reduce(DataFrame.union, compared)

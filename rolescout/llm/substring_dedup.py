@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rolescout.llm import hashing, tiles
 from rolescout.llm.batches import map_texts
+from rolescout.llm.cliques import clique_summaries, separate_cliques
 from rolescout.llm.components import connected_components
 from rolescout.llm.corpus import filled_text, one_row_per_document
 from rolescout.llm.spans import SPANS, merged, without
@@ -89,7 +90,7 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, repeats: Repeat
     distinct = paragraphs.groupBy("id").agg(F.min(F.struct("doc_id", "line", "size", "bands")).alias("first"))
     distinct = work.table(distinct.select("id", "first.*"))
     members = work.table(_not_alone(distinct.select(F.explode("bands").alias("bucket"), "id"), "bucket"))
-    placed = work.table(tiles.assign_blocks(members, distinct.drop("bands")))
+    placed = work.table(tiles.assign_blocks(members, distinct.drop("bands").withColumn("copies", F.lit(1))))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     shingled = map_texts(
@@ -97,9 +98,10 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, repeats: Repeat
         partial(_shingle_paragraphs, repeats),
         "block long, id binary, shingles binary",
     )
-    blocks = tiles.pack_blocks(shingled.withColumn("copies", F.lit(1)))
-    colliding = tiles.colliding_tiles(members.join(placed, "id"))
-    return tiles.link_summaries(colliding, blocks, repeats.threshold).select("id", "root")
+    blocks = work.table(tiles.pack_blocks(shingled.withColumn("copies", F.lit(1))))
+    placed, blocks = separate_cliques(placed, blocks, repeats.threshold, work)
+    compared = tiles.link_summaries(tiles.colliding_tiles(members.join(placed, "id")), blocks, repeats.threshold)
+    return compared.select("id", "root").union(clique_summaries(placed).select("id", "root"))
 
 
 def _repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:

@@ -24,16 +24,21 @@ _SHINGLES_PER_PRODUCT = 8_192
 
 
 def assign_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add a ``block`` to those ``sets`` (id, size, ...) that are among the ``members`` (bucket, id).
+    """The places of those ``sets`` (id, size, copies, ...) that are among the ``members`` (bucket, id).
 
-    Each set follows the lowest-hashing member of any of its buckets, so that similar sets end up together.
+    Each set follows the lowest-hashing member of any of its buckets, its ``leader``, so that similar sets end up
+    together. None is in a ``clique`` yet.
     """
     lowest = members.groupBy("bucket").agg(F.min(F.xxhash64("id")).alias("leader"))
     leaders = join_totals(members, lowest, ["bucket"]).groupBy("id").agg(F.min("leader").alias("leader"))
-    followers = sets.join(leaders, "id")
+    return deal_blocks(sets.join(leaders, "id")).withColumn("clique", F.lit(None).cast("long"))
+
+
+def deal_blocks(followers: DataFrame) -> DataFrame:
+    """Give each of the ``followers`` (id, size, leader, ...) a ``block``, one of the ``parts`` that its leader needs."""
     parts = F.ceil(F.sum(F.col("size") + _CHARGE_PER_SET) / BLOCK_SHINGLES).alias("parts")
-    sized = join_totals(followers, followers.groupBy("leader").agg(parts), ["leader"])
-    return sized.select(*sets.columns, F.xxhash64("leader", F.pmod(F.xxhash64("id"), "parts")).alias("block"))
+    sized = join_totals(followers.drop("parts"), followers.groupBy("leader").agg(parts), ["leader"])
+    return sized.withColumn("block", F.xxhash64("leader", F.pmod(F.xxhash64("id"), "parts")))
 
 
 def pack_blocks(sets: DataFrame) -> DataFrame:
@@ -42,10 +47,16 @@ def pack_blocks(sets: DataFrame) -> DataFrame:
 
 
 def colliding_tiles(members: DataFrame) -> DataFrame:
-    """The tiles (left, right) of the blocks that meet among the ``members`` (bucket, block)."""
-    present = members.select("bucket", "block").distinct()
-    met = present.toDF("bucket", "left").join(present.toDF("bucket", "right"), "bucket")
-    return met.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
+    """The tiles (left, right) of the blocks that meet among the ``members`` (bucket, block, clique).
+
+    The blocks of a clique act as one party, so the pairs among them are never formed.
+    """
+    present = members.select("bucket", F.coalesce("clique", "block").alias("party"), "block").distinct()
+    parties = present.select("bucket", F.col("party").alias("other")).distinct()
+    facing = present.join(parties, "bucket").where(F.col("party") < F.col("other"))
+    across = facing.join(present.toDF("bucket", "other", "right"), ["bucket", "other"]).select("block", "right")
+    within = present.where(F.col("party") == F.col("block")).select("block", "party")
+    return across.union(within).toDF("left", "right").distinct()
 
 
 def link_summaries(tiles: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
@@ -54,19 +65,19 @@ def link_summaries(tiles: DataFrame, blocks: DataFrame, threshold: float) -> Dat
     ``root`` is the smallest id that the tile connects to ``id``. ``n_sets`` counts the linked sets, ``n_copies`` sums
     their copies, and ``weakest`` is the lowest of their similarities.
     """
-    key = _id_type(blocks)
+    key = id_type(blocks)
     schema = f"id {key}, root {key}, n_sets long, n_copies long, weakest double"
     return map_partitions(_filled(tiles, blocks), partial(map, partial(_summarise, threshold)), schema)
 
 
 def linked_pairs(tiles: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
     """Every link once, as ``left_id`` < ``right_id`` with their ``jaccard``."""
-    key = _id_type(blocks)
+    key = id_type(blocks)
     schema = f"left_id {key}, right_id {key}, jaccard double"
     return map_partitions(_filled(tiles, blocks), partial(_list_pairs, threshold), schema)
 
 
-def _id_type(blocks: DataFrame) -> str:
+def id_type(blocks: DataFrame) -> str:
     return blocks.schema["sets"].dataType.elementType["id"].dataType.simpleString()
 
 
