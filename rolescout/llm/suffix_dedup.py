@@ -37,14 +37,30 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, batches: int =
     Shorter, empty and null texts lose nothing. A document without an id is left out and a repeated one counts once.
     Other columns do not matter, and an empty table gives an empty result.
     """
-    texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = binary_texts(docs)
     with Workspace(docs.sparkSession) as work:
-        sampled, index = work.table(sampled_suffixes(texts, min_bytes)), SuffixIndex(work)
-        suffixes, batch = sampled.where(F.col("prefix").isNotNull()), F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-        shared = reduce(DataFrame.union, [index.add(suffixes.where(batch == number)) for number in range(batches)])
-        spans = repeated_spans(texts, index.starting_with(shared), min_bytes, work)
-        spans = spans.union(sampled.where(F.col("prefix").isNull()).select(*spans.columns))
-        spans = lasting_table(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        spans = lasting_table(index_texts(SuffixIndex(work), texts, texts, min_bytes, batches, work))
+    return cut_spans(texts, spans)
+
+
+def binary_texts(docs: DataFrame) -> DataFrame:
+    return document_texts(docs).withColumn("text", F.col("text").cast("binary"))
+
+
+def index_texts(
+    index: SuffixIndex, new_texts: DataFrame, all_texts: DataFrame, min_bytes: int, batches: int, work: Workspace
+) -> DataFrame:
+    """Add texts to the index. Returns, by ``doc_id``, the ``spans`` of old and new texts that they make repeats."""
+    sampled = work.table(sampled_suffixes(new_texts, min_bytes))
+    suffixes, batch = sampled.where(F.col("prefix").isNotNull()), F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    shared = reduce(DataFrame.union, [index.add(suffixes.where(batch == number)) for number in range(batches)])
+    spans = repeated_spans(all_texts, index.starting_with(shared), min_bytes, work)
+    spans = spans.union(sampled.where(F.col("prefix").isNull()).select(*spans.columns))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Remove from each binary text its ``spans``, which may overlap."""
 
     @F.arrow_udf(from_arrow_type(_CUT_BYTES))
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:

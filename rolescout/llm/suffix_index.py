@@ -5,6 +5,7 @@ contains one, and equal strings contain it at the same place, so no long match i
 suffixes in the order of their first ``PREFIX_BYTES`` bytes, cut into ranges.
 """
 
+from collections.abc import Iterable
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,9 +34,9 @@ class Level(NamedTuple):
 class SuffixIndex:
     """Suffix arrays whose sizes fall geometrically, so that a suffix is rewritten a logarithmic number of times."""
 
-    def __init__(self, work: Workspace):
+    def __init__(self, work: Workspace, levels: Iterable[Level] = ()):
         self._work = work
-        self.levels: list[Level] = []
+        self.levels = list(levels)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch of ``sampled_suffixes``. Returns each ``prefix`` of it that the index now holds twice."""

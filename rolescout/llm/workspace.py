@@ -31,15 +31,16 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. They can be read until the workspace is closed."""
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+        return written_table(rows, f"{self._folder}/{next(self._numbers)}")
 
 
 def lasting_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a table that outlives any workspace."""
-    return _written(rows, new_folder(rows.sparkSession, "result"))
+    return written_table(rows, new_folder(rows.sparkSession, "result"))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` now, into a new table at ``path``."""
     spark = rows.sparkSession
     earlier = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
