@@ -20,7 +20,7 @@ from rolescout.llm.workspace import Workspace
 from rolescout.operators.joins import join_totals
 
 # A group of fewer blocks has so few tiles that comparing them is cheaper than packing it again.
-MIN_CROWD_BLOCKS = 4
+MIN_CROWD_BLOCKS = 32
 
 _ROUNDING_MARGIN = 1e-6
 

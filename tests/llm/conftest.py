@@ -1,6 +1,14 @@
 import pytest
 
+from rolescout.llm import cliques
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure) -> None:
     configure({"spark.sql.shuffle.partitions": "3"})
+
+
+@pytest.fixture(autouse=True)
+def small_crowds(monkeypatch) -> None:
+    """Let the tests' small groups of near copies take the path of huge ones."""
+    monkeypatch.setattr(cliques, "MIN_CROWD_BLOCKS", 4)
