@@ -28,7 +28,8 @@ def log_ratios(counts: DataFrame, first: str, second: str, work: Workspace) -> D
     shared = _shared_backoff(grams.select("gram", (F.col(first) + F.col(second)).alias("count")), work)
     ratio = F.log(_interpolated(F.col(first)) / _interpolated(F.col(second)))
     steps = _with_lower(grams, shared, BACKOFF_ORDER).select("gram", in_steps(ratio).alias("steps"))
-    terms = _spelt(counts.select("term")).join(work.table(steps.where(F.col("steps") != 0)), "gram")
+    # The spelt terms are estimated as the smaller side, though they have a row for every character.
+    terms = _spelt(counts.select("term")).hint("merge").join(work.table(steps.where(F.col("steps") != 0)), "gram")
     return terms.groupBy("term").agg((F.sum("steps") / STEPS_PER_NAT).alias("log_ratio"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from rolescout.errors import InvalidInputError
 from rolescout.llm import hashing
@@ -35,6 +36,20 @@ def test_a_workspace_lies_in_the_shared_folder_and_leaves_only_results(spark):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_a_table_is_written_without_broadcasting_on_a_large_estimate(spark, monkeypatch, capsys):
+    joined, write = spark.range(200_000).join(spark.range(100_000), "id"), DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        joined.select("id").explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert lasting_table(joined).count() == 100_000
+    assert "SortMergeJoin" in capsys.readouterr().out
+    joined.select("id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_components_of_a_path_a_hub_and_loops(spark):
     order = random.Random(1).sample(range(40), 40)
     edges = [*zip(order, order[1:], strict=False), *((500, leaf) for leaf in range(100, 400)), (7, 7), (900, 900)]

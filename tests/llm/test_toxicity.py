@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -70,3 +71,11 @@ def test_without_examples_nothing_is_toxic(spark, texts):
     docs = corpus(spark, texts)
     rows = by_id(fit_toxicity(docs, local_table(spark, [], "doc_id long, toxic int")).score(docs))
     assert [0 < row.score < 0.5 for row in rows] == [True] * len(texts)
+
+
+def test_the_spelt_vocabulary_is_never_broadcast(spark, capsys):
+    rows = [(f"term{number}", number % 2, number % 3) for number in range(20)]
+    with Workspace(spark) as work:
+        counts = work.table(local_table(spark, rows, "term string, toxic long, ordinary long"))
+        kneser_ney.log_ratios(counts, "toxic", "ordinary", work).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
