@@ -1,5 +1,6 @@
 """Each learner against a plain, single-process statement of what it should compute."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -325,6 +326,22 @@ def test_saved_models_load_unchanged_and_can_be_explained(spark, source, games,
         np.testing.assert_allclose(explained.pop("model_output"), explained.sum(axis=1), atol=1e-9)
 
 
+def test_a_large_forest_is_never_unpacked_on_the_driver(spark, data, games, tmp_path, monkeypatch):
+    monkeypatch.setattr("rolescout.models.ensembles.MAX_UNPACKED_NODES", 100)
+    monkeypatch.setattr("rolescout.sources.model_tables.MAX_UNPACKED_TABLE_BYTES", 100)
+    with monkeypatch.context() as driver:
+        driver.setattr(Trees, "__init__", lambda *_, **__: pytest.fail("The driver unpacked trees"))
+        (model,) = fitted(data, Forest(None, 2, 300))
+        save_models(ResultStore(spark, str(tmp_path)), {"Top": model}, ["forest"])
+        loaded = load_models(spark, str(tmp_path), "forest")["Top"]
+    packed_bytes, slots = len(pickle.dumps(model)), encoded(model, games)
+    plain = replace(model, nodes=model.trees)
+    assert packed_bytes < len(pickle.dumps(plain)) / 4
+    assert loaded.trees.to_arrow() == plain.trees.to_arrow()
+    assert loaded.base_value == plain.base_value and (loaded.probability(slots) == plain.probability(slots)).all()
+    np.testing.assert_allclose(loaded.attributions(slots[:3]), plain.attributions(slots[:3]), atol=1e-12)
+
+
 def test_large_partitions_are_cut_into_blocks_without_losing_rows(spark, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 15_000)
     row_id = F.col("row_id")
