@@ -1,6 +1,7 @@
 """Each learner against a plain, single-process statement of what it should compute."""
 
 import pickle
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -219,6 +220,29 @@ def test_a_large_forest_obeys_min_split_and_grows_pure_leaves(spark, monkeypatch
     assert two.cover[is_impure_leaf].sum() < 0.001 * two.cover[two.roots].sum()
 
 
+def count_jobs(spark, action) -> int:
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_deep_forest_needs_no_job_per_level(spark, data):
+    assert 0 < count_jobs(spark, lambda: Forest.train(data, [Fit(TOP, Forest(None, 2, 10))])) <= 2
+
+
+@pytest.mark.parametrize("max_rows", [1, 200])
+def test_trees_do_not_depend_on_how_they_are_dealt_to_tasks(data, monkeypatch, max_rows):
+    learner = Forest(None, 2, 12, max_rows=max_rows)
+    monkeypatch.setattr(forest, "_GROVES_PER_CORE", 0.001)
+    (together,) = fitted(data, learner)
+    monkeypatch.setattr(forest, "MAX_ROWS_PER_GROVE", 1)
+    assert fitted(data, learner)[0].trees.to_arrow() == together.trees.to_arrow()
+
+
 def test_max_rows_bounds_what_a_tree_draws(data):
     trees = fitted(data, Forest(max_depth=2, num_trees=20, max_rows=200))[0].trees
     assert trees.cover[trees.roots].mean() == pytest.approx(200, rel=0.05)
