@@ -234,6 +234,13 @@ def test_a_deep_forest_needs_no_job_per_level(spark, data):
     assert 0 < count_jobs(spark, lambda: Forest.train(data, [Fit(TOP, Forest(None, 2, 10))])) <= 2
 
 
+def test_a_boosted_search_needs_no_job_per_level_and_gives_the_trees_of_the_passes(spark, data, monkeypatch):
+    monkeypatch.setattr(boosted, "MAX_COPIED_ROWS", data.profiles[TOP].num_rows - 1)
+    fits, models = [Fit(TOP, Boosted(0.3, 8, 2, subsample)) for subsample in (1.0, 0.8)], []
+    assert 0 < count_jobs(spark, lambda: models.extend(Boosted.train(data, fits))) <= 2
+    assert models[0].trees.to_arrow() == Boosted.train(data, fits[:1])[0].trees.to_arrow()
+
+
 @pytest.mark.parametrize("max_rows", [1, 200])
 def test_trees_do_not_depend_on_how_they_are_dealt_to_tasks(data, monkeypatch, max_rows):
     learner = Forest(None, 2, 12, max_rows=max_rows)
