@@ -250,6 +250,19 @@ def test_trees_do_not_depend_on_how_they_are_dealt_to_tasks(data, monkeypatch, m
     assert fitted(data, learner)[0].trees.to_arrow() == together.trees.to_arrow()
 
 
+@pytest.mark.parametrize("indicator_threshold", [-0.5, 0.0, 0.5, 1.0])
+def test_rows_descend_without_a_column_per_champion(data, games, monkeypatch, indicator_threshold):
+    (model,) = fitted(data, Forest(8, 2, 3))
+    is_indicator = model.trees.slot >= len(FEATURES)
+    trees = replace(model.trees, threshold=np.where(is_indicator, indicator_threshold, model.trees.threshold))
+    slots = encoded(model, games.replace({"champion_name": {"b": "unseen"}}))
+    monkeypatch.delattr(type(slots), "columns")
+    assert is_indicator.any()
+    for root, leaves in zip(trees.roots, trees.descend(slots), strict=True):
+        for node, rows in nodes_with_rows(trees, root, slots.dense(), np.ones(len(slots), bool)):
+            assert trees.is_split[node] or (leaves[rows] == node).all()
+
+
 def test_max_rows_bounds_what_a_tree_draws(data):
     trees = fitted(data, Forest(max_depth=2, num_trees=20, max_rows=200))[0].trees
     assert trees.cover[trees.roots].mean() == pytest.approx(200, rel=0.05)
