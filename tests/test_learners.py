@@ -263,6 +263,20 @@ def test_rows_descend_without_a_column_per_champion(data, games, monkeypatch, in
             assert trees.is_split[node] or (leaves[rows] == node).all()
 
 
+def test_boosting_in_passes_joins_the_blocks_of_a_partition(data, monkeypatch):
+    sizes, start = [], passes.RowState.__init__
+
+    def start_and_measure(state, items):
+        start(state, items)
+        sizes.extend(items.map(lambda run: len(run.rows.wins)).collect())
+
+    monkeypatch.setattr(passes.RowState, "__init__", start_and_measure)
+    monkeypatch.setattr(boosted, "MAX_COPIED_ROWS", 0)
+    monkeypatch.setattr(data, "blocks", data.blocks.coalesce(1))
+    fitted(data, Boosted(max_depth=1, num_trees=1))
+    assert sizes == [data.profiles[TOP].num_rows]
+
+
 def test_max_rows_bounds_what_a_tree_draws(data):
     trees = fitted(data, Forest(max_depth=2, num_trees=20, max_rows=200))[0].trees
     assert trees.cover[trees.roots].mean() == pytest.approx(200, rel=0.05)
