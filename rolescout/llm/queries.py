@@ -15,6 +15,7 @@ from rolescout.llm.licenses import scan_licenses
 from rolescout.llm.mixing import mix_sources, repeating_weights
 from rolescout.llm.substring_dedup import remove_repeats
 from rolescout.llm.suffix_dedup import remove_repeated_bytes
+from rolescout.llm.suffix_passages import find_repeated_passages
 from rolescout.llm.token_counts import count_tokens
 from rolescout.llm.toxicity import fit_toxicity
 from rolescout.sources.tables import read_parquet
@@ -101,14 +102,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left."""
-    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left.
+
+    A repeated passage of 50 words or more can be shorter than that, and then stays. ``n_passage_words`` counts the
+    words of all such passages in the input, whether they are cut or not.
+    """
+    docs = read_documents(spark, data_dir)
+    passages = find_repeated_passages(docs).select("doc_id", _total_length("passages").alias("n_passage_words"))
+    cuts = remove_repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",
         _total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return cuts.join(passages, "doc_id", "left").fillna(0, "n_passage_words")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
