@@ -3,11 +3,20 @@
 A term is spelt from its start, and each class predicts the next character from all before it. What a class has seen
 rarely or never is smoothed by a trigram, bigram and unigram model of continuation counts, which both classes share.
 So a spelling that neither class has seen is equally likely under both.
+
+A row for each character is many times the vocabulary, so few of them are shuffled. The first characters of a term are
+its stem, which is rated once for all terms that have it. Only those terms share contexts in the tail that follows, so
+the terms are dealt out by stem and their tails are spelt, counted and summed within the task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rolescout.cluster import shuffle_width
+from rolescout.llm.corpus import broadcast_if_few
 from rolescout.llm.workspace import Workspace
 
 DISCOUNT = 0.75
@@ -17,30 +26,91 @@ UNSEEN_CHARACTER = 1 / 256
 # Logarithms are summed as integers of this many steps per nat, so that the order of summing does not matter.
 STEPS_PER_NAT = 1_000_000
 
+# The length includes the mark of the start. Neither number has any effect on the ratios.
+MIN_STEM_LENGTH = 5
+TERMS_PER_TASK = 25_000
+
 
 def log_ratios(counts: DataFrame, first: str, second: str, work: Workspace) -> DataFrame:
-    """For each ``term`` of ``counts``, the ``log_ratio`` of its probabilities under two classes.
+    """Replace two classes' counts of each ``term`` by the ``log_ratio`` of its probabilities under them.
 
-    The columns ``first`` and ``second`` tell how often each class has the term, which may be never. A term is left
-    out if the classes agree on all its characters.
+    ``counts`` is a stored table with one row per term. Its columns ``first`` and ``second`` tell how often each class
+    has the term, which may be never. Its other columns are kept.
     """
-    grams = work.table(_spelt(counts).groupBy("gram").agg(*(F.sum(name).alias(name) for name in (first, second))))
+    classes = (first, second)
+    kept = [name for name in counts.columns if name not in classes]
+    sums = [F.sum(name).alias(name) for name in classes]
+    size = counts.count()
+    tasks = max(shuffle_width(counts.sparkSession), math.ceil(size / TERMS_PER_TASK))
+    terms = _with_stems(counts, math.ceil(size / tasks), work)
+
+    stems = _spelt(work.table(terms.groupBy("stem").agg(*sums)), F.col("stem"), F.lit(1))
+    tails = _spelt(terms.where(_has_tail()).repartition(tasks, "stem"), _spelling(), F.length("stem"))
+    stem_grams = work.table(stems.groupBy("gram").agg(*sums))
+    grams = stem_grams.unionByName(tails.groupBy("stem", "gram").agg(*sums).drop("stem"))
     shared = _shared_backoff(grams.select("gram", (F.col(first) + F.col(second)).alias("count")), work)
-    ratio = F.log(_interpolated(F.col(first)) / _interpolated(F.col(second)))
-    steps = _with_lower(grams, shared, BACKOFF_ORDER).select("gram", in_steps(ratio).alias("steps"))
-    # The spelt terms are estimated as the smaller side, though they have a row for every character.
-    terms = _spelt(counts.select("term")).hint("merge").join(work.table(steps.where(F.col("steps") != 0)), "gram")
-    return terms.groupBy("term").agg((F.sum("steps") / STEPS_PER_NAT).alias("log_ratio"))
+
+    steps = _with_lower(stem_grams, shared, BACKOFF_ORDER).select("gram", _steps(*map(_interpolated, classes)))
+    # The spelt stems are estimated as the smaller side, though they have a row for every character.
+    by_stem = stems.hint("merge").join(work.table(steps), "gram").groupBy("stem").agg(F.sum("steps").alias("in_stem"))
+    by_term = _rated_tails(tails, classes, shared).groupBy("stem", *kept).agg(F.sum("steps").alias("in_tail"))
+    without_tail = terms.where(~_has_tail()).select("stem", *kept, F.lit(0).alias("in_tail"))
+    rated = work.table(by_term.unionByName(without_tail)).hint("merge").join(work.table(by_stem), "stem")
+    return rated.select(*kept, ((F.col("in_stem") + F.col("in_tail")) / STEPS_PER_NAT).alias("log_ratio"))
 
 
 def in_steps(nats: Column) -> Column:
     return F.rint(nats * STEPS_PER_NAT).cast("long")
 
 
-def _spelt(terms: DataFrame) -> DataFrame:
-    """One row per predicted character: the ``gram`` is the term up to it. Spaces mark the start and the end."""
-    ends = terms.withColumn("end", F.explode(F.sequence(F.lit(2), F.length("term") + 2)))
-    return ends.withColumn("gram", F.substring(F.concat(F.lit(" "), "term", F.lit(" ")), 1, F.col("end"))).drop("end")
+def _spelling() -> Column:
+    """Spaces mark the start and the end of a term."""
+    return F.concat(F.lit(" "), "term", F.lit(" "))
+
+
+def _has_tail() -> Column:
+    return F.col("stem") != _spelling()
+
+
+def _with_stems(counts: DataFrame, most_terms: int, work: Workspace) -> DataFrame:
+    """Add each term's ``stem``. One that over ``most_terms`` terms share takes more characters until it is split."""
+    terms = counts.withColumn("stem", F.left(_spelling(), F.lit(MIN_STEM_LENGTH)))
+    lengthened = F.when(F.col("crowded"), F.left(_spelling(), F.length("stem") + 1)).otherwise(F.col("stem"))
+    while True:
+        stems = terms.where(_has_tail()).groupBy("stem").agg((F.count("*") > most_terms).alias("crowded"))
+        crowded = work.table(stems.where("crowded"))
+        if crowded.isEmpty():
+            return terms
+        terms = terms.join(broadcast_if_few(crowded), "stem", "left").withColumn("stem", lengthened).drop("crowded")
+
+
+def _spelt(rows: DataFrame, spelling: Column, given: Column) -> DataFrame:
+    """One row per character after the first ``given``, of which there must be one: the ``gram`` ends with it."""
+    ends = rows.withColumn("end", F.explode(F.sequence(given + 1, F.length(spelling))))
+    return ends.withColumn("gram", F.substring(spelling, 1, F.col("end"))).drop("end")
+
+
+def _rated_tails(tails: DataFrame, classes: Sequence[str], shared: DataFrame) -> DataFrame:
+    """Add the ``steps`` of each spelt character. Both windows keep to the partitions by stem and share one sort."""
+    context, gram = Window.partitionBy("context", "stem"), Window.partitionBy("context", "stem", "gram").orderBy("term")
+    whole_gram = gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = (
+        tails.withColumn("context", _context())
+        .withColumns({name: F.sum(name).over(whole_gram) for name in classes} | {"copy": F.row_number().over(gram)})
+        .withColumns(
+            {
+                f"{name}_{part}": value
+                for name in classes
+                for part, value in _context_counts(F.when(F.col("copy") == 1, F.col(name)), context).items()
+            }
+        )
+    )
+    chances = [_smoothed(F.col(name), F.col(f"{name}_total"), F.col(f"{name}_kinds")) for name in classes]
+    return _with_lower(counted, broadcast_if_few(shared), BACKOFF_ORDER).select("*", _steps(*chances))
+
+
+def _steps(first: Column, second: Column) -> Column:
+    return in_steps(F.log(first / second)).alias("steps")
 
 
 def _shared_backoff(grams: DataFrame, work: Workspace) -> DataFrame:
@@ -52,7 +122,7 @@ def _shared_backoff(grams: DataFrame, work: Workspace) -> DataFrame:
     model = None
     for order, level in enumerate(levels):
         level = _with_lower(level, model, order) if order else level.withColumn("lower", F.lit(UNSEEN_CHARACTER))
-        model = level.select("gram", _interpolated(F.col("count")).alias("probability"))
+        model = level.select("gram", _interpolated("count").alias("probability"))
     return work.table(model)
 
 
@@ -68,12 +138,23 @@ def _ending(order: int) -> Column:
     return F.right("gram", F.lit(order))
 
 
-def _interpolated(count: Column) -> Column:
-    """The discounted share of a gram within its context, plus the freed mass times the column ``lower``.
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1)
+
+
+def _interpolated(name: str) -> Column:
+    """The probability of each gram, in a table with one row per gram and its count in the column ``name``.
 
     A context has at most one row for each character, so its window is small however large the corpus is.
     """
-    context = Window.partitionBy(F.left("gram", F.length("gram") - 1))
-    total, kinds = F.sum(count).over(context), F.count_if(count > 0).over(context)
+    return _smoothed(F.col(name), **_context_counts(F.col(name), Window.partitionBy(_context())))
+
+
+def _context_counts(count: Column, context: WindowSpec) -> dict[str, Column]:
+    return {"total": F.sum(count).over(context), "kinds": F.count_if(count > 0).over(context)}
+
+
+def _smoothed(count: Column, total: Column, kinds: Column) -> Column:
+    """The discounted share of a gram within its context, plus the freed mass times the column ``lower``."""
     mass = F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * F.col("lower")
     return F.coalesce(F.try_divide(mass, total), F.col("lower"))

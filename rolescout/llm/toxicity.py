@@ -85,8 +85,8 @@ def _document_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         terms = count_terms(documents).unionByName(counts, allowMissingColumns=True)
         terms = work.table(terms.groupBy("term").agg(*_sums("frequency", "toxic", "ordinary")))
-        rated = terms.join(kneser_ney.log_ratios(terms, "toxic", "ordinary", work), "term", "left")
-        mixture = F.log1p(TOXIC_WORD_SHARE * F.expm1(F.zeroifnull("log_ratio")))
+        rated = kneser_ney.log_ratios(terms, "toxic", "ordinary", work)
+        mixture = F.log1p(TOXIC_WORD_SHARE * F.expm1("log_ratio"))
         vocabulary = work.table(rated.select("term", "frequency", kneser_ney.in_steps(mixture).alias("value")))
         per_word = F.col("total") / kneser_ney.STEPS_PER_NAT / (F.col("n_terms") + NEUTRAL_WORDS)
         return lasting_table(sum_over_terms(documents, vocabulary, work).select("doc_id", per_word.alias("log_ratio")))

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rolescout.cluster import session_builder
 from rolescout.schema import MATCH_FILES, MATCH_TABLES, STATS
@@ -49,6 +49,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[str]:
+    """The plan of each table that is written during a test, as it ran and with the measured size of each exchange."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        rows = writer._df.select("*")
+        rows.collect()
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out.split("\n\n")[0].split("== Initial Plan ==")[0])
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -50,6 +50,10 @@ def by_id(rows: DataFrame) -> list:
     return collected
 
 
+def shuffled_rows(plans: Iterable[str]) -> float:
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", "".join(plans))))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 

@@ -7,11 +7,12 @@ from collections import Counter
 
 import pytest
 
+from rolescout.llm import corpus as corpus_module
 from rolescout.llm import kneser_ney
 from rolescout.llm.toxicity import fit_toxicity
-from rolescout.llm.workspace import Workspace
+from rolescout.llm.workspace import Workspace, lasting_table
 from rolescout.operators.bounded import local_table
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
+from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, shuffled_rows
 from tests.support import tuples
 
 VOCABULARY = prose("everyday", 300)
@@ -79,3 +80,35 @@ def test_the_spelt_vocabulary_is_never_broadcast(spark, capsys):
         counts = work.table(local_table(spark, rows, "term string, toxic long, ordinary long"))
         kneser_ney.log_ratios(counts, "toxic", "ordinary", work).explain()
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_terms_are_shuffled_whole_and_not_by_character(spark, written_plans):
+    rows = [(f"{number % 50:04}{word * 5}", number % 2, number % 3) for number, word in enumerate(VOCABULARY)]
+    with Workspace(spark) as work:
+        lasting_table(kneser_ney.log_ratios(local_table(spark, rows, "term string, a long, b long"), "a", "b", work))
+    assert 0 < shuffled_rows(written_plans) < sum(len(term) for term, *_ in rows)
+
+
+@pytest.mark.parametrize(
+    ("module", "setting", "value"),
+    [(kneser_ney, "MIN_STEM_LENGTH", 99), (kneser_ney, "TERMS_PER_TASK", 1), (corpus_module, "MAX_BROADCAST_ROWS", 0)],
+    ids=["no tails", "no shared stems", "no broadcast"],
+)
+def test_ratios_of_odd_terms_do_not_depend_on_how_they_are_dealt(spark, monkeypatch, configure, module, setting, value):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    terms = ["", "a", "abc", "abc d", "abcd", "abcde", "日本語のテキスト", "𐐨𐐩𐐪𐐫𐐬𐐭"]
+    terms += ["x" * 40, "user", *(f"user{number}" for number in range(30))]
+    rows = [(term, number, number % 3, number % 4) for number, term in enumerate([*terms, None])]
+    counts = local_table(spark, rows, "term string, frequency long, a long, b long")
+    with Workspace(spark) as work:
+        usual = tuples(kneser_ney.log_ratios(counts, "a", "b", work))
+        monkeypatch.setattr(module, setting, value)
+        assert tuples(kneser_ney.log_ratios(counts, "a", "b", work)) == usual
+    assert {row[:2] for row in usual} == {row[:2] for row in rows[:-1]}
+
+
+def test_terms_that_all_begin_alike_do_not_meet_in_one_task(spark):
+    rows = [(f"{start}{number:03}",) for start, size in (("user", 30), ("page", 20)) for number in range(size)]
+    with Workspace(spark) as work:
+        sizes = kneser_ney._with_stems(local_table(spark, rows, "term string"), 20, work).groupBy("stem").count()
+        assert tuples(sizes) == [(" page", 20), (" user00", 10), (" user01", 10), (" user02", 10)]
