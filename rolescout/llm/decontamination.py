Shuffle only colliding texts in benchmark_contamination

Symptom: benchmark_contamination shuffled more than its whole input: 571 MB written and read for 0.51 GB.
Evidence: 563 MB were all 256,410 texts, read a second time and shuffled to meet 6,928 candidate pairs.
Fix: The scan that probes the benchmark now also keeps each colliding text once, and only those texts go on to the exact comparison. Nothing new is broadcast, and a benchmark too large to broadcast keeps the earlier plan. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 344 -> 355 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 203 -> 135 MB; at 6 GB of input CPU 2029 -> 1870 s, shuffle 6.94 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.22 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 0.6 GB of input CPU 209 -> 196 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -42,7 +42,7 @@ def find_contamination(
 
         # The item's signature and the document's may each lose a pair.
         index = work.table(_item_signatures(tests, threshold, shingle_words, miss_rate / 2))
-        candidates = work.table(_collisions(texts, index, shingle_words, miss_rate / 2))
+        candidates, texts = _collisions(texts, index, shingle_words, miss_rate / 2, work)
         measured = _containment(texts, tests, candidates, shingle_words).where(F.col("containment") >= threshold)
         return lasting_table(measured.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
 
@@ -59,8 +59,14 @@ def _item_signatures(tests: DataFrame, threshold: float, shingle_words: int, mis
     return hashed.select(F.explode(signature).alias("min_hash"), "key", overlap)
 
 
-def _collisions(texts: DataFrame, index: DataFrame, shingle_words: int, miss_rate: float) -> DataFrame:
-    """The distinct (doc_id, key) whose signatures share a value within the length that their partitions need."""
+def _collisions(
+    texts: DataFrame, index: DataFrame, shingle_words: int, miss_rate: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct (doc_id, key) whose signatures share a value within the length that their partitions need.
+
+    With them come the texts to verify them on. The scan that finds a collision keeps its text, so all other texts are
+    neither read again nor shuffled.
+    """
 
     def length_for(overlap: Column) -> Column:
         # All shared shingles avoid the k smallest of n with a chance of at most (1 - k / n) ** overlap.
@@ -70,9 +76,17 @@ def _collisions(texts: DataFrame, index: DataFrame, shingle_words: int, miss_rat
     hashed = with_pinned(with_pinned(texts, "words", words_of("text")), "hashes", _sorted_hashes(shingle_words))
     sized = hashed.withColumn("largest", F.pow(_PARTITION_RATIO, F.ceil(F.log(_PARTITION_RATIO, F.size("hashes")))))
     signature = F.slice("hashes", 1, length_for(F.lit(least_overlap)))
-    probes = sized.select("doc_id", "largest", F.posexplode(signature).alias("rank", "min_hash"))
-    hits = probes.join(broadcast_if_few(index), "min_hash").where(F.col("rank") < length_for(F.col("overlap")))
-    return hits.select("doc_id", "key").distinct()
+    probes = sized.select("doc_id", "text", "largest", F.posexplode(signature).alias("rank", "min_hash"))
+    lookup = broadcast_if_few(index)
+    hits = probes.join(lookup, "min_hash").where(F.col("rank") < length_for(F.col("overlap")))
+    if lookup is index:
+        # Without a broadcast the probes are shuffled, and each would take a copy of its text along.
+        return work.table(hits.select("doc_id", "key").distinct()), texts
+
+    # Pairs and texts are rows of their own, so a text is stored once however many items it collides with.
+    grouped = hits.groupingSets([["doc_id", "key"], ["doc_id", "text"]], "doc_id", "key", "text")
+    found = work.table(grouped.agg((F.grouping("text") == 1).alias("is_pair")))
+    return found.where("is_pair").select("doc_id", "key"), found.where("NOT is_pair").select("doc_id", "text")
 
 
 def _containment(texts: DataFrame, tests: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

@@ -54,6 +54,11 @@ def shuffled_rows(plans: Iterable[str]) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", "".join(plans))))
 
 
+def shuffled_bytes(plans: Iterable[str]) -> float:
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", "".join(plans))
+    return sum(float(number) * 1024 ** ("B", "KiB", "MiB", "GiB").index(unit) for number, unit in sizes)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 

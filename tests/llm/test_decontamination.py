@@ -1,11 +1,13 @@
 """The containment search against a comparison of every item with every document."""
 
+import re
+
 import pytest
 
 from rolescout.llm import corpus as corpus_module
 from rolescout.llm.decontamination import find_contamination
 from rolescout.operators.bounded import local_table
-from tests.llm.support import ODD_TEXTS, corpus, edited, prose, text_of, windows, words_of
+from tests.llm.support import ODD_TEXTS, corpus, edited, prose, shuffled_bytes, text_of, windows, words_of
 from tests.support import tuples
 
 SIZES = (5, 6, 9, 14, 29, 54, 104, 404)
@@ -49,3 +51,26 @@ def test_all_and_only_contained_items_are_found(spark, monkeypatch, configure, b
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), (TEXTS[:3], [])], ids=["no documents", "no items"])
 def test_empty_tables(spark, texts, items):
     assert find_contamination(corpus(spark, texts), local_table(spark, items, "item_id long, text string")).isEmpty()
+
+
+def test_only_colliding_texts_are_shuffled_and_not_once_per_item(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = [(number, text_of(f"item{number}", 8)) for number in range(40)]
+    texts = [text_of(number, 2000) for number in range(40)]
+    texts[0] += " " + " ".join(text for _, text in items)
+    docs = local_table(spark, enumerate(texts), "doc_id long, text string")
+    found = find_contamination(docs, local_table(spark, items, "item_id long, text string"))
+    assert tuples(found) == [(0, item_id, 1.0) for item_id, _ in items]
+    assert 0 < shuffled_bytes(written_plans) < sum(map(len, texts)) / 4
+
+    # Generated code, which the stars mark, hands a text from probe to probe without copying it.
+    (probing,) = (plan for plan in written_plans if "Expand" in plan)
+    assert all("* " in step for step in re.search(r".*Expand(?s:.*?)Generate", probing)[0].splitlines())
+
+
+def test_repeated_and_null_ids_and_copies_of_a_text(spark):
+    leak = text_of("leak", 12)
+    rows = [(1, leak), (1, leak), (1, None), (2, leak), (None, leak), (3, None), (4, ""), (5, leak), (5, "日本")]
+    items = local_table(spark, [(7, leak), (7, leak), (None, leak), (8, None)], "item_id long, text string")
+    found = tuples(find_contamination(local_table(spark, rows, "doc_id long, text string"), items))
+    assert (len(found), set(found)) == (4, {(doc_id, item_id, 1.0) for doc_id in (1, 2) for item_id in (7, None)})
